@@ -21,6 +21,11 @@ from tillroll.operators import (
     returns,
     sales,
 )
+from tillroll.operators.lookups import with_calendar
+from tillroll.plans import loading, nightly
+from tillroll.plans import tables as sinks
+from tillroll.plans.workspace import new_database, new_folder
+from tillroll.schemas import AVERAGE_COSTS, POS_LINE_COLUMNS, PRODUCT_HIERARCHY, TRANSACTIONS
 from tillroll.sources import landing
 from tillroll.sources.tables import TABLE_NAMES, read_table
 
@@ -332,3 +337,98 @@ def weekly_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next four weeks' unit demand per SKU and site."""
     return mining.weekly_demand_forecast(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"),
                                          _t(spark, folder, "product_hier"))
+
+
+# ---------------------------------------------------------------- loads, stored tables and exports
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder, "landing_lines")
+
+
+def _load(spark: SparkSession, folder: str, kind) -> DataFrame:
+    db = new_database(spark, "raw")
+    table = f"{db}.{kind.kind}"
+    loading.load_kind(spark, _landing(spark, folder), kind, table, f"{db}.{nightly.QUARANTINE_TABLE}")
+    return spark.table(table)
+
+
+def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load delivered transaction files into a new raw table; returns its rows."""
+    return _load(spark, folder, TRANSACTIONS)
+
+
+def load_product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Load delivered hierarchy files into a new raw table; returns its rows."""
+    return _load(spark, folder, PRODUCT_HIERARCHY)
+
+
+def load_average_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load delivered cost files into a new raw table; returns its rows."""
+    return _load(spark, folder, AVERAGE_COSTS)
+
+
+def load_if_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the empty-gated load twice into new raw tables; one row per table and run."""
+    db = new_database(spark, "raw")
+    landing_lines = _landing(spark, folder)
+    rows = []
+    for run in (1, 2):
+        for name, appended, after in loading.load_if_empty(spark, landing_lines, db,
+                                                           f"{db}.{nightly.QUARANTINE_TABLE}"):
+            rows.append((name, run, appended, after))
+    return spark.createDataFrame(rows, "table_name string, run int, rows_appended bigint, rows_after bigint")
+
+
+def resumable_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-file, exactly-once loading of transaction files; a second run finds nothing new."""
+    load = loading.ResumableLoad(spark, new_folder(spark, "resumable_load"), TRANSACTIONS)
+    landing_lines = _landing(spark, folder)
+    load.run(landing_lines)
+    load.run(landing_lines)
+    return load.content()
+
+
+def stage_hierarchy_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-refresh the six staged level tables in a new staging namespace; returns the product table."""
+    staging = new_database(spark, "stages")
+    nightly.stage_hierarchy_tables(spark, _t(spark, folder, "product_hier"), staging)
+    return spark.table(f"{staging}.product")
+
+
+def weekly_sales_mview(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sales rollup once; the second run leaves the table untouched. Returns the table."""
+    table = f"{new_database(spark, 'refined')}.{nightly.ROLLUP_TABLE}"
+    rollup = sales.sales_rollup(_t(spark, folder, "pos_lines"))
+    sinks.materialize_once(rollup, table)
+    sinks.materialize_once(rollup, table)
+    return spark.table(table)
+
+
+def rollup_strict_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sales rollup as a new table, failing if it exists. Returns the table."""
+    table = f"{new_database(spark, 'refined')}.{nightly.ROLLUP_TABLE}"
+    sinks.materialize_strict(sales.sales_rollup(_t(spark, folder, "pos_lines")), table)
+    return spark.table(table)
+
+
+def partitioned_fact_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write transaction lines into one sub-folder per fiscal week; returns the folder read back."""
+    path = new_folder(spark, "fact_by_week")
+    rows = with_calendar(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"), "week_start_id",
+                         keep_unmatched=True).select(*POS_LINE_COLUMNS, "week_start_id")
+    sinks.export_partitioned(rows, path, "week_start_id")
+    return sinks.read_partitioned(spark, path, rows.schema)
+
+
+def rollup_file_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the sales rollup as '|'-delimited files with headers; returns the files read back."""
+    path = new_folder(spark, "rollup_export")
+    rollup = sales.sales_rollup(_t(spark, folder, "pos_lines"))
+    sinks.export_delimited(rollup, path)
+    return sinks.read_delimited(spark, path, rollup.columns)
+
+
+def nightly_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly run from delivered files into new namespaces; returns the stored rollup."""
+    database = new_database(spark, "warehouse")
+    return nightly.nightly_warehouse_run(spark, _landing(spark, folder), database, f"{database}_stages")

@@ -236,6 +236,9 @@ LIMIT 5
 # return references are empty on sales, and delivery bookkeeping is always set.
 MISSING_EXEMPT = ["original_order_id", "original_line_id", "src_file", "arrived_at", "file_name", "line_no"]
 
+# Load bookkeeping columns of raw tables, never missing by construction.
+LINEAGE = ["file_name", "line_no"]
+
 
 def _finding(table: str, check: str, columns: str, violations: Column) -> list[Column]:
     return [F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
@@ -259,18 +262,23 @@ def orphan_key_findings(table: str, fact: DataFrame, dimension: DataFrame, key:
     return n.select(*_finding(table, "orphan_key", key, F.col("v")))
 
 
-def quality_findings(pos_lines: DataFrame, unit_costs: DataFrame, product_hier: DataFrame) -> DataFrame:
-    """Violation counts of the warehouse checks, one row per (table, check, columns); 0 when clean."""
+def quality_findings(pos_lines: DataFrame, unit_costs: DataFrame, product_hier: DataFrame,
+                     names: tuple[str, str, str] = ("pos_lines", "unit_costs", "product_hier")) -> DataFrame:
+    """Violation counts of the warehouse checks, one row per (table, check, columns); 0 when clean.
+
+    ``names`` are the table names reported for the transactions, costs and hierarchy.
+    """
+    lines_name, costs_name, hier_name = names
     parts = [
-        missing_findings("product_hier", product_hier),
-        missing_findings("unit_costs", unit_costs),
-        missing_findings("pos_lines", pos_lines, MISSING_EXEMPT),
-        duplicate_key_findings("product_hier", product_hier, ["sku_id"]),
-        duplicate_key_findings("unit_costs", unit_costs, ["sku_id"]),
-        duplicate_key_findings("unit_costs", unit_costs, ["fscldt_id", "sku_id"]),
-        duplicate_key_findings("pos_lines", pos_lines, ["order_id", "line_id"]),
-        orphan_key_findings("unit_costs", unit_costs, product_hier),
-        orphan_key_findings("pos_lines", pos_lines, product_hier),
+        missing_findings(hier_name, product_hier, LINEAGE),
+        missing_findings(costs_name, unit_costs, LINEAGE),
+        missing_findings(lines_name, pos_lines, MISSING_EXEMPT),
+        duplicate_key_findings(hier_name, product_hier, ["sku_id"]),
+        duplicate_key_findings(costs_name, unit_costs, ["sku_id"]),
+        duplicate_key_findings(costs_name, unit_costs, ["fscldt_id", "sku_id"]),
+        duplicate_key_findings(lines_name, pos_lines, ["order_id", "line_id"]),
+        orphan_key_findings(costs_name, unit_costs, product_hier),
+        orphan_key_findings(lines_name, pos_lines, product_hier),
     ]
     return reduce(DataFrame.unionByName, parts)
 

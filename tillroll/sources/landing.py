@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import (
+    DECIMAL_TEXT,
     is_valid_int_field,
     is_valid_number_field,
     read_int_field,
 )
 from tillroll.functions.text import drop_trailing_cr
-from tillroll.schemas import FILE_KINDS, FileKind
+from tillroll.schemas import AVERAGE_COSTS, FILE_KINDS, PRODUCT_HIERARCHY, TRANSACTIONS, FileKind
 
 REASONS = ["empty", "too_few_fields", "too_many_fields", "bad_integer", "bad_number"]
 
@@ -154,3 +155,67 @@ def header_mismatches(landing: DataFrame) -> DataFrame:
     return (headers
             .filter(F.col("expected").isNotNull() & (F.col("header") != F.col("expected")))
             .withColumn("same_ignoring_case", F.lower("header") == F.lower("expected")))
+
+
+# ---------------------------------------------------------------- reference SQL of the parsing rules
+
+def _sql_text() -> str:
+    return "CASE WHEN ends_with(raw_text, chr(13)) THEN left(raw_text, length(raw_text) - 1) ELSE raw_text END"
+
+
+def _sql_reason(kind: FileKind, fields: str = "f", text: str = "t") -> str:
+    n = len(kind.columns)
+    parts = [f"WHEN {text} = '' THEN 'empty'", f"WHEN len({fields}) < {n} THEN 'too_few_fields'",
+             f"WHEN len({fields}) > {n} THEN 'too_many_fields'"]
+    if kind.int_columns:
+        bad = " OR ".join(
+            f"NOT ({fields}[{kind.columns.index(c) + 1}] = '' OR (regexp_full_match({fields}[{kind.columns.index(c) + 1}], "
+            f"'-?[0-9]+') AND TRY_CAST({fields}[{kind.columns.index(c) + 1}] AS INTEGER) IS NOT NULL))"
+            for c in kind.int_columns)
+        parts.append(f"WHEN {bad} THEN 'bad_integer'")
+    if kind.number_columns:
+        bad = " OR ".join(
+            f"NOT ({fields}[{kind.columns.index(c) + 1}] = '' OR regexp_full_match({fields}[{kind.columns.index(c) + 1}], "
+            f"'{DECIMAL_TEXT}'))" for c in kind.number_columns)
+        parts.append(f"WHEN {bad} THEN 'bad_number'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+def sql_parsed(kind: FileKind) -> str:
+    """SQL over ``landing_lines`` giving the data lines of ``kind`` with typed fields and reason."""
+    cols = []
+    for i, c in enumerate(kind.columns, start=1):
+        v = f"NULLIF(f[{i}], '')"
+        if c in kind.int_columns:
+            v = f"TRY_CAST({v} AS INTEGER)"
+        elif c in kind.number_columns:
+            v = f"TRY_CAST({v} AS DOUBLE)"
+        cols.append(f"{v} AS {c}")
+    return (f"SELECT file_name, line_no, raw_text, {', '.join(cols)}, {_sql_reason(kind)} AS reason FROM ("
+            f"SELECT *, string_split(t, '|') AS f FROM (SELECT *, {_sql_text()} AS t FROM landing_lines "
+            f"WHERE contains(file_name, '{kind.name_part}') AND line_no > 1))")
+
+
+def sql_loaded(kind: FileKind) -> str:
+    """SQL of the rows a load of ``kind`` appends: file_name, line_no and the kind's columns."""
+    return f"SELECT file_name, line_no, {', '.join(kind.columns)} FROM ({sql_parsed(kind)}) WHERE reason IS NULL"
+
+
+LOAD_TRANSACTIONS_SQL = sql_loaded(TRANSACTIONS)
+LOAD_PRODUCT_HIERARCHY_SQL = sql_loaded(PRODUCT_HIERARCHY)
+LOAD_AVERAGE_COSTS_SQL = sql_loaded(AVERAGE_COSTS)
+
+REJECTED_LINES_SQL = "\nUNION ALL\n".join(
+    f"SELECT file_name, line_no, raw_text, reason FROM ({sql_parsed(k)}) WHERE reason IS NOT NULL" for k in FILE_KINDS)
+
+LOAD_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT file_name, '{k.kind}' AS kind, CAST(COUNT(*) AS BIGINT) AS data_lines, "
+    f"CAST(COUNT(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS loaded, "
+    f"CAST(COUNT(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected FROM ({sql_parsed(k)}) GROUP BY file_name"
+    for k in FILE_KINDS)
+
+HEADER_MISMATCHES_SQL = "\nUNION ALL\n".join(
+    f"SELECT file_name, {_sql_text()} AS header, '{k.expected_header}' AS expected, "
+    f"lower({_sql_text()}) = lower('{k.expected_header}') AS same_ignoring_case FROM landing_lines "
+    f"WHERE line_no = 1 AND contains(file_name, '{k.name_part}') AND {_sql_text()} <> '{k.expected_header}'"
+    for k in FILE_KINDS)
