@@ -388,11 +388,40 @@ def resumable_file_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.content()
 
 
-def stage_hierarchy_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Full-refresh the six staged level tables in a new staging namespace; returns the product table."""
+def _staged(spark: SparkSession, folder: str, table: str) -> DataFrame:
     staging = new_database(spark, "stages")
     nightly.stage_hierarchy_tables(spark, _t(spark, folder, "product_hier"), staging)
-    return spark.table(f"{staging}.product")
+    return spark.table(f"{staging}.{table}")
+
+
+def stage_hierarchy_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-refresh the six staged level tables in a new staging namespace; returns the product table."""
+    return _staged(spark, folder, "product")
+
+
+def stage_style(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged style table after a staging run: one row per hierarchy row."""
+    return _staged(spark, folder, "style")
+
+
+def stage_style_colour(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged style-colour table after a staging run."""
+    return _staged(spark, folder, "style_colour")
+
+
+def stage_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged subcategory table after a staging run."""
+    return _staged(spark, folder, "subcategory")
+
+
+def stage_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged category table after a staging run."""
+    return _staged(spark, folder, "category")
+
+
+def stage_department(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged department table after a staging run."""
+    return _staged(spark, folder, "department")
 
 
 def weekly_sales_mview(spark: SparkSession, folder: str) -> DataFrame:

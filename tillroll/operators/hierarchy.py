@@ -30,6 +30,13 @@ STAGE_HIERARCHY_TABLES_SQL = """
 SELECT sku_id, sku_label, stylclr_id, styl_id, subcat_id, issvc, isasmbly, isnfs FROM product_hier
 """
 
+# Rows of each staged level table: the hierarchy projected, repeats kept.
+STAGE_STYLE_SQL = "SELECT styl_id, styl_label FROM product_hier"
+STAGE_STYLE_COLOUR_SQL = "SELECT stylclr_id, stylclr_label FROM product_hier"
+STAGE_SUBCATEGORY_SQL = "SELECT subcat_id, subcat_label, cat_id FROM product_hier"
+STAGE_CATEGORY_SQL = "SELECT cat_id, cat_label, dept_id FROM product_hier"
+STAGE_DEPARTMENT_SQL = "SELECT dept_id, dept_label FROM product_hier"
+
 
 def _level_rows(product_hier: DataFrame) -> DataFrame:
     parts = []
