@@ -12,6 +12,7 @@ from decimal import Decimal
 from typing import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +58,17 @@ def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(full).parquet(path)
 
 
+def _each_batch(sink):
+    """Wrap a micro-batch sink so the batch is read from the source once, however often the sink uses it."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _ensure_folder(spark: SparkSession, path: str, schema: StructType) -> None:
     spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
@@ -199,7 +211,7 @@ def start_dedup(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuer
         fresh = first.join(seen, cond, "left_anti")
         _write_batch(fresh, output, batch_id)
 
-    return (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).start())
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_each_batch(sink)).start()
 
 
 def deduplicated_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -222,7 +234,7 @@ def start_transactions_upsert(lines: DataFrame, changes: str, set_aside: str, ch
         _write_batch(deliveries.upsert_candidates(batch), changes, batch_id)
         _write_batch(deliveries.null_key_rows(batch), set_aside, batch_id)
 
-    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).start()
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_each_batch(sink)).start()
 
 
 def _upsert_state(spark: SparkSession, changes: str) -> DataFrame:
@@ -268,7 +280,7 @@ def start_quality_monitor(lines: DataFrame, product_hier: DataFrame, metrics: st
                    .drop("batch_id"))
         d = b.distinct()
         new_rows = d.join(earlier, [d[c].eqNullSafe(earlier[c]) for c in seen_schema.names], "left_anti")
-        _write_batch(new_rows, seen, batch_id, ["arrival_date"])
+        _write_batch(new_rows.repartition("arrival_date"), seen, batch_id, ["arrival_date"])
         flagged = (b.join(skus, b["sku_id"] == skus["_known"], "left")
                    .groupBy("arrival_date").agg(
                        F.count(F.lit(1)).alias("rows"),
@@ -280,7 +292,7 @@ def start_quality_monitor(lines: DataFrame, product_hier: DataFrame, metrics: st
         out = flagged.join(fresh, "arrival_date", "left").fillna(0, ["distinct_rows"])
         _write_batch(out.select(*MONITOR_SCHEMA.names), metrics, batch_id)
 
-    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).start()
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_each_batch(sink)).start()
 
 
 # Per arrival date: rows, NULL SKUs, orphan SKUs, unreadable dollars and repeated rows, over the whole table.
@@ -335,7 +347,7 @@ def start_file_ingest(files: DataFrame, target: str, quarantine: str, committed:
                      batch_id)
         _write_batch(new.select("file_name").distinct(), committed, batch_id)
 
-    return files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).start()
+    return files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_each_batch(sink)).start()
 
 
 def ingested_rows(spark: SparkSession, target: str, committed: str) -> DataFrame:
