@@ -17,7 +17,7 @@ READ_ONLY_JOBS = [
     jobs.markdown_share, jobs.dept_share_of_site_sales, jobs.sales_by_department_week, jobs.sales_hierarchy_rollup,
     jobs.site_dept_week_cube, jobs.running_sales_to_date, jobs.week_over_week_change, jobs.yoy_comparable_weeks,
     jobs.top_skus_per_department, jobs.site_sales_rank, jobs.basket_metrics, jobs.sku_sales_lifecycle,
-    jobs.inactive_skus, jobs.late_arrivals, jobs.file_freshness, jobs.quality_report, jobs.null_check,
+    jobs.inactive_skus, jobs.discount_depth_by_department, jobs.abc_classification, jobs.late_arrivals, jobs.file_freshness, jobs.quality_report, jobs.null_check,
     jobs.duplicate_keys, jobs.duplicate_transaction_lines, jobs.orphan_rows, jobs.orphan_transaction_lines,
     jobs.type_violations, jobs.cost_restatements, jobs.row_counts, jobs.preview, jobs.blank_to_null,
     jobs.rejected_lines, jobs.load_audit, jobs.header_mismatches, jobs.normalize_hierarchy,

@@ -132,6 +132,18 @@ def inactive_skus(spark: SparkSession, folder: str) -> DataFrame:
     return sales.inactive_skus(_t(spark, folder, "product_hier"), _t(spark, folder, "pos_lines"))
 
 
+def discount_depth_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Discounts as a share of gross sales per fiscal period, department and price state."""
+    return sales.discount_depth_by_department(_t(spark, folder, "pos_lines"), _t(spark, folder, "product_hier"),
+                                              _t(spark, folder, "fiscal_days"))
+
+
+def abc_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """A/B/C classes of SKUs by cumulative share of their department's yearly sales."""
+    return sales.abc_classification(_t(spark, folder, "pos_lines"), _t(spark, folder, "product_hier"),
+                                    _t(spark, folder, "fiscal_days"))
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and files per number of days between business date and arrival."""
     return sales.late_arrivals(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"))

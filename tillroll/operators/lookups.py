@@ -36,7 +36,9 @@ def sku_attributes(product_hier: DataFrame, *columns: str) -> DataFrame:
     A SKU whose hierarchy rows carry no value, or two different values, gets NULL:
     the hierarchy does not say where it belongs.
     """
-    aggs = [F.when(F.count_distinct(c) == 1, F.min(c)).alias(c) for c in columns]
+    # One distinct non-NULL value exactly when the smallest and greatest agree:
+    # a single aggregation, where a distinct count would need two more.
+    aggs = [F.when(F.min(c) == F.max(c), F.min(c)).alias(c) for c in columns]
     return product_hier.filter(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(*aggs)
 
 

@@ -541,3 +541,90 @@ SELECT l.src_file, CAST(COUNT(*) AS BIGINT) AS rows,
 FROM pos_lines l LEFT JOIN fiscal_days c ON l.fscldt_id = c.fscldt_id
 GROUP BY 1
 """
+
+# ---------------------------------------------------------------- discounts and assortment classes
+
+
+def discount_depth_by_department(lines: DataFrame, product_hier: DataFrame, fiscal_days: DataFrame) -> DataFrame:
+    """Discounts given as a share of gross sales per fiscal period, department and price state.
+
+    Gross sales are net sales plus discounts. Lines without a known fiscal date
+    are left out; returns count with their negative amounts.
+    """
+    x = with_calendar(with_sku_attributes(lines, product_hier, "dept_id"), fiscal_days,
+                      "fiscal_year", "fiscal_period")
+    agg = x.groupBy("fiscal_year", "fiscal_period", "dept_id", "price_substate_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        _sum0(net_dollars()).alias("net_dollars"),
+        _sum0(round_measure("discount_dollars")).alias("discount_dollars"))
+    gross = F.col("net_dollars") + F.col("discount_dollars")
+    return agg.withColumn("discount_rate", _share(F.col("discount_dollars"), gross))
+
+
+DISCOUNT_DEPTH_BY_DEPARTMENT_SQL = f"""
+WITH d AS ({_SQL_SKU_ATTR.format(c='dept_id')}),
+a AS (
+  SELECT c.fiscal_year, c.fiscal_period, d.dept_id, l.price_substate_id, CAST(COUNT(*) AS BIGINT) AS lines,
+         CAST(COALESCE(SUM({_DOLLARS}), 0) AS DECIMAL(28,4)) AS net_dollars,
+         CAST(COALESCE(SUM({_DISCOUNT}), 0) AS DECIMAL(28,4)) AS discount_dollars
+  FROM pos_lines l JOIN fiscal_days c ON l.fscldt_id = c.fscldt_id LEFT JOIN d ON l.sku_id = d.sku_id
+  GROUP BY 1, 2, 3, 4)
+SELECT *, CASE WHEN net_dollars + discount_dollars <> 0
+  THEN CAST(discount_dollars AS DOUBLE) / CAST(net_dollars + discount_dollars AS DOUBLE) END AS discount_rate
+FROM a
+"""
+
+# Cumulative shares of a department's sales that bound the A and B classes.
+ABC_LIMITS = (0.80, 0.95)
+
+
+def abc_classification(lines: DataFrame, product_hier: DataFrame, fiscal_days: DataFrame,
+                       limits: tuple[float, float] = ABC_LIMITS) -> DataFrame:
+    """Pareto classes of SKUs by net sales within each department and fiscal year.
+
+    SKUs are ordered by net sales, highest first (ties by sku_id). A SKU with
+    positive sales is 'A' when the SKUs before it hold less than the first limit
+    of the department's positive sales, 'B' when they hold less than the second,
+    and 'C' otherwise; SKUs without positive sales are 'C'. SKUs without a
+    department are left out. The window runs per department over SKU totals.
+    """
+    x = with_calendar(with_sku_attributes(lines.filter(F.col("sku_id").isNotNull()), product_hier, "dept_id"),
+                      fiscal_days, "fiscal_year").filter(F.col("dept_id").isNotNull())
+    skus = x.groupBy("fiscal_year", "dept_id", "sku_id").agg(_sum0(net_dollars()).alias("net_dollars"))
+    positive = F.when(F.col("net_dollars") > 0, F.col("net_dollars")).otherwise(F.lit(0))
+    dept = Window.partitionBy("fiscal_year", "dept_id")
+    ordered = dept.orderBy(F.col("net_dollars").desc(), F.col("sku_id")) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    y = (skus.withColumn("_p", positive)
+         .withColumn("_total", F.sum("_p").over(dept))
+         .withColumn("_run", F.sum("_p").over(ordered)))
+    before = (F.col("_run") - F.col("_p")).cast("double") / F.col("_total").cast("double")
+    is_pos = F.col("net_dollars") > 0
+    klass = (F.when(is_pos & (before < limits[0]), F.lit("A"))
+             .when(is_pos & (before < limits[1]), F.lit("B"))
+             .otherwise(F.lit("C")))
+    cum = F.when(is_pos, F.col("_run").cast("double") / F.col("_total").cast("double"))
+    return y.select("fiscal_year", "dept_id", "sku_id", "net_dollars", cum.alias("cumulative_share"),
+                    klass.alias("abc_class"))
+
+
+ABC_CLASSIFICATION_SQL = f"""
+WITH d AS ({_SQL_SKU_ATTR.format(c='dept_id')}),
+s AS (
+  SELECT c.fiscal_year, d.dept_id, l.sku_id, CAST(COALESCE(SUM({_DOLLARS}), 0) AS DECIMAL(28,4)) AS net_dollars
+  FROM pos_lines l JOIN fiscal_days c ON l.fscldt_id = c.fscldt_id JOIN d ON l.sku_id = d.sku_id
+  WHERE d.dept_id IS NOT NULL GROUP BY 1, 2, 3),
+y AS (
+  SELECT *, CASE WHEN net_dollars > 0 THEN net_dollars ELSE 0 END AS p FROM s),
+z AS (
+  SELECT *, SUM(p) OVER (PARTITION BY fiscal_year, dept_id) AS total,
+         SUM(p) OVER (PARTITION BY fiscal_year, dept_id ORDER BY net_dollars DESC, sku_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM y)
+SELECT fiscal_year, dept_id, sku_id, net_dollars,
+  CASE WHEN net_dollars > 0 THEN CAST(run AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+  CASE WHEN net_dollars > 0 AND CAST(run - p AS DOUBLE) / CAST(total AS DOUBLE) < 0.80 THEN 'A'
+       WHEN net_dollars > 0 AND CAST(run - p AS DOUBLE) / CAST(total AS DOUBLE) < 0.95 THEN 'B'
+       ELSE 'C' END AS abc_class
+FROM z
+"""
