@@ -35,9 +35,15 @@ def _mine(baskets: DataFrame, min_count: int, n_baskets: int) -> DataFrame:
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
 
 
+def _stored_baskets(lines: DataFrame) -> DataFrame:
+    # FP-growth passes over the baskets several times; checkpointing them to the
+    # shared checkpoint folder builds them once and cuts the lineage back to the lines.
+    return sku_baskets(lines).checkpoint()
+
+
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.002) -> DataFrame:
     """All SKU sets in at least ``ceil(min_support * baskets)`` sale baskets, any size."""
-    baskets = sku_baskets(lines)
+    baskets = _stored_baskets(lines)
     n = baskets.count()
     if n == 0:
         return baskets.select("items", F.lit(0).cast("bigint").alias("orders")).limit(0)
@@ -47,7 +53,7 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.002) -> DataFrame
 
 def sku_affinity_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """SKU pairs found together in at least ``min_orders`` sale baskets, with supports and lift."""
-    baskets = sku_baskets(lines)
+    baskets = _stored_baskets(lines)
     n = baskets.count()
     if n == 0:
         empty = F.lit(None).cast("string")
@@ -57,7 +63,9 @@ def sku_affinity_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     sets = _mine(baskets, max(1, min_orders), n).filter(F.col("orders") >= min_orders)
     pairs = sets.filter(F.size("items") == 2).select(
         F.col("items")[0].alias("sku_a"), F.col("items")[1].alias("sku_b"), "orders")
-    singles = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("sku"), F.col("orders").alias("s"))
+    # Supports come straight from the baskets, so the mined sets are computed once.
+    singles = (baskets.select(F.explode("items").alias("sku")).groupBy("sku")
+               .agg(F.count(F.lit(1)).alias("s")).filter(F.col("s") >= min_orders))
     a = singles.select(F.col("sku").alias("sku_a"), F.col("s").alias("support_a"))
     b = singles.select(F.col("sku").alias("sku_b"), F.col("s").alias("support_b"))
     out = pairs.join(a, "sku_a").join(b, "sku_b")
