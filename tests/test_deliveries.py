@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import functions as F
-
 from tests.conftest import data_folder, rows_of
 from tillroll.operators import deliveries
 from tillroll.schemas import POS_LINES_SCHEMA

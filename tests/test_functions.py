@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tillroll.functions import (
     is_calendar_date_id,
     is_exact_timestamp_text,

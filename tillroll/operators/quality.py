@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from tillroll.functions.dates import is_calendar_date_id, is_exact_timestamp_text
-from tillroll.functions.numbers import DECIMAL_TEXT, full_match, read_decimal
+from tillroll.functions.numbers import DECIMAL_TEXT, read_decimal
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], right_prefix: str) -> Column:
