@@ -263,9 +263,10 @@ def start_quality_monitor(lines: DataFrame, product_hier: DataFrame, metrics: st
     """Count quality problems of arriving rows per arrival date, batch by batch.
 
     Each batch writes per-date counts of rows, NULL SKUs, SKUs unknown to the
-    hierarchy, unreadable sales_dollars and rows not seen before. Rows seen are
-    kept partitioned by arrival date, so each batch compares only with the dates
-    it carries (identical rows always share their arrival date).
+    hierarchy, unreadable sales_dollars and rows not seen before. Identical rows
+    always share their arrival date, so a batch compares only with earlier rows
+    of its own arrival dates: rows seen are stored sorted by arrival date, and
+    the batch's date range prunes their Parquet row groups.
     """
     spark = lines.sparkSession
     seen_schema = StructType([*POS_LINES_SCHEMA.fields, StructField("arrival_date", DateType())])
@@ -274,13 +275,16 @@ def start_quality_monitor(lines: DataFrame, product_hier: DataFrame, metrics: st
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("arrival_date", F.to_date("arrived_at"))
-        days = b.select("arrival_date").distinct()
+        first_day, last_day = b.agg(F.min("arrival_date"), F.max("arrival_date")).first()
         earlier = (_read_batches(batch.sparkSession, seen, seen_schema)
-                   .filter(F.col("batch_id") < batch_id).join(days, "arrival_date", "left_semi")
+                   .filter((F.col("batch_id") < batch_id)
+                           & F.col("arrival_date").between(F.lit(first_day), F.lit(last_day)))
                    .drop("batch_id"))
         d = b.distinct()
         new_rows = d.join(earlier, [d[c].eqNullSafe(earlier[c]) for c in seen_schema.names], "left_anti")
-        _write_batch(new_rows.repartition("arrival_date"), seen, batch_id, ["arrival_date"])
+        _write_batch(new_rows.sortWithinPartitions("arrival_date"), seen, batch_id)
+        # Count the new rows from what was just written rather than joining again.
+        written = _read_batches(batch.sparkSession, seen, seen_schema).filter(F.col("batch_id") == batch_id)
         flagged = (b.join(skus, b["sku_id"] == skus["_known"], "left")
                    .groupBy("arrival_date").agg(
                        F.count(F.lit(1)).alias("rows"),
@@ -288,7 +292,7 @@ def start_quality_monitor(lines: DataFrame, product_hier: DataFrame, metrics: st
                        F.count_if(F.col("sku_id").isNotNull() & F.col("_known").isNull()).alias("orphan_sku"),
                        F.count_if(F.col("sales_dollars").isNotNull() & (F.trim("sales_dollars") != "")
                                   & read_decimal("sales_dollars").isNull()).alias("bad_dollars")))
-        fresh = new_rows.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
+        fresh = written.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
         out = flagged.join(fresh, "arrival_date", "left").fillna(0, ["distinct_rows"])
         _write_batch(out.select(*MONITOR_SCHEMA.names), metrics, batch_id)
 
