@@ -133,3 +133,21 @@ def test_nightly_run_twice_changes_no_table(spark):
     assert (_tables(spark, db), _tables(spark, staging)) == before
     findings = {(r.table_name, r.check_name, r.columns) for r in spark.table(f"{db}.quality_findings").collect()}
     assert ("transactions", "duplicate_key", "order_id,line_id") in findings
+
+
+def test_load_delivered_files_equals_load_of_landing_lines(spark, scratch):
+    landing = read_table(spark, data_folder("odd"), "landing_lines")
+    base = os.path.join(scratch, "delivered_load")
+    files: dict = {}
+    for r in landing.orderBy("file_name", "line_no").collect():
+        files.setdefault(r.file_name, []).append(r.raw_text)
+    for name, lines in files.items():
+        target = os.path.join(base, name)
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    db = new_database(spark, "raw")
+    loading.load_delivered_files(spark, os.path.join(base, "inbound", "transactions_*"), TRANSACTIONS,
+                                 f"{db}.transactions", f"{db}.rejects", base="file:" + base)
+    expected = well_formed(parse_delivered(landing, TRANSACTIONS), TRANSACTIONS)
+    assert rows_of(spark.table(f"{db}.transactions")) == rows_of(expected)

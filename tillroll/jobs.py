@@ -473,3 +473,10 @@ def nightly_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     """The nightly run from delivered files into new namespaces; returns the stored rollup."""
     database = new_database(spark, "warehouse")
     return nightly.nightly_warehouse_run(spark, _landing(spark, folder), database, f"{database}_stages")
+
+
+def pipeline_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality findings table the nightly run writes over the tables it loaded."""
+    database = new_database(spark, "warehouse")
+    nightly.nightly_warehouse_run(spark, _landing(spark, folder), database, f"{database}_stages")
+    return spark.table(f"{database}.{nightly.FINDINGS_TABLE}")

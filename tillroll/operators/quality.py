@@ -295,29 +295,37 @@ def _sql_missing(table: str, columns: list[str], doubles: tuple[str, ...] = (),
         f"CAST(COUNT(*) FILTER (WHERE {cond(c)}) AS BIGINT) AS violations FROM {table}" for c in columns)
 
 
-def _sql_dup(table: str, keys: list[str]) -> str:
+def _sql_dup(table: str, keys: list[str], source: str | None = None) -> str:
     k = ", ".join(keys)
     return (f"SELECT '{table}', 'duplicate_key', '{','.join(keys)}', CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM "
-            f"(SELECT {k}, COUNT(*) AS n FROM {table} GROUP BY ALL HAVING COUNT(*) > 1)")
-
-
-def _sql_orphan(table: str) -> str:
-    return (f"SELECT '{table}', 'orphan_key', 'sku_id', CAST(COUNT(*) AS BIGINT) FROM {table} t "
-            f"WHERE NOT EXISTS (SELECT 1 FROM product_hier h WHERE h.sku_id IS NOT DISTINCT FROM t.sku_id)")
-
-
-QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
-    _sql_missing("product_hier", ["sku_id", "sku_label", "stylclr_id", "stylclr_label", "styl_id", "styl_label",
-                                  "subcat_id", "subcat_label", "cat_id", "cat_label", "dept_id", "dept_label",
-                                  "issvc", "isasmbly", "isnfs"], ints=("issvc", "isasmbly", "isnfs")),
-    _sql_missing("unit_costs", ["fscldt_id", "sku_id", "average_unit_standardcost", "average_unit_landedcost"]),
-    _sql_missing("pos_lines", ["order_id", "line_id", "type", "dt", "pos_site_id", "sku_id", "fscldt_id",
-                               "price_substate_id", "sales_units", "sales_dollars", "discount_dollars"],
-                 doubles=("discount_dollars",), ints=("line_id",)),
-    _sql_dup("product_hier", ["sku_id"]),
-    _sql_dup("unit_costs", ["sku_id"]),
-    _sql_dup("unit_costs", ["fscldt_id", "sku_id"]),
-    _sql_dup("pos_lines", ["order_id", "line_id"]),
-    _sql_orphan("unit_costs"),
-    _sql_orphan("pos_lines"),
-])
+            f"(SELECT {k}, COUNT(*) AS n FROM {source or table} GROUP BY ALL HAVING COUNT(*) > 1)")
+
+
+def _sql_orphan(table: str, source: str | None = None, dimension: str = "product_hier") -> str:
+    return (f"SELECT '{table}', 'orphan_key', 'sku_id', CAST(COUNT(*) AS BIGINT) FROM {source or table} t "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {dimension} h WHERE h.sku_id IS NOT DISTINCT FROM t.sku_id)")
+
+
+_HIER_COLS = ["sku_id", "sku_label", "stylclr_id", "stylclr_label", "styl_id", "styl_label", "subcat_id",
+              "subcat_label", "cat_id", "cat_label", "dept_id", "dept_label", "issvc", "isasmbly", "isnfs"]
+_COST_COLS = ["fscldt_id", "sku_id", "average_unit_standardcost", "average_unit_landedcost"]
+_LINE_COLS = ["order_id", "line_id", "type", "dt", "pos_site_id", "sku_id", "fscldt_id", "price_substate_id",
+              "sales_units", "sales_dollars", "discount_dollars"]
+
+
+def sql_quality_findings(lines: str, costs: str, hier: str) -> str:
+    """SQL of :func:`quality_findings` over tables named ``lines``, ``costs`` and ``hier``."""
+    return "\nUNION ALL\n".join([
+        _sql_missing(hier, _HIER_COLS, ints=("issvc", "isasmbly", "isnfs")),
+        _sql_missing(costs, _COST_COLS),
+        _sql_missing(lines, _LINE_COLS, doubles=("discount_dollars",), ints=("line_id",)),
+        _sql_dup(hier, ["sku_id"]),
+        _sql_dup(costs, ["sku_id"]),
+        _sql_dup(costs, ["fscldt_id", "sku_id"]),
+        _sql_dup(lines, ["order_id", "line_id"]),
+        _sql_orphan(costs, dimension=hier),
+        _sql_orphan(lines, dimension=hier),
+    ])
+
+
+QUALITY_REPORT_SQL = sql_quality_findings("pos_lines", "unit_costs", "product_hier")

@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.plans.tables import append, ensure_table
 from tillroll.schemas import FILE_KINDS, TRANSACTIONS, FileKind
+from tillroll.sources.files import read_delivered_files
 from tillroll.sources.landing import parse_delivered, sql_loaded, well_formed
 
 QUARANTINE_SCHEMA = StructType([
@@ -61,6 +62,17 @@ def load_kind(spark: SparkSession, landing: DataFrame, kind: FileKind, table: st
         append(bad.select("file_name", "line_no", "raw_text", "reason"), quarantine)
 
 
+def load_delivered_files(spark: SparkSession, paths: str | list[str], kind: FileKind, table: str,
+                         quarantine: str | None = None, strict: bool = False, base: str | None = None) -> None:
+    """Load delivered text files of ``kind`` straight from storage into ``table``.
+
+    Lines are numbered per file as delivered (see
+    :func:`tillroll.sources.files.read_delivered_files`), then loaded as
+    :func:`load_kind` does.
+    """
+    load_kind(spark, read_delivered_files(spark, paths, base), kind, table, quarantine, strict)
+
+
 def load_if_empty(spark: SparkSession, landing: DataFrame, database: str,
                   quarantine: str | None = None) -> list[tuple[str, int, int]]:
     """Create each raw table if absent and load it only when it holds no rows.

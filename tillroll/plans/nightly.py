@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.hierarchy import staged_level
-from tillroll.operators.quality import quality_findings
+from tillroll.operators.quality import quality_findings, sql_quality_findings
 from tillroll.operators.sales import SALES_ROLLUP_SQL, sales_rollup
 from tillroll.plans.loading import load_if_empty
 from tillroll.plans.tables import ensure_database, full_refresh, materialize_once
 from tillroll.schemas import AVERAGE_COSTS, PRODUCT_HIERARCHY, STAGED_LEVEL_TABLES, TRANSACTIONS
-from tillroll.sources.landing import LOAD_TRANSACTIONS_SQL
+from tillroll.sources.landing import LOAD_AVERAGE_COSTS_SQL, LOAD_PRODUCT_HIERARCHY_SQL, LOAD_TRANSACTIONS_SQL
 
 ROLLUP_TABLE = "mview_weekly_sales"
 FINDINGS_TABLE = "quality_findings"
@@ -55,3 +55,10 @@ def _sql_nightly_rollup() -> str:
 
 # The rollup the nightly run stores: the sales rollup over the loaded transaction lines.
 NIGHTLY_ROLLUP_SQL = _sql_nightly_rollup()
+
+
+# The findings the nightly run writes: the warehouse checks over the tables it loaded.
+PIPELINE_REPORT_SQL = (
+    f"WITH transactions AS ({LOAD_TRANSACTIONS_SQL}), average_costs AS ({LOAD_AVERAGE_COSTS_SQL}), "
+    f"product_hierarchy AS ({LOAD_PRODUCT_HIERARCHY_SQL})\n"
+    + sql_quality_findings(TRANSACTIONS.kind, AVERAGE_COSTS.kind, PRODUCT_HIERARCHY.kind))
