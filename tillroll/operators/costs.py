@@ -101,11 +101,11 @@ FROM x JOIN fiscal_days c ON x.fscldt_id = c.fscldt_id GROUP BY 1
 
 def below_cost_sales(lines: DataFrame, unit_costs: DataFrame) -> DataFrame:
     """Sale lines whose unit price (sales over units, 4 places) is below the standard cost in force."""
-    sales = lines.filter(is_sale())
-    x = with_unit_cost(sales, unit_costs)
     u, d = read_decimal("sales_units"), read_decimal("sales_dollars")
     price = F.when(u > 0, F.round(d / u, 4)).cast("decimal(18,4)")
-    x = x.withColumn("unit_price", price)
+    # Price each line before the join, so it is computed once per line, not per candidate interval.
+    sales = lines.filter(is_sale()).withColumn("unit_price", price).filter(F.col("unit_price").isNotNull())
+    x = with_unit_cost(sales, unit_costs)
     return (x.filter(F.col("unit_price").isNotNull() & F.col("unit_cost").isNotNull()
                      & (F.col("unit_price") < F.col("unit_cost")))
             .select("order_id", "line_id", "sku_id", "fscldt_id", "pos_site_id", "price_substate_id",
