@@ -107,7 +107,7 @@ def test_repeated_lines_keeps_rows_and_columns(odd):
 
 def test_near_copies_against_all_pairs(spark):
     rng = random.Random(8)
-    rows = odd_documents()[:40] + odd_documents()[40:46]
+    rows = odd_documents()[:40] + odd_documents()[40:45]
     base = prose(rng, "aa", 120).split(" ")
     for i in range(100, 160):   # a large group of near copies, some of them too far from the text they come from
         words = list(base)

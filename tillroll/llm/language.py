@@ -18,13 +18,26 @@ CHAIN_WORDS = 64   # longest chain of words labelled together
 UNDETERMINED = "und"
 
 
-def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Feature numbers of all words one after the other, features per word, letters per word, and words per text.
+@dataclass
+class Words:
+    """The words of a slice of texts: features of the distinct ones, and where each of them stands."""
+
+    table: np.ndarray      # feature numbers of all distinct words, one after the other
+    per_word: np.ndarray   # features of each distinct word
+    letters: np.ndarray    # letters of each distinct word
+    which: np.ndarray      # distinct word at every place
+    per_text: np.ndarray   # words of each text
+
+
+def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Splits UTF-8 texts into words and finds their features.
 
     A word's features are its character bigrams and trigrams, of which those that touch
     the word's edges are its affixes, and the word itself (the lexicon).
     """
     starts, ends, of_text = words(data, offsets)
+    lexicon, first, which = np.unique(range_hashes(prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
+    starts, ends = starts[first], ends[first]
     framed = np.full(len(data) + 3, 32, np.int64)
     framed[1:-2] = data
     at = ranges(starts, ends - starts + 1)   # every byte of a word and the end of the word
@@ -34,11 +47,10 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     inside[edge] = False
     three = (two << 8) | framed[at + 2]
     # The byte before a word and the one after it count as a space, whatever separates the words.
-    first = edge - (ends - starts)
-    two[first] = (32 << 8) | (two[first] & 255)
-    three[first] = (32 << 16) | (three[first] & 0xFFFF)
+    front = edge - (ends - starts)
+    two[front] = (32 << 8) | (two[front] & 255)
+    three[front] = (32 << 16) | (three[front] & 0xFFFF)
     two[edge] = (two[edge] & ~np.int64(255)) | 32
-    lexicon = range_hashes(prefix_hashes(data), starts, ends)
     size = 1 << TABLE_BITS
     table = np.empty(2 * len(at), np.int64)
     table[0::2] = two & (size - 1)
@@ -46,7 +58,7 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     table[2 * edge + 1] = 2 * size + (lexicon & np.uint64(size - 1)).astype(np.int64)
     letters = (data >= 128) | ((data | 32) >= 97) & ((data | 32) <= 122)
     counted = np.r_[0, np.cumsum(letters)]
-    return table, 2 * (ends - starts + 1), counted[ends] - counted[starts], np.diff(of_text)
+    return Words(table, 2 * (ends - starts + 1), counted[ends] - counted[starts], which, np.diff(of_text))
 
 
 def chains(n_words: np.ndarray) -> np.ndarray:
@@ -69,9 +81,12 @@ class WordTagger:
     emission: np.ndarray
     transition: np.ndarray
 
-    def word_scores(self, table: np.ndarray, per_word: np.ndarray) -> np.ndarray:
-        starts = np.cumsum(per_word) - per_word
-        return np.add.reduceat(self.emission[table], starts) / np.sqrt(per_word)[:, None] if len(per_word) else np.zeros((0, len(self.languages)))
+    def word_scores(self, found: Words) -> np.ndarray:
+        """Each word's score for each language, at every place where it stands."""
+        if not len(found.which):
+            return np.zeros((0, len(self.languages)))
+        starts = np.cumsum(found.per_word) - found.per_word
+        return (np.add.reduceat(self.emission[found.table], starts) / np.sqrt(found.per_word)[:, None])[found.which]
 
     def marginals(self, scores: np.ndarray, grid: np.ndarray, count_moves: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: each word's probability of each language, and the expected transitions if wanted."""
@@ -105,23 +120,24 @@ def train_tagger(texts: list[str], langs: list[str], rounds: int = 15, rate: flo
     """Fit the field to texts whose words all carry their text's language, by AdaGrad on the likelihood."""
     languages = sorted(set(langs))
     n = len(languages)
-    table, per_word, _, n_words = word_features(*text_bytes(pa.array(texts, pa.string())))
-    truth = np.repeat([languages.index(x) for x in langs], n_words).astype(np.int64)
-    grid = chains(n_words)
+    seen = read_words(*text_bytes(pa.array(texts, pa.string())))
+    truth = np.repeat([languages.index(x) for x in langs], seen.per_text).astype(np.int64)
+    grid = chains(seen.per_text)
     model = WordTagger(languages, np.zeros((3 << TABLE_BITS, n), np.float32), np.zeros((n, n)))
-    if not len(per_word):
+    if not len(truth):
         return model
     joined = (grid[:, 1:] >= 0).ravel()
     follows = truth[grid[:, :-1]].ravel()[joined] * n + truth[grid[:, 1:]].ravel()[joined]
-    seen_moves = np.bincount(follows, minlength=n * n).reshape(n, n)
-    weight = np.repeat(1 / np.sqrt(per_word), per_word)
+    true_moves = np.bincount(follows, minlength=n * n).reshape(n, n)
+    weight = np.repeat(1 / np.sqrt(seen.per_word), seen.per_word)
     past, past_moves = np.full(model.emission.shape, 1e-6), np.full((n, n), 1e-6)
     for _ in range(rounds):
-        found, moves = model.marginals(model.word_scores(table, per_word), grid, count_moves=True)
+        found, moves = model.marginals(model.word_scores(seen), grid, count_moves=True)
         found[np.arange(len(truth)), truth] -= 1
-        slope = np.stack([np.bincount(table, weights=weight * np.repeat(found[:, k], per_word), minlength=len(past))
-                          for k in range(n)], axis=1) / len(truth)
-        slope_moves = (moves - seen_moves) / len(truth) + 1e-3 * model.transition
+        per_word = [np.bincount(seen.which, weights=found[:, k]) for k in range(n)]
+        slope = np.stack([np.bincount(seen.table, weights=weight * np.repeat(x, seen.per_word), minlength=len(past))
+                          for x in per_word], axis=1) / len(truth)
+        slope_moves = (moves - true_moves) / len(truth) + 1e-3 * model.transition
         past += slope ** 2
         past_moves += slope_moves ** 2
         model.emission -= (rate * slope / np.sqrt(past)).astype(np.float32)
@@ -162,15 +178,15 @@ def detect_languages(docs: DataFrame, model: WordTagger, carried: list[str] | No
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            table, per_word, letters, n_words = word_features(*text_bytes(part["text"]))
-            text_of = np.repeat(np.arange(part.num_rows), n_words)
+            seen = read_words(*text_bytes(part["text"]))
+            text_of = np.repeat(np.arange(part.num_rows), seen.per_text)
             share = np.zeros((part.num_rows, len(names)))
-            best_word = np.zeros(len(per_word), np.int64)
-            if model.languages and len(per_word):
-                found, _ = model.marginals(model.word_scores(table, per_word), chains(n_words))
+            best_word = np.zeros(len(text_of), np.int64)
+            if model.languages and len(text_of):
+                found, _ = model.marginals(model.word_scores(seen), chains(seen.per_text))
                 best_word = found.argmax(1)
                 for k in range(found.shape[1]):
-                    share[:, k] = np.bincount(text_of, weights=found[:, k] * letters, minlength=part.num_rows)
+                    share[:, k] = np.bincount(text_of, weights=found[:, k] * seen.letters[seen.which], minlength=part.num_rows)
             lettered = part["lettered"].to_numpy(zero_copy_only=False).astype(bool) & (share.sum(1) > 0)
             best = np.where(lettered, share.argmax(1), len(names) - 1)
             score = np.where(lettered, share.max(1) / np.maximum(share.sum(1), 1e-9), 0.0)
