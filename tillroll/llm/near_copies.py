@@ -6,16 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrow_text import mixed, prefix_hashes, range_hashes, ranges, text_bytes, text_slices, words
+from tillroll.llm.cells import place_in_parts, walk_parts
 from tillroll.llm.components import components
 from tillroll.plans.workspace import new_folder
 
 SHINGLE_WORDS = 5
 BANDS, BAND_DARTS = 24, 5   # two texts of similarity 0.8 share no band with probability 7e-5
 COORDINATES = BANDS * BAND_DARTS
+PART_TEXTS = 1024   # texts of a bucket that a task holds at a time
 SKETCH_LONGS = -(-COORDINATES // 16)   # four bits of every dart
 
 
@@ -155,6 +158,51 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sided.select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary, alike double")
 
 
+class _Bucket:
+    """Some texts of a bucket, compared with texts of other classes that stream past."""
+
+    def __init__(self, rows: pa.RecordBatch, threshold: float):
+        order = pc.sort_indices(rows["root"])
+        self.roots, self.names = (rows[c].take(order).to_numpy(zero_copy_only=False) for c in ("root", "content"))
+        text, shingle, self.times = weighted_shingles(*text_bytes(rows["text"].take(order)))
+        self.known, self.code = np.unique(shingle, return_inverse=True)
+        self.edges = np.searchsorted(text, np.arange(len(self.names) + 1))
+        self.total = np.add.reduceat(self.times, self.edges[:-1])
+        self.threshold = threshold
+
+    def compare(self, probes: pa.RecordBatch) -> pa.RecordBatch:
+        """One link of each probe to every smaller-named class that has a text like it."""
+        text, shingle, times = weighted_shingles(*text_bytes(probes["text"]))
+        code = np.minimum(np.searchsorted(self.known, shingle), len(self.known) - 1)
+        shared, edges = self.known[code] == shingle, np.searchsorted(text, np.arange(probes.num_rows + 1))
+        names, links = probes["content"].to_pylist(), []
+        for row, root in enumerate(probes["root"].to_pylist()):
+            n, own = int(np.searchsorted(self.roots, root)), slice(edges[row], edges[row + 1])
+            if not n:
+                continue
+            weight = np.zeros(len(self.known), np.int64)
+            weight[code[own][shared[own]]] = times[own][shared[own]]
+            until = self.edges[n]
+            both = np.add.reduceat(np.minimum(weight[self.code[:until]], self.times[:until]), self.edges[:n])
+            alike = np.flatnonzero(both >= self.threshold * (self.total[:n] + times[own].sum() - both))
+            _, first = np.unique(self.roots[alike], return_index=True)
+            links += [(names[row], name) for name in self.names[alike[first]]]
+        return pa.record_batch({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+
+
+def _links_between_classes(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` between different classes (``root``) within the buckets (``band``, ``key``) of ``members``."""
+    place = ["band", "key"]
+    sizes = members.groupBy(*place).agg(F.ceil(F.count("*") / PART_TEXTS).alias("n_parts"))
+    rows = members.join(sizes, place).join(texts.select("content", "text"), "content")
+    placed = place_in_parts(rows, place, "content", F.col("n_parts"), F.lit(True))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return walk_parts(text_slices(batches), place, lambda homes: _Bucket(homes, threshold).compare)
+
+    return placed.select(*place, "part", "probe", "content", "root", "text").mapInArrow(compare, "a binary, b binary").distinct()
+
+
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per document ``doc_id, class_id, class_size, kept, text_hash``: its class of near copies, named by the smallest ``doc_id``.
 
@@ -169,9 +217,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Signatures are cut into bands, and texts that share a band are candidates. In each
     band's bucket all texts are first compared with one centre, the text that shares most
     buckets, so a large group of near copies costs one comparison per text and not one per
-    pair. Afterwards every candidate pair that is still in two different classes, and that neither the
-    distances to the centre nor the signatures rule out, is compared as well, so no link between classes is lost
-    to the shortcut. Comparisons use the whole texts.
+    pair. Afterwards the texts that may still have a link to another class in their bucket,
+    going by the distances to the centre and the signatures, are compared with all of that kind,
+    so no link between classes is lost to the shortcut. Large buckets are compared part by part. Comparisons use the whole texts.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "near-copies")
@@ -209,10 +257,11 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     right = left.select("band", "key", *[F.col(c).alias(f"{c}_b") for c in ("a", "root", "sketch", "away")])
     # One minus the similarity is a metric: texts whose distances to the centre differ by more cannot be linked.
     close = F.abs(F.col("away") - F.col("away_b")) <= 1 - threshold + 1e-9
-    tried = (F.col("a") == F.col("centre")) | (F.col("a_b") == F.col("centre"))
-    rest = (left.join(right, ["band", "key"]).where((F.col("root") < F.col("root_b")) & close & ~tried)
-            .where(_may_be_alike("sketch", "sketch_b", threshold)).select("a", F.col("a_b").alias("b")).distinct())
-    more = _compared(rest, texts).where(F.col("alike") >= threshold).select("a", "b")
+    open_texts = left.join(right.withColumnsRenamed({"band": "band_b", "key": "key_b"}),
+                           (F.col("band") == F.col("band_b")) & (F.col("key") == F.col("key_b")) & (F.col("root") != F.col("root_b"))
+                           & close & _may_be_alike("sketch", "sketch_b", threshold), "left_semi")
+    open_texts = open_texts.select("band", "key", F.col("a").alias("content"), "root").checkpoint()
+    more = _links_between_classes(open_texts, texts, threshold)
     classes = components(found.union(more)).withColumnRenamed("node", "content")
 
     rooted = signed.join(classes, "content", "left").select("doc_id", "text_hash", F.coalesce("root", "content").alias("root"))

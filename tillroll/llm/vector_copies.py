@@ -10,12 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.cells import place_in_parts, walk_parts
 from tillroll.llm.components import components
 from tillroll.plans.workspace import new_folder
 
 CELL_ROWS = 4096
 MOST_PIVOTS = 1024
-PROBES = 512
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -57,11 +57,10 @@ def _cells(pivots: dict[int, np.ndarray], reach: float):
 class _Cell:
     """The home vectors of one part of a cell, compared with the vectors that stream past."""
 
-    def __init__(self, rows: list[pa.RecordBatch], least: float):
-        self.rows = pa.Table.from_batches(rows).combine_chunks().to_batches()[0]
-        self.units, self.least = _unit(self.rows["embedding"]), least
-        self.names = self.rows["node"].to_numpy(zero_copy_only=False)
-        self.copies = self.rows["copies"].to_numpy()
+    def __init__(self, rows: pa.RecordBatch, least: float):
+        self.units, self.least = _unit(rows["embedding"]), least
+        self.names = rows["node"].to_numpy(zero_copy_only=False)
+        self.copies = rows["copies"].to_numpy()
         self.label = np.arange(len(self.names))
 
     def compare(self, probes: pa.RecordBatch) -> pa.RecordBatch:
@@ -89,31 +88,6 @@ class _Cell:
             "links": pa.array([*counts[linked].tolist(), *[0] * len(pairs)], pa.int64())})
 
 
-def _compare(least: float):
-    """Walks sorted cells: first a part's home vectors, which are kept, then every vector to compare with them."""
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, rows, cell = None, [], None
-        for batch in batches:
-            keys = np.stack([batch[k].to_numpy(zero_copy_only=False).astype(np.int64)
-                             for k in ("length", "cell", "part", "probe")], axis=1)
-            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist(), batch.num_rows]
-            for low, high in zip(edges, edges[1:]):
-                if low == high:
-                    continue
-                key, piece = tuple(keys[low, :3]), batch.slice(low, high - low)
-                if key != place:
-                    place, rows, cell = key, [], None
-                if not keys[low, 3]:
-                    rows.append(piece)
-                    continue
-                if not rows:
-                    continue   # nobody lives in this part
-                cell = cell or _Cell(rows, least)
-                for at in range(0, piece.num_rows, PROBES):
-                    yield cell.compare(piece.slice(at, PROBES))
-    return walk
-
-
 def vector_copies(vectors: DataFrame, least: float = 0.95, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Per vector ``vec_id, n_links, component_id, kept``: its links to others with cosine ``least`` or more.
 
@@ -147,13 +121,13 @@ def vector_copies(vectors: DataFrame, least: float = 0.95, cell_rows: int = CELL
                                 "length int, cell int, at_home boolean, node string, copies long, embedding array<double>")
     homes = dealt.where("at_home").groupBy("length", "cell").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("parts"))
     sent = dealt.join(homes, ["length", "cell"])
-    own_part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    parts = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct(p.alias("part"), F.lit(True).alias("probe")))
-    at_home = F.when(F.col("at_home"), F.array(F.struct(own_part.alias("part"), F.lit(False).alias("probe")))).otherwise(
-        F.array().cast("array<struct<part: int, probe: boolean>>"))
-    placed = (sent.select("length", "cell", "node", "copies", "embedding", F.inline(F.concat(at_home, parts)))
-              .repartition("length", "cell", "part").sortWithinPartitions("length", "cell", "part", "probe"))
-    found = placed.mapInArrow(_compare(least), "a string, b string, links long").checkpoint()
+    place = ["length", "cell"]
+    placed = place_in_parts(sent, place, "node", F.col("parts"), F.col("at_home"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return walk_parts(batches, place, lambda homes: _Cell(homes, least).compare)
+
+    found = placed.mapInArrow(compare, "a string, b string, links long").checkpoint()
 
     # Each vector met itself once; its further copies are links.
     links = found.where("b IS NULL").groupBy(F.col("a").alias("node")).agg((F.sum("links") - 1).alias("n_links"))
