@@ -84,5 +84,5 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
 
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that stand earlier in the corpus."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return repeated_bytes.removal_digests(repeated_bytes.drop_repeated_bytes(docs))
+    docs = read_table(spark, folder, "documents")
+    return repeated_bytes.removal_digests(repeated_bytes.drop_repeated_bytes(docs, carried=["doc_id"]))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tillroll.llm.arrow_text import mixed, prefix_hashes, range_hashes, ranges, text_bytes, text_slices
 
@@ -114,8 +115,35 @@ def _covered(length: int):
     return walk
 
 
-def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``docs`` with ``removed`` and ``kept``: the byte ranges that repeat earlier text, and the bytes that are left.
+REMOVAL = [StructField("removed", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))),
+           StructField("kept", BinaryType())]
+
+
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merges each text's covered ranges and cuts them out."""
+    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    for part in text_slices(batches):
+        removed, kept = [], []
+        for text, own, found in zip(part["text"].cast(pa.binary()).to_pylist(), part["text_hash"].to_pylist(), part["covered"].to_pylist()):
+            merged: list[dict] = []
+            for x in found or ():
+                if x["text_hash"] != own:
+                    continue   # another text with the same key
+                if merged and x["start"] <= merged[-1]["end"]:
+                    merged[-1]["end"] = max(merged[-1]["end"], x["end"])
+                else:
+                    merged.append({"start": x["start"], "end": x["end"]})
+            text = text or b""
+            edges = [0, *(e for x in merged for e in (x["start"], x["end"])), len(text)]
+            removed.append(merged)
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        columns = [c for c in part.schema.names if c not in ("covered", "covered_key")]
+        yield pa.RecordBatch.from_arrays([*(part[c] for c in columns), pa.array(removed, span), pa.array(kept, pa.binary())],
+                                         [*columns, "removed", "kept"])
+
+
+def drop_repeated_bytes(docs: DataFrame, length: int = 100, carried: list[str] | None = None) -> DataFrame:
+    """The ``carried`` columns of ``docs`` (default: all) with ``removed`` and ``kept``: the byte ranges that repeat earlier text, and the bytes that are left.
 
     A byte of the UTF-8 text is removed if a string of ``length`` bytes covers it that also
     starts earlier: in a document with a smaller ``doc_id`` (NULL last), or earlier in the same
@@ -129,8 +157,11 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     ``repeated_strings`` sorts them column by column, all documents at once. Spark sorts the
     segments (on disk where needed), so a task reads them one after the other.
     """
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text",
-                        F.xxhash64("doc_id", "text").alias("doc_key")).where("text IS NOT NULL")
+    names = [c for c in carried or docs.columns if c not in ("removed", "kept")]
+    extra = [F.col(f"`{c}`") for c in names if c not in ("doc_id", "text")]
+    # Both joins below use the same columns and key, so that Spark shuffles the texts once.
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.xxhash64("doc_id", F.xxhash64("text")).alias("doc_key"),
+                        *([F.struct(*extra).alias("extra")] if extra else []))
 
     def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -162,38 +193,12 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
                 .mapInArrow(cut_segments, f"seed long, doc_id {id_type}, text_hash long, at int, start int, segment binary"))
     in_order = (segments.repartition("seed")
                 .sortWithinPartitions("seed", F.isnull("doc_id"), "doc_id", "text_hash", "at"))
+    spans = F.sort_array(F.collect_list(F.struct("start", "end", "text_hash")))
     covered = (in_order.mapInArrow(_covered(length), f"doc_id {id_type}, text_hash long, start long, end long")
-               .groupBy(F.col("doc_id").alias("covered_id"), F.col("text_hash").alias("covered_hash"))
-               .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("covered")))
-    return _remove(docs, covered)
-
-
-def _remove(docs: DataFrame, covered: DataFrame) -> DataFrame:
-    names = [c for c in docs.columns if c not in ("removed", "kept")]
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), F.coalesce("text", F.lit("")).alias("text"),
-                       F.xxhash64("text").alias("text_hash"))
-    joined = rows.join(covered, F.col("row.doc_id").eqNullSafe(F.col("covered_id")) & (F.col("text_hash") == F.col("covered_hash")), "left")
-    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            removed, kept = [], []
-            for text, found in zip(part["text"].cast(pa.binary()).to_pylist(), part["covered"].to_pylist()):
-                merged: list[dict] = []
-                for x in found or ():
-                    if merged and x["start"] <= merged[-1]["end"]:
-                        merged[-1]["end"] = max(merged[-1]["end"], x["end"])
-                    else:
-                        merged.append(x)
-                edges = [0, *(e for x in merged for e in (x["start"], x["end"])), len(text)]
-                removed.append(merged)
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            yield pa.RecordBatch.from_arrays([part["row"], pa.array(removed, span), pa.array(kept, pa.binary())], ["row", "removed", "kept"])
-
-    row_type = joined.schema["row"].dataType.simpleString()
-    out = joined.select("row", "text", "covered").mapInArrow(
-        remove, f"row {row_type}, removed array<struct<start: long, end: long>>, kept binary")
-    return out.select(*[F.col(f"row.`{c}`").alias(c) for c in names], "removed", "kept")
+               .groupBy(F.xxhash64("doc_id", "text_hash").alias("covered_key")).agg(spans.alias("covered")))
+    joined = keyed.join(covered, F.col("doc_key") == F.col("covered_key"), "left")
+    out = joined.mapInArrow(_remove, StructType([*keyed.schema.fields, *REMOVAL]))
+    return out.select(*[F.col(c) if c in ("doc_id", "text") else F.col(f"extra.`{c}`").alias(c) for c in names], "removed", "kept")
 
 
 def removal_digests(cleaned: DataFrame) -> DataFrame:
