@@ -22,6 +22,7 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int>>"
 CONTEXT_WORDS = 5
 CONTEXT_CHARS = 200
+BROADCAST_TERMS = 100_000
 
 
 def _digits(text: str) -> str:
@@ -87,16 +88,22 @@ def disclosing_terms(docs: DataFrame, share: float = 0.8, least_contexts: int =
 
     seen = columns.select("text", "text_hash").mapInArrow(gather, "entity string, words array<string>, text_hash long").checkpoint()
     entities = seen.groupBy("entity").agg(F.count_distinct("text_hash").alias("entity_texts"))
-    near = (seen.select("entity", "text_hash", F.hash("words").alias("context"), F.explode(F.array_distinct("words")).alias("term"))
-            .groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_hash").alias("together"))
-            .where(F.col("contexts") >= least_contexts).join(entities, "entity").checkpoint())
+    beside = seen.select("entity", "text_hash", F.hash("words").alias("context"), F.explode(F.array_distinct("words")).alias("term"))
+    # A word is in at least as many texts as have it near an entity, which rules out the common words early.
+    some = beside.groupBy("term").agg(F.count_distinct("text_hash").alias("term_texts"))
+    together = (beside.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_hash").alias("together"))
+                .where(F.col("contexts") >= least_contexts).join(entities, "entity"))
+    n = columns.count()
+    reveals = (F.log(F.col("together") * n / (F.col("term_texts") * F.col("entity_texts")))
+               >= share * F.log(n / F.col("entity_texts")))
+    near = together.join(some, "term").where(reveals).drop("term_texts").checkpoint()
+    candidates = near.select("term").distinct()
+    if candidates.count() <= BROADCAST_TERMS:
+        candidates = F.broadcast(candidates)
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    holding = (columns.select("doc_id", "text_hash", F.explode(words).alias("term"))
-               .join(near.select("term").distinct(), "term").checkpoint())
+    holding = columns.select("doc_id", "text_hash", F.explode(words).alias("term")).join(candidates, "term").checkpoint()
     spread = holding.groupBy("term").agg(F.count_distinct("text_hash").alias("term_texts"))
-    n = columns.count()
-    information = F.log(F.col("together") * n / (F.col("term_texts") * F.col("entity_texts")))
-    telling = near.join(spread, "term").where(information >= share * F.log(n / F.col("entity_texts"))).select("term").distinct()
+    telling = near.join(spread, "term").where(reveals).select("term").distinct()
     return holding.join(telling, "term").groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
 
 
