@@ -33,7 +33,7 @@ def test_read_decimal_accepts_numbers_and_rounds_half_up(spark):
 
 def test_read_decimal_rejects_junk_and_overflow(spark):
     junk = ["1,000", "$5", "NaN", "N/A", "   ", "", "1.0x", "99999999999999999", "Infinity", "１２", "1 2",
-            "12\n", None]
+            "1\n2", None]
     rows = _one_col(spark, junk).select("v", read_decimal("v").alias("d")).collect()
     assert all(r.d is None for r in rows), rows
 

@@ -2,7 +2,7 @@
 
 Measures are delivered as text and may hold stray spaces, blanks and junk such as
 ``N/A``, ``$12.00``, ``1,299.00`` or ``NaN``. A value reads as a number when,
-trimmed of spaces, it is an optional sign, digits with an optional decimal point,
+trimmed of white space, it is an optional sign, digits with an optional decimal point,
 and an optional exponent, and it fits ``DECIMAL(18,4)`` after rounding half up.
 Everything else reads as NULL, so sums skip it.
 """
@@ -32,16 +32,21 @@ def full_match(c: Column | str, pattern: str) -> Column:
     return _col(c).rlike(rf"^(?:{pattern})\z")
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without leading and trailing white space (spaces, tabs and line breaks)."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def read_decimal(c: Column | str, dtype: DecimalType = MEASURE_TYPE) -> Column:
-    """Text trimmed of spaces and read as a decimal rounded half up; NULL when unreadable."""
-    text = F.trim(_col(c))
+    """Text trimmed of white space and read as a decimal rounded half up; NULL when unreadable."""
+    text = trimmed(c)
     return F.when(full_match(text, DECIMAL_TEXT), text.try_cast(dtype))
 
 
 def is_unreadable_number(c: Column | str) -> Column:
     """True for text that is neither NULL nor blank but does not read as a decimal."""
     c = _col(c)
-    return c.isNotNull() & (F.trim(c) != "") & read_decimal(c).isNull()
+    return c.isNotNull() & (trimmed(c) != "") & read_decimal(c).isNull()
 
 
 def round_measure(c: Column | str, dtype: DecimalType = MEASURE_TYPE) -> Column:
@@ -70,8 +75,8 @@ def is_valid_number_field(c: Column | str) -> Column:
 
 def sql_read_decimal(column: str) -> str:
     """The same reading rule as SQL text, for reference queries in other SQL engines."""
-    return (f"CASE WHEN regexp_full_match(trim({column}), '{DECIMAL_TEXT}') "
-            f"THEN TRY_CAST(trim({column}) AS DECIMAL(18,4)) END")
+    text = f"trim({column}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+    return f"CASE WHEN regexp_full_match({text}, '{DECIMAL_TEXT}') THEN TRY_CAST({text} AS DECIMAL(18,4)) END"
 
 
 def sql_round_measure(column: str) -> str:

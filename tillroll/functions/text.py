@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def normalized_type(c: Column | str = "type") -> Column:
-    """Transaction type trimmed and lower-cased, so 'Sale', 'SALE ' and 'sale' agree."""
+    """Transaction type trimmed of white space and lower-cased, so 'Sale', 'SALE ' and 'sale' agree."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(c))
+    return F.lower(F.btrim(c, F.lit(" \t\n\x0b\x0c\r")))
 
 
 def drop_trailing_cr(c: Column | str) -> Column:

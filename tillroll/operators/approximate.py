@@ -26,7 +26,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_orders(lines: DataFrame, fiscal_days: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct orders per site and fiscal week, from one HyperLogLog sketch per group."""
     x = with_calendar(lines, fiscal_days, "week_start_id")
-    sketch = F.hll_sketch_agg(F.col("order_id"), lg_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("o"), "order_id"), lg_k)   # the sketch skips empty text
     return (x.groupBy("pos_site_id", "week_start_id")
             .agg(F.hll_sketch_estimate(sketch).cast("double").alias("orders_estimate")))
 
@@ -74,20 +74,18 @@ def approx_heavy_hitter_skus(lines: DataFrame, min_share: float = 0.01,
     """SKUs on at least ``min_share`` of all lines, with estimated line shares, in bounded memory.
 
     A frequent-items sketch keeps at most ``tracked`` SKUs per task and merges
-    across tasks. NULL sku_id is counted exactly alongside. The reporting cut is
+    across tasks; NULL sku_id counts as one of them. An empty table gives no rows. The reporting cut is
     halfway into the allowed error band below ``min_share``, so every SKU at or
     above it is listed and none more than a tenth of it below.
     """
     k = int(1 / (min_share * 0.9)) + 1
     agg = lines.agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("sku_id").isNull()).alias("n_null"),
         F.expr(f"approx_top_k(sku_id, {k}, {tracked})").alias("top"))
     cut = min_share * 0.95
     items = agg.select("n", F.explode("top").alias("t")).select(
-        F.col("t.item").alias("sku_id"), (F.col("t.count") / F.col("n")).alias("line_share"))
-    nulls = agg.select(F.lit(None).cast("string").alias("sku_id"), (F.col("n_null") / F.col("n")).alias("line_share"))
-    return items.unionByName(nulls).filter(F.col("line_share") >= cut)
+        F.col("t.item").alias("sku_id"), F.try_divide("t.count", "n").alias("line_share"))
+    return items.filter(F.col("line_share") >= cut)
 
 
 # Exact line share of every SKU value (NULL included), the ground truth for heavy hitters.

@@ -1,8 +1,8 @@
 """Market-basket analysis: SKUs bought together.
 
-Baskets are the distinct SKUs of each sale order. Frequent sets and pairs are
-mined with Spark's FP-growth, which grows conditional pattern trees per item in
-parallel instead of listing every pair of every basket.
+Baskets are the distinct SKUs of each sale order. Frequent sets are mined with
+Spark's FP-growth, which grows conditional pattern trees per item in parallel;
+pairs are counted directly.
 """
 
 from __future__ import annotations
@@ -52,25 +52,23 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.002) -> DataFrame
 
 
 def sku_affinity_pairs(lines: DataFrame, min_orders: int = 5) -> DataFrame:
-    """SKU pairs found together in at least ``min_orders`` sale baskets, with supports and lift."""
-    baskets = _stored_baskets(lines)
-    n = baskets.count()
-    if n == 0:
-        empty = F.lit(None).cast("string")
-        return baskets.select(empty.alias("sku_a"), empty.alias("sku_b"), F.lit(0).cast("bigint").alias("orders"),
-                              F.lit(0).cast("bigint").alias("support_a"), F.lit(0).cast("bigint").alias("support_b"),
-                              F.lit(0.0).alias("lift")).limit(0)
-    sets = _mine(baskets, max(1, min_orders), n).filter(F.col("orders") >= min_orders)
-    pairs = sets.filter(F.size("items") == 2).select(
-        F.col("items")[0].alias("sku_a"), F.col("items")[1].alias("sku_b"), "orders")
-    # Supports come straight from the baskets, so the mined sets are computed once.
-    singles = (baskets.select(F.explode("items").alias("sku")).groupBy("sku")
-               .agg(F.count(F.lit(1)).alias("s")).filter(F.col("s") >= min_orders))
-    a = singles.select(F.col("sku").alias("sku_a"), F.col("s").alias("support_a"))
-    b = singles.select(F.col("sku").alias("sku_b"), F.col("s").alias("support_b"))
-    out = pairs.join(a, "sku_a").join(b, "sku_b")
+    """SKU pairs found together in at least ``min_orders`` sale baskets, with supports and lift.
+
+    SKUs in fewer baskets cannot form such a pair and are dropped first. The others are
+    paired by a join on the order, which adaptive execution splits for a very large basket,
+    and pairs are counted within each task before they are shuffled.
+    """
+    sales = lines.filter(is_sale() & F.col("order_id").isNotNull() & F.col("sku_id").isNotNull())
+    bought = sales.select("order_id", "sku_id").distinct().checkpoint()
+    n = bought.select("order_id").distinct().count()
+    singles = bought.groupBy("sku_id").agg(F.count(F.lit(1)).alias("support")).filter(F.col("support") >= min_orders)
+    frequent = bought.join(singles, "sku_id")
+    a, b = (frequent.select("order_id", F.col("sku_id").alias(f"sku_{x}"), F.col("support").alias(f"support_{x}")) for x in "ab")
+    pairs = (a.join(b, "order_id").filter(F.col("sku_a") < F.col("sku_b"))
+             .groupBy("sku_a", "sku_b", "support_a", "support_b").agg(F.count(F.lit(1)).alias("orders"))
+             .filter(F.col("orders") >= min_orders))
     lift = F.col("orders") * F.lit(float(n)) / (F.col("support_a") * F.col("support_b"))
-    return out.select("sku_a", "sku_b", "orders", "support_a", "support_b", lift.cast("double").alias("lift"))
+    return pairs.select("sku_a", "sku_b", "orders", "support_a", "support_b", lift.cast("double").alias("lift"))
 
 
 SKU_AFFINITY_PAIRS_SQL = """

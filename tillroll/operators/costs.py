@@ -102,7 +102,8 @@ FROM x JOIN fiscal_days c ON x.fscldt_id = c.fscldt_id GROUP BY 1
 def below_cost_sales(lines: DataFrame, unit_costs: DataFrame) -> DataFrame:
     """Sale lines whose unit price (sales over units, 4 places) is below the standard cost in force."""
     u, d = read_decimal("sales_units"), read_decimal("sales_dollars")
-    price = F.when(u > 0, F.round(d / u, 4)).cast("decimal(18,4)")
+    # A price too large for the type is above any cost, so such lines drop out.
+    price = F.when(u > 0, F.round(d / u, 4)).try_cast("decimal(18,4)")
     # Price each line before the join, so it is computed once per line, not per candidate interval.
     sales = lines.filter(is_sale()).withColumn("unit_price", price).filter(F.col("unit_price").isNotNull())
     x = with_unit_cost(sales, unit_costs)

@@ -22,6 +22,7 @@ from tillroll.functions.numbers import (
     sql_read_decimal,
     sql_round_measure,
 )
+from tillroll.functions.text import normalized_type
 from tillroll.operators.lookups import with_calendar, with_sku_attributes
 from tillroll.schemas import ROLLUP_KEYS
 
@@ -445,11 +446,11 @@ _SALE = "lower(trim(type)) = 'sale'"
 
 
 def is_sale() -> Column:
-    return F.lower(F.trim(F.col("type"))) == "sale"
+    return normalized_type() == "sale"
 
 
 def is_return() -> Column:
-    return F.lower(F.trim(F.col("type"))) == "return"
+    return normalized_type() == "return"
 
 
 def basket_metrics(lines: DataFrame, fiscal_days: DataFrame) -> DataFrame:

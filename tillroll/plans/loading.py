@@ -56,10 +56,13 @@ def load_kind(spark: SparkSession, landing: DataFrame, kind: FileKind, table: st
         sample = bad.select("file_name", "line_no", "reason").limit(5).collect()
         raise MalformedLinesError(f"malformed {kind.kind} lines, for example {[tuple(r) for r in sample]}")
     ensure_table(spark, table, raw_schema(kind))
-    append(well_formed(parsed, kind), table)
     if quarantine is not None:
+        # Before the good rows, so a run that stops in between is repeated in full and loses no
+        # reject; lines already set aside by an earlier run are not added again.
         ensure_table(spark, quarantine, QUARANTINE_SCHEMA)
-        append(bad.select("file_name", "line_no", "raw_text", "reason"), quarantine)
+        rejects = bad.select("file_name", "line_no", "raw_text", "reason")
+        append(rejects.join(spark.table(quarantine), ["file_name", "line_no"], "left_anti"), quarantine)
+    append(well_formed(parsed, kind), table)
 
 
 def load_delivered_files(spark: SparkSession, paths: str | list[str], kind: FileKind, table: str,

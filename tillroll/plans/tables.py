@@ -62,10 +62,10 @@ def materialize_strict(df: DataFrame, table: str) -> None:
 def export_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Replace the folder at ``path`` with ``df`` split into one sub-folder per value of ``column``.
 
-    NULL values get their own sub-folder. No shuffle: each task writes the
-    partitions its rows fall in, sorted by the partition value.
+    NULL values get their own sub-folder. Rows are first rebalanced by the value, so a small
+    sub-folder gets one file and adaptive execution splits a large one over several tasks.
     """
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
