@@ -107,8 +107,8 @@ def disclosing_terms(docs: DataFrame, share: float = 0.8, least_contexts: int =
     return holding.join(telling, "term").groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
 
 
-def find_personal_data(docs: DataFrame, share: float = 0.8, least_contexts: int = 3) -> DataFrame:
-    """``docs`` with ``spans``: kind, start and end (code points, end exclusive) of all personal data in ``text``.
+def find_personal_data(docs: DataFrame, share: float = 0.8, least_contexts: int = 3, carried: list[str] | None = None) -> DataFrame:
+    """The ``carried`` columns of ``docs`` (default: all) with ``spans``: kind, start and end (code points, end exclusive) of all personal data in ``text``.
 
     Replaces a column ``spans``. Besides the kinds of ``personal_spans`` there are ``term``
     spans, for the words that ``disclosing_terms`` finds; they are ordered by start and
@@ -118,11 +118,11 @@ def find_personal_data(docs: DataFrame, share: float = 0.8, least_contexts: int
     Texts are only read where they are, unless very many documents hold disclosing words:
     the list of these documents joins the texts, and Spark broadcasts it when it is small.
     """
-    kept = docs.drop("spans")
+    names = [c for c in carried or docs.columns if c != "spans"]
     telling = disclosing_terms(docs, share, least_contexts).select(
         F.col("doc_id").alias("telling_id"), F.col("text_hash").alias("telling_hash"), F.array_sort("terms").alias("telling_terms"))
-    rows = kept.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row"), F.col("text"))
-    joined = rows.join(telling, F.col("row.doc_id").eqNullSafe(F.col("telling_id")) & (F.xxhash64("text") == F.col("telling_hash")), "left")
+    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
+    joined = rows.join(telling, F.col("doc_id").eqNullSafe(F.col("telling_id")) & (F.xxhash64("text") == F.col("telling_hash")), "left")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -139,7 +139,7 @@ def find_personal_data(docs: DataFrame, share: float = 0.8, least_contexts: int
 
     row_type = joined.schema["row"].dataType.simpleString()
     found = joined.select("row", "text", "telling_terms").mapInArrow(find, f"row {row_type}, spans {SPAN_TYPE}")
-    return found.select(*[F.col(f"row.`{c}`").alias(c) for c in kept.columns], "spans")
+    return found.select(*[F.col(f"row.`{c}`").alias(c) for c in names], "spans")
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -63,8 +63,8 @@ def count_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data or words that give it away."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return disclosure.span_digests(disclosure.find_personal_data(docs))
+    docs = read_table(spark, folder, "documents")
+    return disclosure.span_digests(disclosure.find_personal_data(docs, carried=["doc_id"]))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
