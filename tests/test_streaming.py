@@ -16,6 +16,7 @@ from tests.conftest import assert_matches_sql, data_folder, rows_of
 from tillroll.functions import read_decimal
 from tillroll.operators import deliveries
 from tillroll.operators.sales import sales_rollup
+from tillroll.plans.batches import UpsertTarget
 from tillroll.plans.workspace import new_folder
 from tillroll.schemas import POS_LINES_SCHEMA, TRANSACTIONS
 from tillroll.sources.landing import parse_delivered, well_formed
@@ -57,32 +58,44 @@ def test_rollup_restart(spark):
     assert rows_of(stream.current_sales_rollup(spark, out)) == rows_of(sales_rollup(lines))
 
 
+def _expected_days(lines, cal):
+    x = lines.join(cal.select("fscldt_id", F.col("cal_date").alias("business_day")), "fscldt_id")
+    on_time = x.filter(F.col("arrived_at") < F.date_add("business_day", 4).cast("timestamp_ntz"))
+    return on_time.groupBy("pos_site_id", "business_day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(read_decimal("sales_dollars")), F.lit(0)).cast("decimal(28,4)").alias("net_dollars"))
+
+
 def test_daily_close_restart_and_late_rows_set_aside(spark):
     lines, first, second = _halves(spark)
     cal = read_table(spark, FOLDER, "fiscal_days")
-    src, out, aside, cp = (new_folder(spark, n) for n in ("src", "out", "aside", "cp"))
+    src, out, cp = (new_folder(spark, n) for n in ("src", "out", "cp"))
     _write_in_order(first, src, 2, ["arrived_at"])
-    for q in stream.start_daily_site_sales(stream.pos_line_stream(spark, src), cal, out, aside, cp):
-        _run(q)
+    _run(stream.start_daily_site_sales(stream.pos_line_stream(spark, src), cal, out, cp))
     closed_early = stream.closed_days(spark, out).count()
     _write_in_order(second, src, 2, ["arrived_at"])
+    _run(stream.start_daily_site_sales(stream.pos_line_stream(spark, src), cal, out, cp))
+    expected = _expected_days(lines, cal)
     last = lines.agg(F.max("arrived_at")).first()[0]
-    for days in (30, 31):   # clock ticks after the last arrival, made up for the test
-        tick = {f.name: None for f in POS_LINES_SCHEMA.fields}
-        tick.update(src_file="tick", arrived_at=last + datetime.timedelta(days=days))
-        _write_in_order(spark.createDataFrame([tick], POS_LINES_SCHEMA), src, 1, ["arrived_at"])
-    for q in stream.start_daily_site_sales(stream.pos_line_stream(spark, src), cal, out, aside, cp):
-        _run(q)
-    x = lines.join(cal.select("fscldt_id", F.col("cal_date").alias("business_day")), "fscldt_id")
-    on_time = x.filter(F.col("arrived_at") < F.date_add("business_day", 4).cast("timestamp_ntz"))
-    expected = on_time.groupBy("pos_site_id", "business_day").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(read_decimal("sales_dollars")), F.lit(0)).cast("decimal(28,4)").alias("net_dollars"))
-    got = stream.closed_days(spark, out)
-    assert 0 < closed_early < got.count()
-    assert rows_of(got) == rows_of(expected)
-    set_aside = spark.read.schema(POS_LINES_SCHEMA).parquet(aside).filter(F.col("src_file") != "tick")
-    assert set_aside.count() + on_time.count() == lines.count()
+    closed = expected.where(F.col("business_day") <= F.lit((last - datetime.timedelta(days=4)).date()))
+    assert 0 < closed_early < closed.count()
+    assert rows_of(stream.closed_days(spark, out)) == rows_of(closed)
+    assert rows_of(stream.all_days(spark, out)) == rows_of(expected)
+    assert stream.late_rows(spark, out).count() + expected.agg(F.sum("lines")).first()[0] == lines.count()
+
+
+def test_daily_close_keeps_cents_beside_unreadable_amounts(spark):
+    # Made-up amounts: a float sum of these would lose the cents.
+    cal = spark.createDataFrame([("1", datetime.date(2024, 1, 1))], "fscldt_id string, cal_date date")
+    rows = [{f.name: None for f in POS_LINES_SCHEMA.fields}
+            | {"pos_site_id": "s", "fscldt_id": "1", "sales_dollars": d, "arrived_at": datetime.datetime(2024, 1, 1, 9)}
+            for d in ("99999999999999.01", "0.01", "n/a")]
+    src, out, cp = (new_folder(spark, n) for n in ("src", "out", "cp"))
+    spark.createDataFrame(rows, POS_LINES_SCHEMA).write.parquet(src)
+    _run(stream.start_daily_site_sales(stream.pos_line_stream(spark, src, 100), cal, out, cp))
+    assert stream.closed_days(spark, out).count() == 0
+    [day] = stream.all_days(spark, out).collect()
+    assert (day["lines"], str(day["net_dollars"])) == (3, "99999999999999.0200")
 
 
 def test_dedup_restart(spark):
@@ -97,12 +110,14 @@ def test_dedup_restart(spark):
 
 def test_upsert_restart(spark):
     lines, first, second = _halves(spark)
-    src, changes, aside, cp = (new_folder(spark, n) for n in ("src", "chg", "aside", "cp"))
-    _write_in_order(first, src, 2, ["arrived_at"])
-    _run(stream.start_transactions_upsert(stream.pos_line_stream(spark, src), changes, aside, cp))
+    src, target, cp = (new_folder(spark, n) for n in ("src", "target", "cp"))
+    _write_in_order(first, src, 3, ["arrived_at"])
+    _run(stream.start_transactions_upsert(stream.pos_line_stream(spark, src), target, cp))
     _write_in_order(second, src, 2, ["arrived_at"])
-    _run(stream.start_transactions_upsert(stream.pos_line_stream(spark, src), changes, aside, cp))
-    assert rows_of(stream.upserted_rows(spark, changes)) == rows_of(deliveries.transactions_upsert(lines))
+    _run(stream.start_transactions_upsert(stream.pos_line_stream(spark, src), target, cp))
+    table = UpsertTarget(spark, target)
+    assert rows_of(table.rows()) == rows_of(deliveries.transactions_upsert(lines))
+    assert rows_of(table.null_keys()) == rows_of(deliveries.null_key_rows(lines).distinct())
 
 
 def test_quality_monitor_restart(spark):

@@ -2,8 +2,9 @@
 
 Every function takes ``(spark, folder)``, where ``folder`` holds one Parquet
 dataset per table (``pos_lines.parquet``, ``product_hier.parquet`` and so on),
-and returns a DataFrame. Jobs that write tables or folders put them under the
-session's shared folder (``spark.checkpoint.dir``).
+and returns a DataFrame. Jobs that write take an optional ``target``, a database or
+folder whose earlier content they replace or merge into; without one they write to a new
+place under the session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tillroll.operators import (
 from tillroll.operators.lookups import with_calendar
 from tillroll.plans import loading, nightly
 from tillroll.plans import tables as sinks
+from tillroll.plans.batches import UpsertTarget
 from tillroll.plans.workspace import new_database, new_folder
 from tillroll.schemas import AVERAGE_COSTS, POS_LINE_COLUMNS, PRODUCT_HIERARCHY, TRANSACTIONS
 from tillroll.sources import landing
@@ -34,6 +36,18 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _database(spark: SparkSession, name: str, target: str | None) -> str:
+    if target is None:
+        return new_database(spark, name)
+    sinks.ensure_database(spark, target)
+    return target
+
+
+def _stored(df: DataFrame, table: str) -> DataFrame:
+    sinks.full_refresh(df, table)
+    return df.sparkSession.table(table)
+
+
 # ---------------------------------------------------------------- sales reports
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,10 +170,11 @@ def file_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality checks
 
-def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Violation counts of the missing-value, key-uniqueness and foreign-key checks."""
-    return quality.quality_findings(_t(spark, folder, "pos_lines"), _t(spark, folder, "unit_costs"),
-                                    _t(spark, folder, "product_hier"))
+def quality_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Violation counts of the missing-value, key-uniqueness and foreign-key checks, written as a table."""
+    findings = quality.quality_findings(_t(spark, folder, "pos_lines"), _t(spark, folder, "unit_costs"),
+                                        _t(spark, folder, "product_hier"))
+    return _stored(findings, f"{_database(spark, 'quality', target)}.{nightly.FINDINGS_TABLE}")
 
 
 def null_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,9 +258,12 @@ def hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.hierarchy_conflicts(_t(spark, folder, "product_hier"))
 
 
-def staged_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed transaction lines with every hierarchy level key."""
-    return hierarchy.staged_fact(_t(spark, folder, "pos_lines"), _t(spark, folder, "product_hier"))
+def staged_fact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write typed transaction lines with every hierarchy level key to ``fact``, unresolved ones to ``fact_orphans``."""
+    database = _database(spark, "stages", target)
+    lines, hier = _t(spark, folder, "pos_lines"), _t(spark, folder, "product_hier")
+    sinks.full_refresh(hierarchy.staged_fact_orphans(lines, hier), f"{database}.fact_orphans")
+    return _stored(hierarchy.staged_fact(lines, hier), f"{database}.fact")
 
 
 def staged_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,9 +320,14 @@ def dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.dedup_transactions(_t(spark, folder, "pos_lines"))
 
 
-def transactions_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per order line after merging all deliveries."""
-    return deliveries.transactions_upsert(_t(spark, folder, "pos_lines"))
+def transactions_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge all deliveries into a table with one current row per order line; returns its content.
+
+    ``target`` is the table's folder. ``UpsertTarget`` also gives the conflicts and the rows set aside.
+    """
+    table = UpsertTarget(spark, target or new_folder(spark, "transactions"))
+    table.merge(_t(spark, folder, "pos_lines"))
+    return table.rows()
 
 
 # ---------------------------------------------------------------- estimates and mining
@@ -400,40 +423,41 @@ def resumable_file_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.content()
 
 
-def _staged(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    staging = new_database(spark, "stages")
-    nightly.stage_hierarchy_tables(spark, _t(spark, folder, "product_hier"), staging)
-    return spark.table(f"{staging}.{table}")
+def _staged(spark: SparkSession, folder: str, table: str, target: str | None) -> DataFrame:
+    level = hierarchy.staged_level(_t(spark, folder, "product_hier"), table)
+    return _stored(level, f"{_database(spark, 'stages', target)}.{table}")
 
 
-def stage_hierarchy_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Full-refresh the six staged level tables in a new staging namespace; returns the product table."""
-    return _staged(spark, folder, "product")
+def stage_hierarchy_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Full-refresh the six staged level tables; returns the product table."""
+    staging = _database(spark, "stages", target)
+    nightly.stage_hierarchy_tables(spark, _t(spark, folder, "product_hier"), staging)
+    return spark.table(f"{staging}.product")
 
 
-def stage_style(spark: SparkSession, folder: str) -> DataFrame:
+def stage_style(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The staged style table after a staging run: one row per hierarchy row."""
-    return _staged(spark, folder, "style")
+    return _staged(spark, folder, "style", target)
 
 
-def stage_style_colour(spark: SparkSession, folder: str) -> DataFrame:
+def stage_style_colour(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The staged style-colour table after a staging run."""
-    return _staged(spark, folder, "style_colour")
+    return _staged(spark, folder, "style_colour", target)
 
 
-def stage_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+def stage_subcategory(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The staged subcategory table after a staging run."""
-    return _staged(spark, folder, "subcategory")
+    return _staged(spark, folder, "subcategory", target)
 
 
-def stage_category(spark: SparkSession, folder: str) -> DataFrame:
+def stage_category(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The staged category table after a staging run."""
-    return _staged(spark, folder, "category")
+    return _staged(spark, folder, "category", target)
 
 
-def stage_department(spark: SparkSession, folder: str) -> DataFrame:
+def stage_department(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The staged department table after a staging run."""
-    return _staged(spark, folder, "department")
+    return _staged(spark, folder, "department", target)
 
 
 def weekly_sales_mview(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,18 +476,18 @@ def rollup_strict_write(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
-def partitioned_fact_export(spark: SparkSession, folder: str) -> DataFrame:
+def partitioned_fact_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write transaction lines into one sub-folder per fiscal week; returns the folder read back."""
-    path = new_folder(spark, "fact_by_week")
+    path = target or new_folder(spark, "fact_by_week")
     rows = with_calendar(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"), "week_start_id",
                          keep_unmatched=True).select(*POS_LINE_COLUMNS, "week_start_id")
     sinks.export_partitioned(rows, path, "week_start_id")
     return sinks.read_partitioned(spark, path, rows.schema)
 
 
-def rollup_file_export(spark: SparkSession, folder: str) -> DataFrame:
+def rollup_file_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Export the sales rollup as '|'-delimited files with headers; returns the files read back."""
-    path = new_folder(spark, "rollup_export")
+    path = target or new_folder(spark, "rollup_export")
     rollup = sales.sales_rollup(_t(spark, folder, "pos_lines"))
     sinks.export_delimited(rollup, path)
     return sinks.read_delimited(spark, path, rollup.columns)

@@ -7,10 +7,9 @@ to an older date.
 
 The cost table is turned into validity intervals ``[valid_from, valid_to)`` per
 SKU (a window over cost dates, bounded by the number of cost dates of one SKU),
-and lines join the intervals on sku_id with a range condition. Each line falls in
-at most one interval, so the join never multiplies lines. The intervals are as
-small as the cost table: Spark broadcasts them when their size allows and
-otherwise uses a sort-merge join, where adaptive execution splits a hot SKU.
+and each distinct (SKU, fiscal date) of the lines finds its interval once. Lines then
+join these costs on both keys, so a line is never compared with more than one cost and
+a SKU with very many lines spreads over its dates.
 """
 
 from __future__ import annotations
@@ -37,10 +36,12 @@ def cost_intervals(unit_costs: DataFrame) -> DataFrame:
 
 def with_unit_cost(lines: DataFrame, unit_costs: DataFrame) -> DataFrame:
     """Lines with ``unit_cost``: the standard cost in force on their fiscal date, or NULL."""
-    iv = cost_intervals(unit_costs).withColumnRenamed("sku_id", "_cost_sku")
-    cond = ((lines["sku_id"] == iv["_cost_sku"]) & (lines["fscldt_id"] >= iv["valid_from"])
-            & (iv["valid_to"].isNull() | (lines["fscldt_id"] < iv["valid_to"])))
-    return lines.join(iv, cond, "left").drop("_cost_sku", "valid_from", "valid_to")
+    sold = lines.select(F.col("sku_id").alias("_sku"), F.col("fscldt_id").alias("_date")).distinct()
+    in_force = ((F.col("_sku") == F.col("sku_id")) & (F.col("_date") >= F.col("valid_from"))
+                & (F.col("valid_to").isNull() | (F.col("_date") < F.col("valid_to"))))
+    costs = sold.join(cost_intervals(unit_costs), in_force).select("_sku", "_date", "unit_cost")
+    same = (lines["sku_id"] == costs["_sku"]) & (lines["fscldt_id"] == costs["_date"])
+    return lines.join(costs, same, "left").drop("_sku", "_date")
 
 
 _SQL_COSTED = f"""

@@ -238,8 +238,11 @@ def sales_hierarchy_rollup(lines: DataFrame, product_hier: DataFrame, fiscal_day
     """Net sales per fiscal year at total, department, category and subcategory level (ROLLUP)."""
     x = with_calendar(with_sku_attributes(lines, product_hier, "dept_id", "cat_id", "subcat_id"),
                       fiscal_days, "fiscal_year")
-    agg = x.rollup("fiscal_year", "dept_id", "cat_id", "subcat_id").agg(
-        _sum0(net_dollars()).alias("net_dollars"),
+    levels = ["fiscal_year", "dept_id", "cat_id", "subcat_id"]
+    # Sum to the finest level first: the rollup copies its input once per level.
+    finest = x.groupBy(*levels).agg(F.sum(net_dollars()).alias("_net"))
+    agg = finest.rollup(*levels).agg(
+        _sum0(F.col("_net")).alias("net_dollars"),
         F.grouping("fiscal_year").alias("_gy"), F.grouping("dept_id").alias("_gd"),
         F.grouping("cat_id").alias("_gc"), F.grouping("subcat_id").alias("_gs"))
     level = (F.when(F.col("_gd") == 1, F.lit("total"))
@@ -278,9 +281,12 @@ def site_dept_week_cube(lines: DataFrame, product_hier: DataFrame, fiscal_days:
     column is rolled up; a real NULL value keeps its bit clear.
     """
     x = with_calendar(with_sku_attributes(lines, product_hier, "dept_id"), fiscal_days, "week_start_id")
-    return (x.cube("pos_site_id", "dept_id", "week_start_id")
+    levels = ["pos_site_id", "dept_id", "week_start_id"]
+    # Sum to the finest level first: the cube copies its input eight times.
+    finest = x.groupBy(*levels).agg(F.count(F.lit(1)).alias("_lines"), F.sum(net_dollars()).alias("_net"))
+    return (finest.cube(*levels)
             .agg(F.grouping_id().cast("int").alias("rolled_up"),
-                 F.count(F.lit(1)).alias("lines"), _sum0(net_dollars()).alias("net_dollars"))
+                 F.sum("_lines").alias("lines"), _sum0(F.col("_net")).alias("net_dollars"))
             .select("pos_site_id", "dept_id", "week_start_id", "rolled_up", "lines", "net_dollars"))
 
 

@@ -1,9 +1,9 @@
 """The warehouse's nightly run and its staging step.
 
 In order: load each raw table from the delivered files if it is empty, check
-the raw tables and write the findings (findings never stop the run), refresh the
-six staged hierarchy level tables, and store the sales rollup once. Each step
-blocks until its writes finish and any error fails the run.
+the raw tables and write the findings (by default they never stop the run), refresh
+the six staged hierarchy level tables, and store the sales rollup. Each step blocks
+until its writes finish and any error fails the run.
 """
 
 from __future__ import annotations
@@ -18,11 +18,15 @@ from tillroll.plans.tables import ensure_database, full_refresh, materialize_onc
 from tillroll.schemas import AVERAGE_COSTS, PRODUCT_HIERARCHY, STAGED_LEVEL_TABLES, TRANSACTIONS
 from tillroll.sources.landing import LOAD_AVERAGE_COSTS_SQL, LOAD_PRODUCT_HIERARCHY_SQL, LOAD_TRANSACTIONS_SQL
 
-ROLLUP_TABLE = "mview_weekly_sales"
+ROLLUP_TABLE = "sales_rollup"
 FINDINGS_TABLE = "quality_findings"
 QUARANTINE_TABLE = "load_rejects"
 
 
+class QualityFindingsError(ValueError):
+    """A run that must not go on over bad data found some."""
+
+
 def stage_hierarchy_tables(spark: SparkSession, product_hier: DataFrame, staging: str) -> None:
     """Full-refresh the six staged level tables in ``staging`` from the flat hierarchy.
 
@@ -34,8 +38,14 @@ def stage_hierarchy_tables(spark: SparkSession, product_hier: DataFrame, staging
         full_refresh(staged_level(product_hier, table), f"{staging}.{table}")
 
 
-def nightly_warehouse_run(spark: SparkSession, landing: DataFrame, database: str, staging: str) -> DataFrame:
-    """Load if empty, check, stage and build the rollup once; returns the stored rollup table."""
+def nightly_warehouse_run(spark: SparkSession, landing: DataFrame, database: str, staging: str,
+                          refresh_rollup: bool = False, fail_on_findings: bool = False) -> DataFrame:
+    """Load if empty, check, stage and build the rollup; returns the stored rollup table.
+
+    An existing rollup stays as it is unless ``refresh_rollup`` is set. With ``fail_on_findings``
+    any violation raises :class:`QualityFindingsError` once the findings are written, before
+    staging and the rollup.
+    """
     ensure_database(spark, database)
     load_if_empty(spark, landing, database, f"{database}.{QUARANTINE_TABLE}")
     trans = spark.table(f"{database}.{TRANSACTIONS.kind}")
@@ -44,8 +54,13 @@ def nightly_warehouse_run(spark: SparkSession, landing: DataFrame, database: str
     findings = quality_findings(trans, costs, hier,
                                 (TRANSACTIONS.kind, AVERAGE_COSTS.kind, PRODUCT_HIERARCHY.kind))
     full_refresh(findings, f"{database}.{FINDINGS_TABLE}")
+    if fail_on_findings:
+        failed = spark.table(f"{database}.{FINDINGS_TABLE}").where("violations > 0").count()
+        if failed:
+            raise QualityFindingsError(f"{failed} checks found violations; see {database}.{FINDINGS_TABLE}")
     stage_hierarchy_tables(spark, hier.drop("file_name", "line_no"), staging)
-    materialize_once(sales_rollup(trans), f"{database}.{ROLLUP_TABLE}")
+    store = full_refresh if refresh_rollup else materialize_once
+    store(sales_rollup(trans), f"{database}.{ROLLUP_TABLE}")
     return spark.table(f"{database}.{ROLLUP_TABLE}")
 
 

@@ -6,7 +6,7 @@ selects the target's columns in table order first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -77,11 +77,18 @@ def export_delimited(df: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with '|'-delimited text files, one header line each.
 
     No quoting and no trimming; NULL is an empty field. Decimal columns are written as text with
-    all their scale digits.
+    all their scale digits. The format has no way to hold a delimiter, a line break or the control
+    characters 1 and 2 inside a value; such a value fails the export.
     """
-    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    (as_text.write.mode("overwrite")
-     .option("sep", "|").option("header", True).option("quote", "")
+    def field(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        return F.when(text.rlike(r"[|\r\n\x01\x02]"), F.raise_error(F.concat(
+            F.lit(f"{name} holds a character that delimited files cannot carry: "), text))).otherwise(text)
+
+    # One joined value per line, so the writer finds no delimiter or comment sign to quote.
+    lines = df.select(F.concat_ws("|", *[field(c) for c in df.columns]).alias("|".join(df.columns)))
+    (lines.write.mode("overwrite")
+     .option("sep", "\x02").option("comment", "\x01").option("header", True).option("quote", "")
      .option("nullValue", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))

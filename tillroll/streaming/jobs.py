@@ -8,31 +8,35 @@ Readers combine the batches into the current result.
 
 from __future__ import annotations
 
-from decimal import Decimal
-from typing import Iterator
+import datetime
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    ArrayType,
     DateType,
     DecimalType,
     LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 from tillroll.functions.numbers import read_decimal, sql_read_decimal
-from tillroll.operators import deliveries
-from tillroll.operators.sales import sales_rollup
-from tillroll.schemas import LANDING_SCHEMA, POS_LINE_COLUMNS, POS_LINES_SCHEMA, ROLLUP_KEYS, TRANSACTIONS
-from tillroll.sources.landing import parse_delivered, well_formed
+from tillroll.operators.sales import TOTAL_TYPE, sales_rollup
+from tillroll.plans.batches import UpsertTarget, ensure_folder, read_batches, write_batch
 from tillroll.plans.loading import QUARANTINE_SCHEMA, raw_schema
+from tillroll.schemas import (
+    LANDING_SCHEMA,
+    POS_LINE_COLUMNS,
+    POS_LINES_SCHEMA,
+    ROLLUP_KEYS,
+    TRANSACTION_COLUMNS,
+    TRANSACTIONS,
+)
+from tillroll.sources.landing import parse_delivered, well_formed
 
 
 def pos_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -47,17 +51,6 @@ def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
             .parquet(path))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, extra: list[str] = ()) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*extra, "batch_id").parquet(path))
-
-
-def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    full = StructType([*schema.fields, StructField("batch_id", LongType(), True)])
-    return spark.read.schema(full).parquet(path)
-
-
 def _each_batch(sink):
     """Wrap a micro-batch sink so the batch is read from the source once, however often the sink uses it."""
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -69,10 +62,6 @@ def _each_batch(sink):
     return run
 
 
-def _ensure_folder(spark: SparkSession, path: str, schema: StructType) -> None:
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-
-
 # ---------------------------------------------------------------- sales rollup kept current
 
 ROLLUP_SCHEMA = StructType([*[StructField(k, StringType(), True) for k in ROLLUP_KEYS],
@@ -81,23 +70,22 @@ ROLLUP_SCHEMA = StructType([*[StructField(k, StringType(), True) for k in ROLLUP
 
 
 def start_sales_rollup(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Keep the sales rollup current: Spark's state holds every group, each batch writes the groups it changed.
+    """Keep the sales rollup current: each batch writes the sums of its own rows.
 
-    No watermark: a row for an old fiscal date updates its old group.
+    Nothing is kept in memory between batches, and a row for an old fiscal date
+    still counts in its old group.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, output, batch_id)
+        write_batch(sales_rollup(batch), output, batch_id)
 
-    return (sales_rollup(lines).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint).foreachBatch(sink).start())
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).start()
 
 
 def current_sales_rollup(spark: SparkSession, output: str) -> DataFrame:
-    """The rollup now: for each group, the totals written by the latest batch that changed it."""
-    log = _read_batches(spark, output, ROLLUP_SCHEMA)
-    totals = ["total_sales_units", "total_sales_dollars", "total_discount_dollars"]
-    latest = log.groupBy(*ROLLUP_KEYS).agg(F.max(F.struct("batch_id", *totals)).alias("_l"))
-    return latest.select(*ROLLUP_KEYS, *[F.col(f"_l.{c}").alias(c) for c in totals])
+    """The rollup now: the batches' sums added up per group."""
+    return read_batches(spark, output, ROLLUP_SCHEMA).groupBy(*ROLLUP_KEYS).agg(
+        *[F.sum(c).cast(TOTAL_TYPE).alias(c) for c in
+          ("total_sales_units", "total_sales_dollars", "total_discount_dollars")])
 
 
 # ---------------------------------------------------------------- daily site sales closed after a lateness
@@ -106,151 +94,129 @@ DAILY_SCHEMA = StructType([StructField("pos_site_id", StringType(), True),
                            StructField("business_day", DateType(), True),
                            StructField("lines", LongType(), True),
                            StructField("net_dollars", DecimalType(28, 4), True)])
-_DAY_STATE = StructType([StructField("sites", ArrayType(StringType())), StructField("lines", ArrayType(LongType())),
-                         StructField("cents", ArrayType(LongType()))])
-_SCALE = 10_000  # dollars are summed as integer ten-thousandths, exact at DECIMAL(18,4)
-
-
-def _close_day(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State per business day: running lines and dollars per site, emitted once when the day closes."""
-    (day,) = key
-    if state.hasTimedOut:
-        sites, lines, units = state.get
-        state.remove()
-        yield pd.DataFrame({"pos_site_id": list(sites), "business_day": [day] * len(sites),
-                            "lines": list(lines),
-                            "net_dollars": [Decimal(int(u)) / _SCALE for u in units]})
-        return
-    totals: dict = {}
-    if state.exists:
-        sites, lines, units = state.get
-        totals = {s: [int(n), int(u)] for s, n, u in zip(sites, lines, units)}
-    close_ms = None
-    for pdf in batches:
-        close_ms = int(pdf["_close_ms"].iloc[0])
-        grouped = (pdf.assign(_u=pdf["_u"].fillna(0)).groupby("pos_site_id", dropna=False)
-                   .agg(n=("_u", "size"), u=("_u", "sum")))
-        for site, n, u in zip(grouped.index, grouped["n"], grouped["u"]):
-            site = None if pd.isna(site) else site
-            t = totals.setdefault(site, [0, 0])
-            t[0] += int(n)
-            t[1] += int(u)
-    state.update((list(totals), [v[0] for v in totals.values()], [v[1] for v in totals.values()]))
-    state.setTimeoutTimestamp(close_ms)
-
-
-def start_daily_site_sales(lines: DataFrame, fiscal_days: DataFrame, output: str, set_aside: str,
-                           checkpoint: str, lateness_days: int = 3,
-                           watermark_delay: str = "1 hour") -> tuple[StreamingQuery, StreamingQuery]:
+_CLOCK_SCHEMA = StructType([StructField("arrived_at", TimestampNTZType(), True)])
+
+
+def _last_closed_day(clock: datetime.datetime, lateness_days: int) -> datetime.date:
+    """The latest business day whose close time is not after ``clock``."""
+    return (clock - datetime.timedelta(days=lateness_days + 1)).date()
+
+
+def _site_days(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("pos_site_id", "business_day").agg(
+        F.sum("lines").alias("lines"), F.sum("net_dollars").cast(TOTAL_TYPE).alias("net_dollars"))
+
+
+def start_daily_site_sales(lines: DataFrame, fiscal_days: DataFrame, output: str, checkpoint: str,
+                           lateness_days: int = 3) -> StreamingQuery:
     """Close each site's business day once arrivals pass its start plus ``lateness_days + 1`` days.
 
-    A row is on time when it arrives before its business day's start plus
-    ``lateness_days + 1`` days; late rows and rows without a known business day
-    go to ``set_aside``. On-time rows add to their (site, day) state, and a day is
-    written to ``output`` once, when the arrival clock (the watermark on
-    arrived_at) passes its close time. Rows must stream in arrival order.
-    Returns the closing query and the set-aside query.
+    Rows must stream in arrival order; the latest arrival is the clock. A row is on time when
+    it arrives before its day closes. Each batch adds its on-time rows' sums per site and day
+    to ``output``/open, then writes the days that its arrivals close to ``output``/closed,
+    reading only those days' folders. Late rows and rows without a known business day go to
+    ``output``/late.
     """
-    cal = fiscal_days.select("fscldt_id", F.col("cal_date").alias("business_day"))
-    x = (lines.join(cal, "fscldt_id", "left")
-         .withColumn("_arrived", F.col("arrived_at").cast("timestamp"))
-         .withColumn("_close", F.date_add("business_day", lateness_days + 1).cast("timestamp")))
-    closes_at = F.date_add("business_day", lateness_days + 1).cast("timestamp_ntz")
-    on_time = F.col("business_day").isNotNull() & (F.col("arrived_at") < closes_at)
-    aside = x.filter(~F.coalesce(on_time, F.lit(False))).select(*POS_LINE_COLUMNS)
-    aside_q = (aside.writeStream.format("parquet").option("path", set_aside)
-               .option("checkpointLocation", f"{checkpoint}/set_aside").outputMode("append").start())
-    # Every arrival must move the clock, so the on-time filter stays above the
-    # watermark: it references the event-time column, which keeps the optimizer
-    # from pushing it below.
-    kept = (x.withColumn("_on_time", F.coalesce(on_time, F.lit(False)))
-            .withWatermark("_arrived", watermark_delay)
-            .filter(F.when(F.col("_on_time"), F.col("_arrived")).isNotNull())
-            .select("pos_site_id", "business_day", "_arrived",
-                    (read_decimal("sales_dollars") * _SCALE).cast("long").alias("_u"),
-                    F.unix_millis("_close").alias("_close_ms")))
-    closed = kept.groupBy("business_day").applyInPandasWithState(
-        _close_day, DAILY_SCHEMA, _DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    close_q = (closed.writeStream.format("parquet").option("path", output)
-               .option("checkpointLocation", f"{checkpoint}/closed").outputMode("append").start())
-    return close_q, aside_q
+    days = fiscal_days.select("fscldt_id", F.col("cal_date").alias("business_day"))
+    spark = lines.sparkSession
+    for name, schema in (("open", DAILY_SCHEMA), ("closed", DAILY_SCHEMA), ("late", POS_LINES_SCHEMA),
+                         ("clock", _CLOCK_SCHEMA)):
+        ensure_folder(spark, f"{output}/{name}", schema)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = _clock(session, output, batch_id - 1)
+        clock = max((t for t in (before, batch.agg(F.max("arrived_at")).first()[0]) if t is not None), default=None)
+        dated = batch.join(days, "fscldt_id", "left")
+        on_time = F.col("arrived_at") < F.date_add("business_day", lateness_days + 1).cast("timestamp_ntz")
+        if before is not None:
+            on_time = on_time & (F.col("business_day") > F.lit(_last_closed_day(before, lateness_days)))
+        on_time = F.coalesce(on_time, F.lit(False))
+        write_batch(dated.where(~on_time).select(*POS_LINE_COLUMNS), f"{output}/late", batch_id)
+        sums = dated.where(on_time).groupBy("pos_site_id", "business_day").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.coalesce(F.sum(read_decimal("sales_dollars")), F.lit(0)).cast(TOTAL_TYPE).alias("net_dollars"))
+        write_batch(sums.hint("rebalance", "business_day"), f"{output}/open", batch_id, ["business_day"])
+        if clock is not None:
+            closing = F.col("business_day") <= F.lit(_last_closed_day(clock, lateness_days))
+            if before is not None:
+                closing = closing & (F.col("business_day") > F.lit(_last_closed_day(before, lateness_days)))
+            parts = read_batches(session, f"{output}/open", DAILY_SCHEMA).where(closing & (F.col("batch_id") <= batch_id))
+            write_batch(_site_days(parts), f"{output}/closed", batch_id)
+        write_batch(session.createDataFrame([(clock,)], _CLOCK_SCHEMA), f"{output}/clock", batch_id)
+
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_each_batch(sink)).start()
+
+
+def _clock(spark: SparkSession, output: str, batch_id: int | None = None) -> datetime.datetime | None:
+    """The latest arrival up to ``batch_id`` (default: so far)."""
+    clocks = read_batches(spark, f"{output}/clock", _CLOCK_SCHEMA)
+    if batch_id is not None:
+        clocks = clocks.where(F.col("batch_id") == batch_id)
+    return clocks.agg(F.max("arrived_at")).first()[0]
 
 
 def closed_days(spark: SparkSession, output: str) -> DataFrame:
-    """Days closed so far, one row each."""
-    return spark.read.schema(DAILY_SCHEMA).parquet(output)
+    """Days closed so far, one row per site and day."""
+    return read_batches(spark, f"{output}/closed", DAILY_SCHEMA).drop("batch_id")
 
 
-# ---------------------------------------------------------------- dedup as rows stream in
+def late_rows(spark: SparkSession, output: str) -> DataFrame:
+    """Rows that arrived after their day closed, or have no known business day."""
+    return read_batches(spark, f"{output}/late", POS_LINES_SCHEMA).drop("batch_id")
+
 
-DEDUP_SCHEMA = POS_LINES_SCHEMA
+def all_days(spark: SparkSession, output: str, lateness_days: int = 3) -> DataFrame:
+    """The closed days and those still open, for when the input has ended."""
+    clock = _clock(spark, output)
+    still_open = read_batches(spark, f"{output}/open", DAILY_SCHEMA)
+    if clock is not None:
+        still_open = still_open.where(F.col("business_day") > F.lit(_last_closed_day(clock, lateness_days)))
+    return closed_days(spark, output).unionByName(_site_days(still_open))
 
 
+# ---------------------------------------------------------------- dedup as rows stream in
+
 def start_dedup(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     """Pass each distinct business row on once, with its first arrival.
 
-    Each batch keeps the first arrival per business row within the batch, then
-    drops rows already passed by earlier batches (compared on their 13 business
-    columns, NULLs and NaNs equal). Earlier output is narrowed to the fiscal
-    dates the batch carries before the comparison.
+    Spark's state holds the business rows seen (13 columns, NULLs and NaNs equal), so a batch
+    costs as much as its own rows, whatever came before. State grows with the distinct rows: keep
+    it on disk by setting ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB
+    provider. Rows must stream in arrival order.
     """
-    spark = lines.sparkSession
-    _ensure_folder(spark, output, StructType([*DEDUP_SCHEMA.fields, StructField("batch_id", LongType())]))
+    ensure_folder(lines.sparkSession, output, POS_LINES_SCHEMA)
+    # The timestamp is the same for all rows of a batch, and for that batch when it is repeated.
+    seen = (lines.withColumn("_batch_time", F.current_timestamp()).groupBy(*TRANSACTION_COLUMNS)
+            .agg(F.min(F.struct("arrived_at", "src_file")).alias("_first"),
+                 F.min("_batch_time").alias("_since"), F.max("_batch_time").alias("_until")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        first = deliveries.dedup_transactions(batch)
-        dates = first.select(F.col("fscldt_id").alias("_date")).distinct()
-        earlier = _read_batches(batch.sparkSession, output, DEDUP_SCHEMA).filter(F.col("batch_id") < batch_id)
-        earlier = earlier.join(dates, earlier["fscldt_id"].eqNullSafe(dates["_date"]), "left_semi")
-        keys = [c for c in POS_LINE_COLUMNS if c not in ("src_file", "arrived_at")]
-        seen = earlier.select(*[F.col(c).alias(f"_s_{c}") for c in keys])
-        cond = None
-        for c in keys:
-            e = first[c].eqNullSafe(seen[f"_s_{c}"])
-            cond = e if cond is None else cond & e
-        fresh = first.join(seen, cond, "left_anti")
-        _write_batch(fresh, output, batch_id)
+        fresh = batch.where("_since = _until").select(*TRANSACTION_COLUMNS, "_first.src_file", "_first.arrived_at")
+        write_batch(fresh, output, batch_id)
 
-    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_each_batch(sink)).start()
+    return (seen.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(sink).start())
 
 
 def deduplicated_rows(spark: SparkSession, output: str) -> DataFrame:
     """Rows passed on so far."""
-    return _read_batches(spark, output, DEDUP_SCHEMA).select(*POS_LINE_COLUMNS)
+    return read_batches(spark, output, POS_LINES_SCHEMA).select(*POS_LINE_COLUMNS)
 
 
 # ---------------------------------------------------------------- upsert as rows stream in
 
-def start_transactions_upsert(lines: DataFrame, changes: str, set_aside: str, checkpoint: str) -> StreamingQuery:
-    """Merge streaming rows into a table keyed by (order_id, line_id), batch by batch.
+def start_transactions_upsert(lines: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Merge streaming rows into the :class:`~tillroll.plans.batches.UpsertTarget` in folder ``target``.
 
-    Each batch writes its merge candidates (latest delivery per key with its
-    content range) to ``changes``; rows with a NULL key go to ``set_aside``.
-    Merging candidates is associative and idempotent, so the table is the merge
-    of all batches' candidates, whatever their order, and a replayed batch
-    changes nothing.
+    Rows with a NULL key are set aside there. A replayed batch changes nothing.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(deliveries.upsert_candidates(batch), changes, batch_id)
-        _write_batch(deliveries.null_key_rows(batch), set_aside, batch_id)
+        UpsertTarget(batch.sparkSession, target).merge(batch, batch_id)
 
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_each_batch(sink)).start()
 
 
-def _upsert_state(spark: SparkSession, changes: str) -> DataFrame:
-    return deliveries.combine_upsert_states(spark.read.parquet(changes).drop("batch_id"))
-
-
-def upserted_rows(spark: SparkSession, changes: str) -> DataFrame:
-    """The target's content: per key the latest delivery's row; conflicting keys left out."""
-    return deliveries.current_rows(_upsert_state(spark, changes))
-
-
-def upsert_conflicts(spark: SparkSession, changes: str) -> DataFrame:
-    """Keys whose latest tied deliveries differ."""
-    return deliveries.conflicting_keys(_upsert_state(spark, changes))
-
-
 # ---------------------------------------------------------------- quality of arriving rows
 
 MONITOR_SCHEMA = StructType([StructField("arrival_date", DateType(), True),
@@ -265,26 +231,29 @@ def start_quality_monitor(lines: DataFrame, product_hier: DataFrame, metrics: st
     Each batch writes per-date counts of rows, NULL SKUs, SKUs unknown to the
     hierarchy, unreadable sales_dollars and rows not seen before. Identical rows
     always share their arrival date, so a batch compares only with earlier rows
-    of its own arrival dates: rows seen are stored sorted by arrival date, and
-    the batch's date range prunes their Parquet row groups.
+    of its own arrival dates: digests of the rows seen are stored sorted by arrival
+    date, and the batch's date range prunes their Parquet row groups.
     """
     spark = lines.sparkSession
-    seen_schema = StructType([*POS_LINES_SCHEMA.fields, StructField("arrival_date", DateType())])
-    _ensure_folder(spark, seen, StructType([*seen_schema.fields, StructField("batch_id", LongType())]))
+    seen_schema = StructType([StructField("arrival_date", DateType()), StructField("digest", StringType())])
+    ensure_folder(spark, seen, seen_schema)
+    # Adding 0 makes -0.0 and 0.0 the same text; the time is cast because JSON would cut its microseconds.
+    values = {"discount_dollars": F.col("discount_dollars") + F.lit(0.0), "arrived_at": F.col("arrived_at").cast("string")}
+    digest = F.sha2(F.to_json(F.struct(*[values.get(c, F.col(c)).alias(c) for c in POS_LINE_COLUMNS])), 256)
     skus = product_hier.select(F.col("sku_id").alias("_known")).filter(F.col("_known").isNotNull()).distinct()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("arrival_date", F.to_date("arrived_at"))
         first_day, last_day = b.agg(F.min("arrival_date"), F.max("arrival_date")).first()
-        earlier = (_read_batches(batch.sparkSession, seen, seen_schema)
+        earlier = (read_batches(batch.sparkSession, seen, seen_schema)
                    .filter((F.col("batch_id") < batch_id)
                            & F.col("arrival_date").between(F.lit(first_day), F.lit(last_day)))
                    .drop("batch_id"))
-        d = b.distinct()
-        new_rows = d.join(earlier, [d[c].eqNullSafe(earlier[c]) for c in seen_schema.names], "left_anti")
-        _write_batch(new_rows.sortWithinPartitions("arrival_date"), seen, batch_id)
+        d = b.select("arrival_date", digest.alias("digest")).distinct()
+        new_rows = d.join(earlier, "digest", "left_anti")
+        write_batch(new_rows.sortWithinPartitions("arrival_date"), seen, batch_id)
         # Count the new rows from what was just written rather than joining again.
-        written = _read_batches(batch.sparkSession, seen, seen_schema).filter(F.col("batch_id") == batch_id)
+        written = read_batches(batch.sparkSession, seen, seen_schema).filter(F.col("batch_id") == batch_id)
         flagged = (b.join(skus, b["sku_id"] == skus["_known"], "left")
                    .groupBy("arrival_date").agg(
                        F.count(F.lit(1)).alias("rows"),
@@ -294,7 +263,7 @@ def start_quality_monitor(lines: DataFrame, product_hier: DataFrame, metrics: st
                                   & read_decimal("sales_dollars").isNull()).alias("bad_dollars")))
         fresh = written.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
         out = flagged.join(fresh, "arrival_date", "left").fillna(0, ["distinct_rows"])
-        _write_batch(out.select(*MONITOR_SCHEMA.names), metrics, batch_id)
+        write_batch(out.select(*MONITOR_SCHEMA.names), metrics, batch_id)
 
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_each_batch(sink)).start()
 
@@ -317,7 +286,7 @@ GROUP BY 1
 
 def quality_by_arrival_date(spark: SparkSession, metrics: str) -> DataFrame:
     """Per arrival date: rows, NULL SKUs, orphan SKUs, unreadable dollars and repeated rows."""
-    m = _read_batches(spark, metrics, MONITOR_SCHEMA)
+    m = read_batches(spark, metrics, MONITOR_SCHEMA)
     agg = m.groupBy("arrival_date").agg(*[F.sum(c).cast("long").alias(c) for c in
                                           ("rows", "null_sku", "orphan_sku", "bad_dollars", "distinct_rows")])
     return agg.select("arrival_date", "rows", "null_sku", "orphan_sku", "bad_dollars",
@@ -339,23 +308,23 @@ def start_file_ingest(files: DataFrame, target: str, quarantine: str, committed:
     the batch that committed their file.
     """
     spark = files.sparkSession
-    _ensure_folder(spark, committed, StructType([*_COMMIT_SCHEMA.fields, StructField("batch_id", LongType())]))
+    ensure_folder(spark, committed, _COMMIT_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        done = _read_batches(batch.sparkSession, committed, _COMMIT_SCHEMA).filter(F.col("batch_id") < batch_id)
+        done = read_batches(batch.sparkSession, committed, _COMMIT_SCHEMA).filter(F.col("batch_id") < batch_id)
         new = (batch.filter(F.col("file_name").contains(TRANSACTIONS.name_part))
                .join(done.select("file_name"), "file_name", "left_anti"))
         parsed = parse_delivered(new, TRANSACTIONS)
-        _write_batch(well_formed(parsed, TRANSACTIONS), target, batch_id)
-        _write_batch(parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names), quarantine,
+        write_batch(well_formed(parsed, TRANSACTIONS), target, batch_id)
+        write_batch(parsed.filter(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.names), quarantine,
                      batch_id)
-        _write_batch(new.select("file_name").distinct(), committed, batch_id)
+        write_batch(new.select("file_name").distinct(), committed, batch_id)
 
     return files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_each_batch(sink)).start()
 
 
 def ingested_rows(spark: SparkSession, target: str, committed: str) -> DataFrame:
     """The raw transactions loaded so far: rows of committed files from their committing batch."""
-    rows = _read_batches(spark, target, raw_schema(TRANSACTIONS))
-    done = _read_batches(spark, committed, _COMMIT_SCHEMA)
+    rows = read_batches(spark, target, raw_schema(TRANSACTIONS))
+    done = read_batches(spark, committed, _COMMIT_SCHEMA)
     return rows.join(done, ["file_name", "batch_id"], "left_semi").drop("batch_id")
