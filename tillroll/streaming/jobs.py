@@ -94,6 +94,8 @@ DAILY_SCHEMA = StructType([StructField("pos_site_id", StringType(), True),
                            StructField("business_day", DateType(), True),
                            StructField("lines", LongType(), True),
                            StructField("net_dollars", DecimalType(28, 4), True)])
+# Sums of days still open lie in one folder per month, so that closing a day opens few files.
+_OPEN_SCHEMA = StructType([*DAILY_SCHEMA.fields, StructField("business_month", DateType(), True)])
 _CLOCK_SCHEMA = StructType([StructField("arrived_at", TimestampNTZType(), True)])
 
 
@@ -102,6 +104,16 @@ def _last_closed_day(clock: datetime.datetime, lateness_days: int) -> datetime.d
     return (clock - datetime.timedelta(days=lateness_days + 1)).date()
 
 
+def _open_days(spark: SparkSession, output: str, after: datetime.date | None, until: datetime.date | None) -> DataFrame:
+    """The batches' sums of the business days after ``after`` and up to ``until``; None sets no bound."""
+    parts = read_batches(spark, f"{output}/open", _OPEN_SCHEMA)
+    if after is not None:
+        parts = parts.where((F.col("business_month") >= F.lit(after.replace(day=1))) & (F.col("business_day") > F.lit(after)))
+    if until is not None:
+        parts = parts.where((F.col("business_month") <= F.lit(until.replace(day=1))) & (F.col("business_day") <= F.lit(until)))
+    return parts
+
+
 def _site_days(parts: DataFrame) -> DataFrame:
     return parts.groupBy("pos_site_id", "business_day").agg(
         F.sum("lines").alias("lines"), F.sum("net_dollars").cast(TOTAL_TYPE).alias("net_dollars"))
@@ -114,12 +126,12 @@ def start_daily_site_sales(lines: DataFrame, fiscal_days: DataFrame, output: str
     Rows must stream in arrival order; the latest arrival is the clock. A row is on time when
     it arrives before its day closes. Each batch adds its on-time rows' sums per site and day
     to ``output``/open, then writes the days that its arrivals close to ``output``/closed,
-    reading only those days' folders. Late rows and rows without a known business day go to
+    reading only those days' months. Late rows and rows without a known business day go to
     ``output``/late.
     """
     days = fiscal_days.select("fscldt_id", F.col("cal_date").alias("business_day"))
     spark = lines.sparkSession
-    for name, schema in (("open", DAILY_SCHEMA), ("closed", DAILY_SCHEMA), ("late", POS_LINES_SCHEMA),
+    for name, schema in (("open", _OPEN_SCHEMA), ("closed", DAILY_SCHEMA), ("late", POS_LINES_SCHEMA),
                          ("clock", _CLOCK_SCHEMA)):
         ensure_folder(spark, f"{output}/{name}", schema)
 
@@ -129,19 +141,18 @@ def start_daily_site_sales(lines: DataFrame, fiscal_days: DataFrame, output: str
         clock = max((t for t in (before, batch.agg(F.max("arrived_at")).first()[0]) if t is not None), default=None)
         dated = batch.join(days, "fscldt_id", "left")
         on_time = F.col("arrived_at") < F.date_add("business_day", lateness_days + 1).cast("timestamp_ntz")
-        if before is not None:
-            on_time = on_time & (F.col("business_day") > F.lit(_last_closed_day(before, lateness_days)))
+        closed = None if before is None else _last_closed_day(before, lateness_days)
+        if closed is not None:
+            on_time = on_time & (F.col("business_day") > F.lit(closed))
         on_time = F.coalesce(on_time, F.lit(False))
         write_batch(dated.where(~on_time).select(*POS_LINE_COLUMNS), f"{output}/late", batch_id)
         sums = dated.where(on_time).groupBy("pos_site_id", "business_day").agg(
             F.count(F.lit(1)).alias("lines"),
             F.coalesce(F.sum(read_decimal("sales_dollars")), F.lit(0)).cast(TOTAL_TYPE).alias("net_dollars"))
-        write_batch(sums.hint("rebalance", "business_day"), f"{output}/open", batch_id, ["business_day"])
+        write_batch(sums.withColumn("business_month", F.trunc("business_day", "month")).hint("rebalance", "business_month"),
+                    f"{output}/open", batch_id, ["business_month"])
         if clock is not None:
-            closing = F.col("business_day") <= F.lit(_last_closed_day(clock, lateness_days))
-            if before is not None:
-                closing = closing & (F.col("business_day") > F.lit(_last_closed_day(before, lateness_days)))
-            parts = read_batches(session, f"{output}/open", DAILY_SCHEMA).where(closing & (F.col("batch_id") <= batch_id))
+            parts = _open_days(session, output, closed, _last_closed_day(clock, lateness_days)).where(F.col("batch_id") <= batch_id)
             write_batch(_site_days(parts), f"{output}/closed", batch_id)
         write_batch(session.createDataFrame([(clock,)], _CLOCK_SCHEMA), f"{output}/clock", batch_id)
 
@@ -169,9 +180,7 @@ def late_rows(spark: SparkSession, output: str) -> DataFrame:
 def all_days(spark: SparkSession, output: str, lateness_days: int = 3) -> DataFrame:
     """The closed days and those still open, for when the input has ended."""
     clock = _clock(spark, output)
-    still_open = read_batches(spark, f"{output}/open", DAILY_SCHEMA)
-    if clock is not None:
-        still_open = still_open.where(F.col("business_day") > F.lit(_last_closed_day(clock, lateness_days)))
+    still_open = _open_days(spark, output, None if clock is None else _last_closed_day(clock, lateness_days), None)
     return closed_days(spark, output).unionByName(_site_days(still_open))
 
 
