@@ -52,16 +52,23 @@ def net_units() -> Column:
 
 # ---------------------------------------------------------------- flagship rollup
 
-def sales_rollup(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def _readable(name: str) -> Column:
+    """The measure, failing the job on text that does not read as a number."""
+    return F.when(is_unreadable_number(name), F.raise_error(F.concat(F.lit(f"{name} is not a number: "), F.col(name)))
+                  ).otherwise(read_decimal(name))
+
+
+def sales_rollup(lines: DataFrame, keys: list[str] | None = None, strict: bool = False) -> DataFrame:
     """Units, sales and discounts summed per site, SKU, fiscal date, price state and type.
 
     Keys compare exactly as stored and NULL keys form their own groups. A total
-    is NULL when none of its inputs reads as a number.
+    is NULL when none of its inputs reads as a number. With ``strict``, text that
+    is neither blank nor a number fails the job instead of being skipped.
     """
-    keys = keys or ROLLUP_KEYS
+    keys, measure = keys or ROLLUP_KEYS, _readable if strict else read_decimal
     return lines.groupBy(*keys).agg(
-        F.sum(read_decimal("sales_units")).alias("total_sales_units"),
-        F.sum(read_decimal("sales_dollars")).alias("total_sales_dollars"),
+        F.sum(measure("sales_units")).alias("total_sales_units"),
+        F.sum(measure("sales_dollars")).alias("total_sales_dollars"),
         F.sum(round_measure("discount_dollars")).alias("total_discount_dollars"),
     )
 
@@ -605,12 +612,13 @@ def abc_classification(lines: DataFrame, product_hier: DataFrame, fiscal_days: D
     y = (skus.withColumn("_p", positive)
          .withColumn("_total", F.sum("_p").over(dept))
          .withColumn("_run", F.sum("_p").over(ordered)))
-    before = (F.col("_run") - F.col("_p")).cast("double") / F.col("_total").cast("double")
+    # A department without positive sales has a total of zero and so no shares.
+    before = F.try_divide((F.col("_run") - F.col("_p")).cast("double"), F.col("_total").cast("double"))
     is_pos = F.col("net_dollars") > 0
     klass = (F.when(is_pos & (before < limits[0]), F.lit("A"))
              .when(is_pos & (before < limits[1]), F.lit("B"))
              .otherwise(F.lit("C")))
-    cum = F.when(is_pos, F.col("_run").cast("double") / F.col("_total").cast("double"))
+    cum = F.when(is_pos, F.try_divide(F.col("_run").cast("double"), F.col("_total").cast("double")))
     return y.select("fiscal_year", "dept_id", "sku_id", "net_dollars", cum.alias("cumulative_share"),
                     klass.alias("abc_class"))
 

@@ -39,12 +39,14 @@ def stage_hierarchy_tables(spark: SparkSession, product_hier: DataFrame, staging
 
 
 def nightly_warehouse_run(spark: SparkSession, landing: DataFrame, database: str, staging: str,
-                          refresh_rollup: bool = False, fail_on_findings: bool = False) -> DataFrame:
+                          refresh_rollup: bool = False, fail_on_findings: bool = False,
+                          strict_measures: bool = False) -> DataFrame:
     """Load if empty, check, stage and build the rollup; returns the stored rollup table.
 
     An existing rollup stays as it is unless ``refresh_rollup`` is set. With ``fail_on_findings``
     any violation raises :class:`QualityFindingsError` once the findings are written, before
-    staging and the rollup.
+    staging and the rollup. With ``strict_measures`` an amount that is not a number fails the
+    rollup instead of being skipped.
     """
     ensure_database(spark, database)
     load_if_empty(spark, landing, database, f"{database}.{QUARANTINE_TABLE}")
@@ -60,7 +62,7 @@ def nightly_warehouse_run(spark: SparkSession, landing: DataFrame, database: str
             raise QualityFindingsError(f"{failed} checks found violations; see {database}.{FINDINGS_TABLE}")
     stage_hierarchy_tables(spark, hier.drop("file_name", "line_no"), staging)
     store = full_refresh if refresh_rollup else materialize_once
-    store(sales_rollup(trans), f"{database}.{ROLLUP_TABLE}")
+    store(sales_rollup(trans, strict=strict_measures), f"{database}.{ROLLUP_TABLE}")
     return spark.table(f"{database}.{ROLLUP_TABLE}")
 
 
