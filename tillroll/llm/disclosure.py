@@ -22,7 +22,7 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int>>"
 CONTEXT_WORDS = 5
 CONTEXT_CHARS = 200
-BROADCAST_TERMS = 100_000
+BROADCAST_ROWS = 500_000
 
 
 def _digits(text: str) -> str:
@@ -67,6 +67,12 @@ def _contexts(text: str) -> Iterator[tuple[str, list[str]]]:
         yield f"{kind}:{value}", before + after
 
 
+def _broadcast_if_short(rows: DataFrame, entries: str = "count(*)") -> DataFrame:
+    """``rows``, stored, and sent to every task if they hold few ``entries``; otherwise joins shuffle both sides."""
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if (rows.select(F.expr(entries)).first()[0] or 0) <= BROADCAST_ROWS else rows
+
+
 def disclosing_terms(docs: DataFrame, share: float = 0.8, least_contexts: int = 3) -> DataFrame:
     """``doc_id, text_hash, terms``: the words of each document that give away a protected entity.
 
@@ -97,14 +103,14 @@ def disclosing_terms(docs: DataFrame, share: float = 0.8, least_contexts: int =
     reveals = (F.log(F.col("together") * n / (F.col("term_texts") * F.col("entity_texts")))
                >= share * F.log(n / F.col("entity_texts")))
     near = together.join(some, "term").where(reveals).drop("term_texts").checkpoint()
-    candidates = near.select("term").distinct()
-    if candidates.count() <= BROADCAST_TERMS:
-        candidates = F.broadcast(candidates)
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    holding = columns.select("doc_id", "text_hash", F.explode(words).alias("term")).join(candidates, "term").checkpoint()
-    spread = holding.groupBy("term").agg(F.count_distinct("text_hash").alias("term_texts"))
+    copies = columns.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+    different = columns.join(_broadcast_if_short(copies), "text_hash", "left").where("copies IS NULL OR doc_id <=> first_id")
+    # Counted per word before the join, so that its rows are words and not their places in the corpus.
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")
+    spread = different.select(words).groupBy("term").agg(F.count("*").alias("term_texts"))
     telling = near.join(spread, "term").where(reveals).select("term").distinct()
-    return holding.join(telling, "term").groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
+    return (columns.select("doc_id", "text_hash", words).join(_broadcast_if_short(telling), "term")
+            .groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms")))
 
 
 def find_personal_data(docs: DataFrame, share: float = 0.8, least_contexts: int = 3, carried: list[str] | None = None) -> DataFrame:
@@ -116,12 +122,13 @@ def find_personal_data(docs: DataFrame, share: float = 0.8, least_contexts: int
     gives none.
 
     Texts are only read where they are, unless very many documents hold disclosing words:
-    the list of these documents joins the texts, and Spark broadcasts it when it is small.
+    the list of these documents joins the texts, and is broadcast when it is short.
     """
     names = [c for c in carried or docs.columns if c != "spans"]
     telling = disclosing_terms(docs, share, least_contexts).select(
         F.col("doc_id").alias("telling_id"), F.col("text_hash").alias("telling_hash"), F.array_sort("terms").alias("telling_terms"))
     rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
+    telling = _broadcast_if_short(telling, "sum(size(telling_terms))")
     joined = rows.join(telling, F.col("doc_id").eqNullSafe(F.col("telling_id")) & (F.xxhash64("text") == F.col("telling_hash")), "left")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
