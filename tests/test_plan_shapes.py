@@ -25,7 +25,9 @@ READ_ONLY_JOBS = [
     jobs.lines_without_cost, jobs.below_cost_sales, jobs.return_matching, jobs.unmatched_returns,
     jobs.return_rate_by_category, jobs.return_lag_distribution, jobs.dedup_transactions, jobs.transactions_upsert,
     jobs.approx_distinct_orders, jobs.approx_basket_value_quantiles, jobs.approx_heavy_hitter_skus,
-    jobs.sampled_sales_estimate, jobs.weekly_demand_forecast,
+    jobs.sampled_sales_estimate, jobs.weekly_demand_forecast, jobs.weekly_sales_without_calendar,
+    jobs.sku_substitution_after_stockout, jobs.restated_weekly_sales, jobs.site_delivery_gaps, jobs.hierarchy_delivery_changes,
+    jobs.refund_reconciliation,
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct",

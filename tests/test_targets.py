@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_folder, rows_of
+from tests.conftest import data_folder, duck, rows_of, sql_rows
 from tillroll import jobs
 from tillroll.operators import costs, hierarchy, sales
 from tillroll.plans import nightly
@@ -77,7 +77,7 @@ def test_delimited_values_are_never_quoted(spark):
 def test_nightly_run_can_refuse_findings_and_refresh_the_rollup(spark):
     landing = read_table(spark, FOLDER, "landing_lines")
     db = new_database(spark, "night")
-    with pytest.raises(nightly.QualityFindingsError):
+    with pytest.raises(nightly.QualityFindingsError, match="missing transactions"):
         nightly.nightly_warehouse_run(spark, landing, db, f"{db}_s", fail_on_findings=True)
     stored = nightly.nightly_warehouse_run(spark, landing, db, f"{db}_s")
     before = rows_of(stored)
@@ -109,3 +109,15 @@ def test_cost_in_force_is_found_once_per_sku_and_date(spark):
                                  "sku_id string, fscldt_id string, average_unit_standardcost string")
     got = {r.order_id: r.unit_cost and int(r.unit_cost) for r in costs.with_unit_cost(lines, unit).collect()}
     assert got == {"0": None, "1": 5, "2": 5, "3": 5, "4": None, "5": None}
+
+
+def test_new_files_refresh_the_warehouse_once(spark):
+    landing = read_table(spark, FOLDER, "landing_lines")
+    last = landing.where("file_name LIKE '%transactions%'").agg({"file_name": "max"}).first()[0]
+    db, root = new_database(spark, "files"), new_folder(spark, "files")
+    first = rows_of(nightly.incremental_warehouse_run(spark, landing.where(landing.file_name != last), root, db, f"{db}_s"))
+    second = rows_of(nightly.incremental_warehouse_run(spark, landing, root, db, f"{db}_s"))
+    sizes = nightly.table_sizes(spark, db, f"{db}_s")
+    assert first != second == rows_of(nightly.incremental_warehouse_run(spark, landing, root, db, f"{db}_s"))
+    assert sizes == nightly.table_sizes(spark, db, f"{db}_s") and dict(sizes)["product"] > 0
+    assert second == sql_rows(duck(FOLDER), nightly.NIGHTLY_ROLLUP_SQL)[1]

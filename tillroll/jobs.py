@@ -9,10 +9,13 @@ place under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import (
     approximate,
+    arrivals,
     baskets,
     costs,
     deliveries,
@@ -21,6 +24,7 @@ from tillroll.operators import (
     quality,
     returns,
     sales,
+    stockouts,
 )
 from tillroll.operators.lookups import with_calendar
 from tillroll.plans import loading, nightly
@@ -31,6 +35,8 @@ from tillroll.schemas import AVERAGE_COSTS, POS_LINE_COLUMNS, PRODUCT_HIERARCHY,
 from tillroll.sources import landing
 from tillroll.sources.tables import TABLE_NAMES, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
@@ -60,6 +66,27 @@ def weekly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.weekly_sales(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"))
 
 
+def weekly_sales_without_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales rollup per Monday-start week, taken from the dates themselves."""
+    return sales.weekly_sales_without_calendar(_t(spark, folder, "pos_lines"))
+
+
+def sku_substitution_after_stockout(spark: SparkSession, folder: str) -> DataFrame:
+    """What sold instead in weeks when a regularly sold SKU did not sell at a site."""
+    return stockouts.sku_substitution_after_stockout(_t(spark, folder, "pos_lines"), _t(spark, folder, "product_hier"),
+                                                     _t(spark, folder, "fiscal_days"))
+
+
+def restated_weekly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly site sales as first published beside what is known now."""
+    return arrivals.restated_weekly_sales(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"))
+
+
+def site_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days for which a site's sales never arrived."""
+    return arrivals.site_delivery_gaps(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"))
+
+
 def typed_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction lines with measures read as decimals and flags for unreadable text."""
     return sales.typed_measures(_t(spark, folder, "pos_lines"))
@@ -271,6 +298,11 @@ def staged_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy.staged_fact_orphans(_t(spark, folder, "pos_lines"), _t(spark, folder, "product_hier"))
 
 
+def hierarchy_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs that the delivered hierarchy adds, changes or contradicts."""
+    return arrivals.hierarchy_delivery_changes(_t(spark, folder, "landing_lines"), _t(spark, folder, "product_hier"))
+
+
 # ---------------------------------------------------------------- costs
 
 def gross_margin_by_sku_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,6 +345,11 @@ def return_lag_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return returns.return_lag_distribution(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"))
 
 
+def refund_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned sale lines beside all their returns, to find refunds beyond the sale."""
+    return returns.refund_reconciliation(_t(spark, folder, "pos_lines"))
+
+
 # ---------------------------------------------------------------- deliveries
 
 def dedup_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -504,3 +541,15 @@ def pipeline_report(spark: SparkSession, folder: str) -> DataFrame:
     database = new_database(spark, "warehouse")
     nightly.nightly_warehouse_run(spark, _landing(spark, folder), database, f"{database}_stages")
     return spark.table(f"{database}.{nightly.FINDINGS_TABLE}")
+
+
+def strict_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Table sizes after each of three runs: one that stops on findings, one with strict measures, a lenient one."""
+    database, rows = new_database(spark, "warehouse"), []
+    for run, options in enumerate(({"fail_on_findings": True}, {"strict_measures": True}, {}), 1):
+        try:
+            nightly.nightly_warehouse_run(spark, _landing(spark, folder), database, f"{database}_stages", **options)
+        except (nightly.QualityFindingsError, nightly.UnreadableMeasuresError) as fault:
+            log.warning("run %d stopped: %s", run, fault)
+        rows += [(run, *size) for size in nightly.table_sizes(spark, database, f"{database}_stages")]
+    return spark.createDataFrame(rows, "run int, table_name string, rows_after bigint")

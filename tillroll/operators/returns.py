@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import read_decimal, sql_read_decimal
+from tillroll.functions.numbers import read_decimal, sql_read_decimal, trimmed
+from tillroll.operators.deliveries import TRANSACTIONS_UPSERT_SQL, transactions_upsert
 from tillroll.operators.lookups import sku_attributes, with_calendar
 from tillroll.operators.sales import TOTAL_TYPE, is_return, is_sale
 
@@ -114,3 +115,33 @@ g AS (
 SELECT *, CASE WHEN sold_units <> 0 THEN CAST(returned_units AS DOUBLE) / CAST(sold_units AS DOUBLE) END AS return_rate
 FROM g
 """
+
+
+def refund_reconciliation(lines: DataFrame) -> DataFrame:
+    """Every returned sale line beside the sum of its returns, marked when more came back than was sold.
+
+    Works on the current row of each order line, so redeliveries count once. Returns are summed
+    per referenced line before they meet the sales.
+    """
+    current = transactions_upsert(lines)
+    back = (current.where(is_return() & (trimmed("original_order_id") != "") & (trimmed("original_line_id") != ""))
+            .groupBy(F.col("original_order_id").alias("order_id"), trimmed("original_line_id").alias("line"))
+            .agg(F.count("*").alias("returns"),
+                 *[F.coalesce(F.sum(-read_decimal(c)), F.lit(0)).cast(TOTAL_TYPE).alias(name)
+                   for c, name in (("sales_units", "returned_units"), ("sales_dollars", "refunded_dollars"))]))
+    sold = current.where(is_sale()).select("order_id", "line_id", F.col("line_id").cast("string").alias("line"), "sku_id",
+                                           read_decimal("sales_units").alias("sold_units"), read_decimal("sales_dollars").alias("sold_dollars"))
+    more = [F.coalesce(F.col(a) > F.col(b), F.lit(False)) for a, b in (("returned_units", "sold_units"), ("refunded_dollars", "sold_dollars"))]
+    return sold.join(back, ["order_id", "line"]).select("order_id", "line_id", "sku_id", "sold_units", "sold_dollars", "returns",
+                                                        "returned_units", "refunded_dollars", (more[0] | more[1]).alias("over_refunded"))
+
+
+REFUND_RECONCILIATION_SQL = f"""
+WITH u AS (SELECT *, lower(trim(type)) AS t, {sql_read_decimal('sales_units')} AS n, {sql_read_decimal('sales_dollars')} AS v
+           FROM ({TRANSACTIONS_UPSERT_SQL})),
+g AS (SELECT s.order_id, s.line_id, s.sku_id, s.n AS sold_units, s.v AS sold_dollars, CAST(COUNT(*) AS BIGINT) AS returns,
+             CAST(COALESCE(SUM(-r.n), 0) AS DECIMAL(28,4)) AS returned_units, CAST(COALESCE(SUM(-r.v), 0) AS DECIMAL(28,4)) AS refunded_dollars
+      FROM u s JOIN u r ON r.original_order_id = s.order_id AND trim(r.original_line_id) = CAST(s.line_id AS VARCHAR)
+      WHERE s.t = 'sale' AND r.t = 'return' AND trim(r.original_order_id) <> '' GROUP BY ALL)
+SELECT *, COALESCE(returned_units > sold_units, FALSE) OR COALESCE(refunded_dollars > sold_dollars, FALSE) AS over_refunded FROM g
+"""

@@ -83,6 +83,19 @@ GROUP BY pos_site_id, sku_id, fscldt_id, price_substate_id, type
 """
 
 
+def unreadable_measures(lines: DataFrame) -> list[str]:
+    """The text measures of which some value is neither blank nor a number."""
+    names = ["sales_units", "sales_dollars"]
+    found = lines.agg(*[F.count_if(is_unreadable_number(c)).alias(c) for c in names]).first()
+    return [c for c in names if found[c]]
+
+
+# How many lines of the table ``{lines}`` have such a value.
+UNREADABLE_MEASURES_SQL = (
+    f"SELECT COUNT(*) FROM {{lines}} WHERE (trim(sales_units) <> '' AND ({_UNITS}) IS NULL) "
+    f"OR (trim(sales_dollars) <> '' AND ({_DOLLARS}) IS NULL)")
+
+
 def weekly_sales(lines: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     """The sales rollup at fiscal-week grain; lines with an unknown fiscal date fall in the NULL week."""
     weeks = with_calendar(lines, fiscal_days, "week_start_id", keep_unmatched=True)
@@ -100,6 +113,30 @@ GROUP BY l.pos_site_id, l.sku_id, c.week_start_id, l.price_substate_id, l.type
 """
 
 
+def weekly_sales_without_calendar(lines: DataFrame, date_format: str = "yyyyMMdd") -> DataFrame:
+    """The sales rollup per calendar week, where no fiscal calendar is loaded.
+
+    ``week_start`` is the Monday on or before the date that ``fscldt_id`` spells in
+    ``date_format``; text that is not exactly such a date falls in the NULL week.
+    """
+    date = F.try_to_date("fscldt_id", date_format)
+    week = F.when(F.date_format(date, date_format) == F.col("fscldt_id"), F.trunc(date, "week"))
+    return sales_rollup(lines.withColumn("week_start", week), ["pos_site_id", "sku_id", "week_start", "price_substate_id", "type"])
+
+
+WEEKLY_SALES_WITHOUT_CALENDAR_SQL = f"""
+SELECT pos_site_id, sku_id,
+       CASE WHEN regexp_full_match(fscldt_id, '[0-9]{{8}}')
+            THEN CAST(date_trunc('week', try_strptime(fscldt_id, '%Y%m%d')) AS DATE) END AS week_start,
+       price_substate_id, type,
+       CAST(SUM({_UNITS}) AS DECIMAL(28,4)) AS total_sales_units,
+       CAST(SUM({_DOLLARS}) AS DECIMAL(28,4)) AS total_sales_dollars,
+       CAST(SUM({_DISCOUNT}) AS DECIMAL(28,4)) AS total_discount_dollars
+FROM pos_lines
+GROUP BY ALL
+"""
+
+
 def typed_measures(lines: DataFrame) -> DataFrame:
     """Every line with its measures as DECIMAL(18,4), and flags for text that did not read."""
     cols = []

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.hierarchy import staged_level
 from tillroll.operators.quality import quality_findings, sql_quality_findings
-from tillroll.operators.sales import SALES_ROLLUP_SQL, sales_rollup
-from tillroll.plans.loading import load_if_empty
+from tillroll.operators.sales import SALES_ROLLUP_SQL, UNREADABLE_MEASURES_SQL, sales_rollup, unreadable_measures
+from tillroll.plans.loading import ResumableLoad, load_if_empty
 from tillroll.plans.tables import ensure_database, full_refresh, materialize_once
-from tillroll.schemas import AVERAGE_COSTS, PRODUCT_HIERARCHY, STAGED_LEVEL_TABLES, TRANSACTIONS
+from tillroll.schemas import AVERAGE_COSTS, FILE_KINDS, PRODUCT_HIERARCHY, STAGED_LEVEL_TABLES, TRANSACTIONS
 from tillroll.sources.landing import LOAD_AVERAGE_COSTS_SQL, LOAD_PRODUCT_HIERARCHY_SQL, LOAD_TRANSACTIONS_SQL
 
 ROLLUP_TABLE = "sales_rollup"
@@ -27,6 +27,10 @@ class QualityFindingsError(ValueError):
     """A run that must not go on over bad data found some."""
 
 
+class UnreadableMeasuresError(ValueError):
+    """A run that must read every amount met text that is not a number."""
+
+
 def stage_hierarchy_tables(spark: SparkSession, product_hier: DataFrame, staging: str) -> None:
     """Full-refresh the six staged level tables in ``staging`` from the flat hierarchy.
 
@@ -38,6 +42,17 @@ def stage_hierarchy_tables(spark: SparkSession, product_hier: DataFrame, staging
         full_refresh(staged_level(product_hier, table), f"{staging}.{table}")
 
 
+def _check(trans: DataFrame, costs: DataFrame, hier: DataFrame, database: str, fail_on_findings: bool) -> None:
+    """Replace the findings table; then raise if any check found violations and that is to stop the run."""
+    table = f"{database}.{FINDINGS_TABLE}"
+    full_refresh(quality_findings(trans, costs, hier, (TRANSACTIONS.kind, AVERAGE_COSTS.kind, PRODUCT_HIERARCHY.kind)), table)
+    if fail_on_findings:
+        failed = trans.sparkSession.table(table).where("violations > 0").orderBy("table_name", "check_name", "columns").collect()
+        if failed:
+            names = ", ".join(f"{r.check_name} {r.table_name}({r.columns})" for r in failed)
+            raise QualityFindingsError(f"checks found violations: {names}; see {table}")
+
+
 def nightly_warehouse_run(spark: SparkSession, landing: DataFrame, database: str, staging: str,
                           refresh_rollup: bool = False, fail_on_findings: bool = False,
                           strict_measures: bool = False) -> DataFrame:
@@ -45,27 +60,53 @@ def nightly_warehouse_run(spark: SparkSession, landing: DataFrame, database: str
 
     An existing rollup stays as it is unless ``refresh_rollup`` is set. With ``fail_on_findings``
     any violation raises :class:`QualityFindingsError` once the findings are written, before
-    staging and the rollup. With ``strict_measures`` an amount that is not a number fails the
-    rollup instead of being skipped.
+    staging and the rollup. With ``strict_measures`` amounts that are not numbers raise
+    :class:`UnreadableMeasuresError` before the rollup is written, instead of being skipped.
     """
     ensure_database(spark, database)
     load_if_empty(spark, landing, database, f"{database}.{QUARANTINE_TABLE}")
     trans = spark.table(f"{database}.{TRANSACTIONS.kind}")
     hier = spark.table(f"{database}.{PRODUCT_HIERARCHY.kind}")
-    costs = spark.table(f"{database}.{AVERAGE_COSTS.kind}")
-    findings = quality_findings(trans, costs, hier,
-                                (TRANSACTIONS.kind, AVERAGE_COSTS.kind, PRODUCT_HIERARCHY.kind))
-    full_refresh(findings, f"{database}.{FINDINGS_TABLE}")
-    if fail_on_findings:
-        failed = spark.table(f"{database}.{FINDINGS_TABLE}").where("violations > 0").count()
-        if failed:
-            raise QualityFindingsError(f"{failed} checks found violations; see {database}.{FINDINGS_TABLE}")
+    _check(trans, spark.table(f"{database}.{AVERAGE_COSTS.kind}"), hier, database, fail_on_findings)
     stage_hierarchy_tables(spark, hier.drop("file_name", "line_no"), staging)
+    rollup = f"{database}.{ROLLUP_TABLE}"
+    if strict_measures and (refresh_rollup or not spark.catalog.tableExists(rollup)):
+        unreadable = unreadable_measures(trans)
+        if unreadable:
+            raise UnreadableMeasuresError(f"{' and '.join(unreadable)} of {database}.{TRANSACTIONS.kind} hold text that is not a number")
     store = full_refresh if refresh_rollup else materialize_once
-    store(sales_rollup(trans, strict=strict_measures), f"{database}.{ROLLUP_TABLE}")
+    store(sales_rollup(trans), rollup)
+    return spark.table(rollup)
+
+
+def incremental_warehouse_run(spark: SparkSession, landing: DataFrame, root: str, database: str, staging: str) -> DataFrame:
+    """Load the files of ``landing`` not loaded before, then refresh findings, stages and the rollup.
+
+    Returns the stored rollup. ``root`` keeps the raw tables and the log of loaded files, so a file
+    lands once even after a stopped run. The refreshes always run: they repair what a run stopped
+    after its load left stale, and without new files they write the same rows again.
+    """
+    ensure_database(spark, database)
+    loaded = {}
+    for kind in FILE_KINDS:
+        load = ResumableLoad(spark, f"{root}/{kind.kind}", kind)
+        if not load.pending_files(landing).isEmpty():
+            load.run(landing)
+        loaded[kind.kind] = load.content()
+    trans, hier = loaded[TRANSACTIONS.kind], loaded[PRODUCT_HIERARCHY.kind]
+    _check(trans, loaded[AVERAGE_COSTS.kind], hier, database, fail_on_findings=False)
+    stage_hierarchy_tables(spark, hier.drop("file_name", "line_no"), staging)
+    full_refresh(sales_rollup(trans), f"{database}.{ROLLUP_TABLE}")
     return spark.table(f"{database}.{ROLLUP_TABLE}")
 
 
+def table_sizes(spark: SparkSession, database: str, staging: str) -> list[tuple[str, int | None]]:
+    """Rows of every table that a run writes; None where the table does not exist."""
+    tables = ([(kind.kind, f"{database}.{kind.kind}") for kind in FILE_KINDS] + [("findings", f"{database}.{FINDINGS_TABLE}")]
+              + [(name, f"{staging}.{name}") for name in STAGED_LEVEL_TABLES] + [("rollup", f"{database}.{ROLLUP_TABLE}")])
+    return [(name, spark.table(table).count() if spark.catalog.tableExists(table) else None) for name, table in tables]
+
+
 def _sql_nightly_rollup() -> str:
     return SALES_ROLLUP_SQL.replace("FROM pos_lines", f"FROM ({LOAD_TRANSACTIONS_SQL})")
 
@@ -79,3 +120,22 @@ PIPELINE_REPORT_SQL = (
     f"WITH transactions AS ({LOAD_TRANSACTIONS_SQL}), average_costs AS ({LOAD_AVERAGE_COSTS_SQL}), "
     f"product_hierarchy AS ({LOAD_PRODUCT_HIERARCHY_SQL})\n"
     + sql_quality_findings(TRANSACTIONS.kind, AVERAGE_COSTS.kind, PRODUCT_HIERARCHY.kind))
+
+
+def _sql_strict_runs() -> str:
+    staged = " UNION ALL ".join(f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM h) AS n" for name in STAGED_LEVEL_TABLES)
+    return f"""
+WITH t AS ({LOAD_TRANSACTIONS_SQL}), c AS ({LOAD_AVERAGE_COSTS_SQL}), h AS ({LOAD_PRODUCT_HIERARCHY_SQL}),
+f AS ({PIPELINE_REPORT_SQL}), runs AS (SELECT unnest([1, 2, 3]) AS run),
+faults AS (SELECT (SELECT MAX(violations) FROM f) > 0 AS found, ({UNREADABLE_MEASURES_SQL.format(lines="t")}) > 0 AS unreadable)
+SELECT run, table_name, n AS rows_after FROM runs, (
+  SELECT 'transactions' AS table_name, (SELECT COUNT(*) FROM t) AS n UNION ALL SELECT 'product_hierarchy', (SELECT COUNT(*) FROM h)
+  UNION ALL SELECT 'average_costs', (SELECT COUNT(*) FROM c) UNION ALL SELECT 'findings', (SELECT COUNT(*) FROM f))
+UNION ALL SELECT run, table_name, CASE WHEN run > 1 OR NOT found THEN n END FROM runs, faults, ({staged})
+UNION ALL SELECT run, 'rollup', CASE WHEN run = 3 OR NOT found OR (run = 2 AND NOT unreadable) THEN (SELECT COUNT(*) FROM ({NIGHTLY_ROLLUP_SQL})) END
+FROM runs, faults
+"""
+
+
+# Table sizes after a run that stops on findings, one that reads amounts strictly, and a lenient one.
+STRICT_RUNS_SQL = _sql_strict_runs()
