@@ -226,6 +226,17 @@ def test_personal_data_and_telling_words(spark):
     assert out[62].clean == "at [ip] or 10.0.0.256, [phone], card [card] or 4539 1488 0343 6468"
 
 
+def test_a_word_mostly_seen_elsewhere_stays_in_large_collections(spark):
+    # The names and the address are made up for this test.
+    rng = random.Random(6)
+    rows = [(i, f"{prose(rng, 'aa', 5)} Garden {prose(rng, 'aa', 1)} Brunhilde b.x@mail.example {prose(rng, 'aa', 5)}") for i in range(3)]
+    rows += [(i, f"garden {prose(rng, 'bb', 5)}") for i in range(3, 15)]
+    others = spark.range(100, 20_100).select(F.col("id").alias("doc_id"), F.concat(F.lit("other text "), "id").alias("text"))
+    found = disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").union(others)).where("size(spans) > 0").collect()
+    assert {r.doc_id for r in found} == {0, 1, 2}
+    assert all("Brunhilde" in [r.text[s.start:s.end] for s in r.spans] for r in found)
+
+
 def test_vector_links_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(12, 6))

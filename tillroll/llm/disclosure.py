@@ -23,6 +23,7 @@ SPAN_TYPE = "array<struct<kind: string, start: int, end: int>>"
 CONTEXT_WORDS = 5
 CONTEXT_CHARS = 200
 BROADCAST_ROWS = 500_000
+LEAST_TOGETHER = 0.5   # of the texts with a telling word, how many hold the entity at least
 
 
 def _digits(text: str) -> str:
@@ -79,7 +80,9 @@ def disclosing_terms(docs: DataFrame, share: float = 0.8, least_contexts: int =
     A word near an entity (an address or number that ``personal_spans`` finds) reveals it by
     their pointwise mutual information over the documents. At most this is the entity's own
     information content, when the word occurs with that entity only. Words that reach
-    ``share`` of it are disclosing, in whichever document they stand. They must have been
+    ``share`` of it are disclosing, in whichever document they stand. As that alone asks less of
+    a word the more documents there are, at least ``LEAST_TOGETHER`` of the word's texts must hold
+    the entity too, however large the collection is. They must have been
     seen near the entity in ``least_contexts`` different surroundings, so that copies of
     one text are no evidence. Counts cover all documents; words are compared in lower case.
     """
@@ -100,8 +103,8 @@ def disclosing_terms(docs: DataFrame, share: float = 0.8, least_contexts: int =
     together = (beside.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_hash").alias("together"))
                 .where(F.col("contexts") >= least_contexts).join(entities, "entity"))
     n = columns.count()
-    reveals = (F.log(F.col("together") * n / (F.col("term_texts") * F.col("entity_texts")))
-               >= share * F.log(n / F.col("entity_texts")))
+    reveals = ((F.log(F.col("together") * n / (F.col("term_texts") * F.col("entity_texts")))
+                >= share * F.log(n / F.col("entity_texts"))) & (F.col("together") >= LEAST_TOGETHER * F.col("term_texts")))
     near = together.join(some, "term").where(reveals).drop("term_texts").checkpoint()
     copies = columns.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
     different = columns.join(_broadcast_if_short(copies), "text_hash", "left").where("copies IS NULL OR doc_id <=> first_id")
