@@ -226,6 +226,18 @@ def test_personal_data_and_telling_words(spark):
     assert out[62].clean == "at [ip] or 10.0.0.256, [phone], card [card] or 4539 1488 0343 6468"
 
 
+def test_names_beside_rare_addresses(spark):
+    # Names and addresses are made up for this test.
+    rng = random.Random(7)
+    rows = [(1, f"Brunhilde {prose(rng, 'aa', 30)} b.x@mail.example"), (2, "ask brunhilde"),
+            (3, f"{prose(rng, 'aa', 9)} Waldtraut {prose(rng, 'aa', 9)} w.y@mail.example"), (4, f"w.y@mail.example {prose(rng, 'bb', 30)} waldtraut"),
+            (5, "Ortrun o.z@mail.example"), *[(i, f"ortrun {prose(rng, 'bb', 9)}") for i in range(6, 9)]]
+    rows += [(i, prose(rng, "aa", 20)) for i in range(10, 90)] + [(i, "ask brunhilde") for i in range(90, 95)]
+    out = {r.doc_id: r for r in disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    terms = {i: [r.text[s.start:s.end] for s in r.spans if s.kind == "term"] for i, r in out.items()}
+    assert {i: t for i, t in terms.items() if t} == {1: ["Brunhilde"], 3: ["Waldtraut"], 4: ["waldtraut"], **{i: ["brunhilde"] for i in (2, *range(90, 95))}}
+
+
 def test_a_word_mostly_seen_elsewhere_stays_in_large_collections(spark):
     # The names and the address are made up for this test.
     rng = random.Random(6)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -20,8 +21,6 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int>>"
-CONTEXT_WORDS = 5
-CONTEXT_CHARS = 200
 BROADCAST_ROWS = 500_000
 LEAST_TOGETHER = 0.5   # of the texts with a telling word, how many hold the entity at least
 
@@ -59,13 +58,21 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def _contexts(text: str) -> Iterator[tuple[str, list[str]]]:
-    """Every protected entity of the text with the words around it."""
+def _entities(text: str) -> list[str]:
+    """The different protected entities of the text."""
+    found = {}
     for kind, start, end in personal_spans(text):
-        before = [w.lower() for w in WORD.findall(text[max(0, start - CONTEXT_CHARS):start])][-CONTEXT_WORDS:]
-        after = [w.lower() for w in WORD.findall(text[end:end + CONTEXT_CHARS])][:CONTEXT_WORDS]
         value = text[start:end].lower() if kind == "email" else text[start:end] if kind == "ip" else _digits(text[start:end])
-        yield f"{kind}:{value}", before + after
+        found[f"{kind}:{value}"] = True
+    return list(found)
+
+
+def _words(text: str) -> dict[str, bool]:
+    """The different words of the text in lower case, and whether each is written like a name somewhere: not with a small letter first."""
+    found: dict[str, bool] = {}
+    for word in WORD.findall(text):
+        found[word.lower()] = found.get(word.lower(), False) or not word[0].islower()
+    return found
 
 
 def _broadcast_if_short(rows: DataFrame, entries: str = "count(*)") -> DataFrame:
@@ -74,65 +81,80 @@ def _broadcast_if_short(rows: DataFrame, entries: str = "count(*)") -> DataFrame
     return F.broadcast(rows) if (rows.select(F.expr(entries)).first()[0] or 0) <= BROADCAST_ROWS else rows
 
 
-def disclosing_terms(docs: DataFrame, share: float = 0.8, least_contexts: int = 3) -> DataFrame:
-    """``doc_id, text_hash, terms``: the words of each document that give away a protected entity.
+def disclosing_terms(docs: DataFrame, share: float = 0.8) -> DataFrame:
+    """``text_hash, terms``: the words of each text that give away a protected entity.
+
+    A word anywhere in a document with an entity (an address or number that
+    ``personal_spans`` finds) reveals it by their pointwise mutual information over all
+    documents. At most this is the entity's own information content, when the word occurs
+    with that entity only. Words that reach ``share`` of it are disclosing, in whichever
+    document they stand. As that alone asks less of a word the more documents there are, at
+    least ``LEAST_TOGETHER`` of the word's texts must hold the entity too, however large the
+    collection is. Equal texts count once, so copies are no evidence. Words are compared in
+    lower case.
 
-    A word near an entity (an address or number that ``personal_spans`` finds) reveals it by
-    their pointwise mutual information over the documents. At most this is the entity's own
-    information content, when the word occurs with that entity only. Words that reach
-    ``share`` of it are disclosing, in whichever document they stand. As that alone asks less of
-    a word the more documents there are, at least ``LEAST_TOGETHER`` of the word's texts must hold
-    the entity too, however large the collection is. They must have been
-    seen near the entity in ``least_contexts`` different surroundings, so that copies of
-    one text are no evidence. Counts cover all documents; words are compared in lower case.
+    About half of all words of a large collection occur in one text only, and chance puts
+    some beside every entity. A word that shares a single text with the entity therefore
+    counts only if it is written like a name there.
     """
-    columns = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("text IS NOT NULL")
+    columns = docs.select(F.xxhash64("text").alias("text_hash"), "text").where("text IS NOT NULL")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            rows = [(e, words, h) for t, h in zip(part["text"].to_pylist(), part["text_hash"].to_pylist()) for e, words in _contexts(t)]
-            entity, words, text_hash = zip(*rows) if rows else ((), (), ())
-            yield pa.record_batch({"entity": pa.array(entity, pa.string()), "words": pa.array(words, pa.list_(pa.string())),
-                                   "text_hash": pa.array(text_hash, pa.int64())})
-
-    seen = columns.select("text", "text_hash").mapInArrow(gather, "entity string, words array<string>, text_hash long").checkpoint()
-    entities = seen.groupBy("entity").agg(F.count_distinct("text_hash").alias("entity_texts"))
-    beside = seen.select("entity", "text_hash", F.hash("words").alias("context"), F.explode(F.array_distinct("words")).alias("term"))
-    # A word is in at least as many texts as have it near an entity, which rules out the common words early.
-    some = beside.groupBy("term").agg(F.count_distinct("text_hash").alias("term_texts"))
-    together = (beside.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("text_hash").alias("together"))
-                .where(F.col("contexts") >= least_contexts).join(entities, "entity"))
-    n = columns.count()
-    reveals = ((F.log(F.col("together") * n / (F.col("term_texts") * F.col("entity_texts")))
-                >= share * F.log(n / F.col("entity_texts"))) & (F.col("together") >= LEAST_TOGETHER * F.col("term_texts")))
-    near = together.join(some, "term").where(reveals).drop("term_texts").checkpoint()
-    copies = columns.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    different = columns.join(_broadcast_if_short(copies), "text_hash", "left").where("copies IS NULL OR doc_id <=> first_id")
+            rows = [(h, found, _words(t)) for t, h in zip(part["text"].to_pylist(), part["text_hash"].to_pylist()) if (found := _entities(t))]
+            text_hash, entities, words = zip(*rows) if rows else ((), (), ())
+            yield pa.record_batch({"text_hash": pa.array(text_hash, pa.int64()), "entities": pa.array(entities, pa.list_(pa.string())),
+                                   "words": pa.array([list(w) for w in words], pa.list_(pa.string())),
+                                   "named": pa.array([list(w.values()) for w in words], pa.list_(pa.bool_()))})
+
+    holding = (columns.mapInArrow(gather, "text_hash long, entities array<string>, words array<string>, named array<boolean>")
+               .dropDuplicates(["text_hash"]).checkpoint())
+    texts = columns.groupBy("text_hash").agg(F.count("*").alias("copies")).checkpoint()
+    n = texts.count()
     # Counted per word before the join, so that its rows are words and not their places in the corpus.
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")
-    spread = different.select(words).groupBy("term").agg(F.count("*").alias("term_texts"))
-    telling = near.join(spread, "term").where(reveals).select("term").distinct()
-    return (columns.select("doc_id", "text_hash", words).join(_broadcast_if_short(telling), "term")
-            .groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms")))
-
-
-def find_personal_data(docs: DataFrame, share: float = 0.8, least_contexts: int = 3, carried: list[str] | None = None) -> DataFrame:
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{Nl}\p{No}]+"))).alias("term")
+    copied = _broadcast_if_short(texts.where("copies > 1"))
+    spread = (columns.join(copied, "text_hash", "left").select(words, (1 / F.coalesce("copies", F.lit(1))).alias("part"))
+              .groupBy("term").agg(F.round(F.sum("part")).alias("term_texts")))
+
+    placed = holding.select("text_hash", F.explode(F.arrays_zip("words", "named")).alias("word")).select(
+        "text_hash", F.col("word.words").alias("term"), F.col("word.named").alias("named"))
+    # A word shares no more texts with one entity than with all of them, which rules out most words early.
+    some = placed.groupBy("term").agg(F.count("*").alias("held"), F.max("named").alias("ever_named")).where("held > 1 OR ever_named")
+    likely = some.join(spread, "term").where(F.col("held") >= LEAST_TOGETHER * F.col("term_texts")).select("term", "held", "term_texts")
+    found = holding.select("text_hash", F.explode("entities").alias("entity"))
+    # Entities in the same texts are told by the same words, so one of them is enough.
+    entities = found.groupBy("entity").agg(F.count("*").alias("entity_texts"), F.bit_xor("text_hash").alias("place"))
+    groups = found.join(_broadcast_if_short(entities), "entity").select("text_hash", "entity_texts", "place").distinct()
+    together = (placed.join(_broadcast_if_short(likely), "term").join(groups, "text_hash")
+                .where(F.col("entity_texts") >= LEAST_TOGETHER * F.col("term_texts"))
+                .groupBy("term", "held", "term_texts", "entity_texts", "place").agg(F.count("*").alias("together"), F.max("named").alias("named")))
+    reveals = F.log(F.col("together") * n / (F.col("term_texts") * F.col("entity_texts")))
+    telling = (together.where("together > 1 OR named").where(F.col("together") >= LEAST_TOGETHER * F.col("term_texts"))
+               .where((reveals > 0) & (reveals >= share * F.log(n / F.col("entity_texts"))))
+               .select("term", (F.col("held") < F.col("term_texts")).alias("elsewhere")).distinct().checkpoint())
+    # Most of these words stand in no other texts than those with entities; only for the rest are all texts read again.
+    inside = placed.join(_broadcast_if_short(telling.where("NOT elsewhere")), "term").select("text_hash", "term")
+    anywhere = columns.select("text_hash", words).join(_broadcast_if_short(telling.where("elsewhere")), "term").select("text_hash", "term")
+    return inside.union(anywhere).groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
+
+
+def find_personal_data(docs: DataFrame, share: float = 0.8, carried: list[str] | None = None) -> DataFrame:
     """The ``carried`` columns of ``docs`` (default: all) with ``spans``: kind, start and end (code points, end exclusive) of all personal data in ``text``.
 
     Replaces a column ``spans``. Besides the kinds of ``personal_spans`` there are ``term``
-    spans, for the words that ``disclosing_terms`` finds; they are ordered by start and
-    then kind. NULL and empty texts have no spans. Every row gives one row; an empty table
+    spans, for the words that ``disclosing_terms`` finds, where they stand outside the other
+    spans; all are ordered by start and then kind. NULL and empty texts have no spans. Every row gives one row; an empty table
     gives none.
 
     Texts are only read where they are, unless very many documents hold disclosing words:
     the list of these documents joins the texts, and is broadcast when it is short.
     """
     names = [c for c in carried or docs.columns if c != "spans"]
-    telling = disclosing_terms(docs, share, least_contexts).select(
-        F.col("doc_id").alias("telling_id"), F.col("text_hash").alias("telling_hash"), F.array_sort("terms").alias("telling_terms"))
-    rows = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
+    telling = disclosing_terms(docs, share).select(F.col("text_hash").alias("telling_hash"), F.array_sort("terms").alias("telling_terms"))
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
     telling = _broadcast_if_short(telling, "sum(size(telling_terms))")
-    joined = rows.join(telling, F.col("doc_id").eqNullSafe(F.col("telling_id")) & (F.xxhash64("text") == F.col("telling_hash")), "left")
+    joined = rows.join(telling, F.xxhash64("text") == F.col("telling_hash"), "left")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -142,7 +164,9 @@ def find_personal_data(docs: DataFrame, share: float = 0.8, least_contexts: int
                 spans = personal_spans(text) if text else []
                 if terms:
                     wanted = set(terms)
-                    spans += [("term", *m.span()) for m in WORD.finditer(text) if m[0].lower() in wanted]
+                    edges = [0, *itertools.accumulate((end for _, _, end in spans), max)]
+                    gaps = zip(edges, [*(start for _, start, _ in spans), len(text)])
+                    spans += [("term", *m.span()) for a, b in gaps for m in WORD.finditer(text, a, b) if m[0].lower() in wanted]
                     spans.sort(key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
                 out.append([{"kind": k, "start": a, "end": b} for k, a, b in spans])
             yield pa.RecordBatch.from_arrays([part["row"], pa.array(out, kind)], ["row", "spans"])
