@@ -269,9 +269,10 @@ def test_vector_links_against_all_pairs(spark):
 
 
 def test_repeated_bytes_against_all_strings(spark):
-    rows = [(r[0], r[1]) for r in odd_documents() if r[0] not in (7, 46, 47, None)] + [(50, "é" * 120 + "ab" * 90), (51, "z" * 99), (52, "ab" * 60 + "y")]
+    rows = [(r[0], r[1]) for r in odd_documents() if r[0] not in (46, 47)] + [(50, "é" * 120 + "ab" * 90), (51, "z" * 99), (52, "ab" * 60 + "y")]
+    rows += [(None, "only without a name " * 3 + prose(random.Random(2), "aa", 60))] * 2
     seen, expected = set(), {}
-    for i, text in sorted(rows, key=lambda r: r[0]):
+    for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0, r[1] or "")):   # repeated rows count as one document
         data = (text or "").encode()
         gone = set()
         for p in range(len(data) - 99):
@@ -279,9 +280,9 @@ def test_repeated_bytes_against_all_strings(spark):
                 gone.update(range(p, p + 100))
             seen.add(data[p:p + 100])
         kept = bytes(b for p, b in enumerate(data) if p not in gone)
-        expected[i] = (len(data), len(gone), sum(p - 1 not in gone for p in gone), hashlib.sha256(kept).hexdigest())
+        expected[i, text] = (i, len(data), len(gone), sum(p - 1 not in gone for p in gone), hashlib.sha256(kept).hexdigest())
     out = repeated_bytes.removal_digests(repeated_bytes.drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")))
-    assert {r[0]: tuple(r)[1:] for r in out.collect()} == expected
+    assert Counter(map(tuple, out.collect())) == Counter(expected[r] for r in rows)
 
 
 def test_operators_take_odd_rows_and_clashing_columns(odd):

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
@@ -77,12 +78,21 @@ def repeated_strings(group: np.ndarray, columns: np.ndarray, length: int) -> tup
     return low, high
 
 
+def _without_repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Sorted segments without those at the same place of the same document as the one before, which come from repeated rows."""
+    now, before = rows.slice(1), rows.slice(0, rows.num_rows - 1)
+    again = pc.or_(pc.fill_null(pc.equal(now["doc_id"], before["doc_id"]), False), pc.and_(pc.is_null(now["doc_id"]), pc.is_null(before["doc_id"])))
+    for name in ("seed", "text_hash", "at"):
+        again = pc.and_(again, pc.equal(now[name], before[name]))
+    return rows.filter(pa.concat_arrays([pa.array([True]), pc.invert(again)]))
+
+
 def _covered(length: int):
     """Sorted segments in, covered byte ranges out. Whole groups are worked through together, about ``CHUNK_ROWS`` at a time."""
     lead = length - SEED_BYTES
 
     def spans(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks().to_batches()[0]
+        rows = _without_repeats(rows.combine_chunks().to_batches()[0])
         seed, at = rows["seed"].to_numpy(), rows["at"].to_numpy().astype(np.int64)
         start = rows["start"].to_numpy().astype(np.int64)
         data, offsets = text_bytes(rows["segment"].cast(pa.large_binary()).view(pa.large_string()))
