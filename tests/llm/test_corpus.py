@@ -131,6 +131,14 @@ def test_near_copies_against_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in out)
 
 
+def test_one_of_repeated_rows_stays(spark):
+    text = prose(random.Random(4), "aa", 30)
+    rows = [(1, text)] * 3 + [(2, text + " more"), (None, "b c")] + [(None, "b c"), (3, "d e"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(r.doc_id for r in near_copies.near_copy_classes(docs).where("kept").collect()) == Counter([1, None, 3, 4])
+    assert Counter(map(tuple, near_copies.drop_near_copies(docs).collect())) == Counter([(1, text), (None, "b c"), (3, "d e"), (4, None)])
+
+
 def test_darts_agree_as_often_as_weighted_sets_overlap():
     rng = np.random.default_rng(4)
     element = np.tile(np.arange(1, 41, dtype=np.uint64), 2)

@@ -203,15 +203,10 @@ def _links_between_classes(members: DataFrame, texts: DataFrame, threshold: floa
     return placed.select(*place, "part", "probe", "content", "root", "text").mapInArrow(compare, "a binary, b binary").distinct()
 
 
-def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Per document ``doc_id, class_id, class_size, kept, text_hash``: its class of near copies, named by the smallest ``doc_id``.
+def _rooted(docs: DataFrame, threshold: float, wordless: Column) -> DataFrame:
+    """Per row ``place`` and ``root``, equal for linked documents; texts without words have the root ``wordless``.
 
-    Documents whose five-word shingles, weighted by frequency, have a Jaccard similarity of
-    at least ``threshold`` are linked, and linked documents form a class. Case is ignored.
-    One document of each class is ``kept``. A text without words (NULL, empty) is alone
-    with itself. NULL ``doc_id`` comes last. Every row gives one row; rows that repeat both
-    ``doc_id`` and text count as one document and are marked alike. ``text_hash`` tells texts
-    with the same ``doc_id`` apart. An empty table gives no rows.
+    ``place`` orders the rows by ``doc_id`` (NULL last), text and a number of the row's own.
 
     Equal sets of shingles are one node of the graph, however many copies there are.
     Signatures are cut into bands, and texts that share a band are candidates. In each
@@ -223,7 +218,7 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     spark = docs.sparkSession
     folder = new_folder(spark, "near-copies")
-    _signatures(docs).write.parquet(f"{folder}/signatures")
+    _signatures(docs).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     nodes = signed.where("content IS NOT NULL").groupBy("content").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first"), F.first("bands").alias("bands"))
@@ -264,19 +259,43 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     more = _links_between_classes(open_texts, texts, threshold)
     classes = components(found.union(more)).withColumnRenamed("node", "content")
 
-    rooted = signed.join(classes, "content", "left").select("doc_id", "text_hash", F.coalesce("root", "content").alias("root"))
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    sizes = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("class_size"))
-    named = rooted.join(sizes, "root", "left")
-    alone = F.isnull("root")
-    return named.select("doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
-                        F.coalesce("class_size", F.lit(1)).alias("class_size"),
-                        (alone | place.eqNullSafe(F.col("first"))).alias("kept"), "text_hash")
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash", "row")
+    return signed.join(classes, "content", "left").select(place.alias("place"), F.coalesce("root", "content", wordless).alias("root"))
+
+
+def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Per document ``doc_id, class_id, class_size, kept, text_hash``: its class of near copies, named by the smallest ``doc_id``.
+
+    Documents whose five-word shingles, weighted by frequency, have a Jaccard similarity of
+    at least ``threshold`` are linked, and linked documents form a class. Case is ignored.
+    One row of each class is ``kept``, also of rows that repeat both ``doc_id`` and text. A
+    text without words (NULL, empty) is in a class with rows that repeat it only. NULL
+    ``doc_id`` comes last. Every row gives one row. ``text_hash`` tells texts with the same
+    ``doc_id`` apart. An empty table gives no rows.
+    """
+    rooted = _rooted(docs, threshold, F.encode(F.concat_ws(":", "text_hash", "doc_id"), "utf-8"))
+    sizes = rooted.groupBy("root").agg(F.min("place").alias("first"), F.count("*").alias("class_size"))
+    return rooted.join(sizes, "root").select("place.doc_id", F.col("first.doc_id").alias("class_id"), "class_size",
+                                             (F.col("place.row") == F.col("first.row")).alias("kept"), "place.text_hash")
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that ``near_copy_classes`` keeps: one document of each class of near copies."""
-    dropped = (near_copy_classes(docs, threshold).where(~F.col("kept"))
-               .select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("dropped_id"))
-                     & F.xxhash64(docs["text"]).eqNullSafe(F.col("dropped_hash")), "left_anti")
+    """The rows of ``docs`` that ``near_copy_classes`` keeps: one of each class of near copies.
+
+    It is the one with the smallest ``doc_id`` (NULL last). Of rows that repeat both ``doc_id``
+    and text any one stays.
+    """
+    rooted = _rooted(docs, threshold, F.encode(F.concat_ws(":", "text_hash", "doc_id"), "utf-8")).checkpoint()
+    first = rooted.groupBy("root").agg(F.min("place").alias("place")).select("place.doc_id", "place.text_hash", F.lit(1).alias("first"))
+    # Rows are told apart by doc_id and text only, so repeated ones are thinned out afterwards.
+    rows = rooted.select("place.doc_id", "place.text_hash", F.lit(0).alias("first")).union(first)
+    touched = (rows.groupBy(F.col("doc_id").alias("touched_id"), F.col("text_hash").alias("touched_hash"))
+               .agg(F.max("first").alias("stays"), F.count_if(F.col("first") == 0).alias("times")).where("stays = 0 OR times > 1").checkpoint())
+
+    def is_touched(text_hash: Column) -> Column:
+        return F.col("doc_id").eqNullSafe(F.col("touched_id")) & (text_hash == F.col("touched_hash"))
+
+    single = docs.join(touched, is_touched(F.xxhash64("text")), "left_anti")
+    repeated = docs.join(touched.where("stays = 1"), is_touched(F.xxhash64("text")), "left_semi")
+    key = "_text_hash"
+    return single.union(repeated.withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).drop(key))
