@@ -139,6 +139,14 @@ def test_one_of_repeated_rows_stays(spark):
     assert Counter(map(tuple, near_copies.drop_near_copies(docs).collect())) == Counter([(1, text), (None, "b c"), (3, "d e"), (4, None)])
 
 
+def test_copies_emptied_line_by_line_leave_one_text(spark):
+    text = "\n".join(prose(random.Random(k), "aa", 8) for k in range(5))
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    shortened = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert shortened.where("text = ''").count() == 299
+    assert sorted(map(tuple, corpus_pipeline.keep_one_near_copy(spark, shortened, "").collect())) == [(0, text), (1, "")]
+
+
 def test_darts_agree_as_often_as_weighted_sets_overlap():
     rng = np.random.default_rng(4)
     element = np.tile(np.arange(1, 41, dtype=np.uint64), 2)

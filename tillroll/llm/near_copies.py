@@ -280,12 +280,12 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that ``near_copy_classes`` keeps: one of each class of near copies.
+    """One row of ``docs`` for each class of ``near_copy_classes``, and one for all texts without words together.
 
     It is the one with the smallest ``doc_id`` (NULL last). Of rows that repeat both ``doc_id``
     and text any one stays.
     """
-    rooted = _rooted(docs, threshold, F.encode(F.concat_ws(":", "text_hash", "doc_id"), "utf-8")).checkpoint()
+    rooted = _rooted(docs, threshold, F.lit(b"")).checkpoint()
     first = rooted.groupBy("root").agg(F.min("place").alias("place")).select("place.doc_id", "place.text_hash", F.lit(1).alias("first"))
     # Rows are told apart by doc_id and text only, so repeated ones are thinned out afterwards.
     rows = rooted.select("place.doc_id", "place.text_hash", F.lit(0).alias("first")).union(first)
