@@ -15,14 +15,22 @@ from tillroll.llm.jobs import tokenizer_file
 from tillroll.plans.workspace import new_folder
 from tillroll.sources import read_table
 
-LEAST_LANGUAGE_SHARE = 0.5
+LEAST_CONFIDENCE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without letters, and those of which no language has half of the letters."""
-    found = language.detect_languages(docs, language.fit_on_sample(docs))
-    clear = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
-    return found.where(clear).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Drops documents without letters, and those whose words the model does not recognise as any language.
+
+    Text in several languages stays if its words are clear. Without any labelled document
+    there is nothing to recognise, and all documents with letters stay.
+    """
+    model = language.fit_on_sample(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    found = language.detect_languages(rows, model, ["document"])
+    clear = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("confidence") >= LEAST_CONFIDENCE)
+    return found.where(clear).select(*[F.col(f"document.`{c}`").alias(c) for c in docs.columns])
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,11 +32,11 @@ from tillroll.llm import (
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, size int"
-VOWELS, CONSONANTS = {"aa": "aei", "bb": "ouy"}, {"aa": "lmnrs", "bb": "kptzg"}
+VOWELS, CONSONANTS = {"aa": "aei", "bb": "ouy", "cc": "äöü"}, {"aa": "lmnrs", "bb": "kptzg", "cc": "dfhjv"}
 
 
 def prose(rng: random.Random, lang: str, n: int) -> str:
-    """Invented words of one of two made-up languages."""
+    """Invented words of one of three made-up languages."""
     return " ".join("".join(rng.choice(CONSONANTS[lang]) + rng.choice(VOWELS[lang]) for _ in range(rng.randint(1, 4))) for _ in range(n))
 
 
@@ -221,6 +221,18 @@ def test_language_of_words_and_documents(spark, odd):
     assert all(0 <= r.score <= 1 for r in out.values())
 
 
+def test_documents_in_several_languages_stay(spark):
+    rng = random.Random(10)
+    rows = [(i, prose(rng, lang, 40), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 20)]
+    rows += [(100, " ".join([prose(rng, "aa", 40), prose(rng, "bb", 30), prose(rng, "cc", 30)]), None),
+             (101, "12 +!", None), (102, None, None), (103, "ЖЩ ЩЫЖ ЪЭЖЩ ЫЫЩ", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(60), 100}
+    unlabelled = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in unlabelled.collect()} == {*range(60), 100, 103}
+
+
 def test_held_out_languages(spark):
     folder = data_folder("sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")

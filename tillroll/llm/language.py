@@ -162,14 +162,16 @@ def fit_on_sample(labelled: DataFrame, rows_per_language: int = 200, most_chars:
 
 
 def detect_languages(docs: DataFrame, model: WordTagger, carried: list[str] | None = None) -> DataFrame:
-    """The ``carried`` columns of ``docs`` (default: all) with ``lang_pred, score, runs``, found from ``text`` alone.
+    """The ``carried`` columns of ``docs`` (default: all) with ``lang_pred, score, runs, confidence``, found from ``text`` alone.
 
-    Carried columns of these three names are replaced.
+    Carried columns of these four names are replaced.
 
     ``runs`` lists the stretches of words in one language, as ``lang`` and number of
     ``words``. ``lang_pred`` has the largest share of the text's letters, by the words'
-    probabilities, and ``score`` (0 to 1) is that share. Texts that are NULL or have no
-    letter are ``und`` with score 0, and so is everything if the model knows no language.
+    probabilities, and ``score`` (0 to 1) is that share. ``confidence`` (0 to 1) is the
+    probability of each word's own likeliest language, averaged over the letters, so it is
+    high for clear text in several languages too. Texts that are NULL or have no
+    letter are ``und`` with score and confidence 0, and so is everything if the model knows no language.
     Every row gives one row, repeated ones too. All words count; they are labelled in
     chains of up to ``CHAIN_WORDS``, in slices of a few MB, without a shuffle.
     """
@@ -182,25 +184,30 @@ def detect_languages(docs: DataFrame, model: WordTagger, carried: list[str] | No
             text_of = np.repeat(np.arange(part.num_rows), seen.per_text)
             share = np.zeros((part.num_rows, len(names)))
             best_word = np.zeros(len(text_of), np.int64)
+            sure = np.zeros(part.num_rows)
             if model.languages and len(text_of):
                 found, _ = model.marginals(model.word_scores(seen), chains(seen.per_text))
                 best_word = found.argmax(1)
+                sure = np.bincount(text_of, weights=found.max(1) * seen.letters[seen.which], minlength=part.num_rows)
                 for k in range(found.shape[1]):
                     share[:, k] = np.bincount(text_of, weights=found[:, k] * seen.letters[seen.which], minlength=part.num_rows)
             lettered = part["lettered"].to_numpy(zero_copy_only=False).astype(bool) & (share.sum(1) > 0)
             best = np.where(lettered, share.argmax(1), len(names) - 1)
             score = np.where(lettered, share.max(1) / np.maximum(share.sum(1), 1e-9), 0.0)
+            confidence = np.where(lettered, sure / np.maximum(share.sum(1), 1e-9), 0.0)
             new = np.flatnonzero(np.r_[True, (np.diff(text_of) != 0) | (np.diff(best_word) != 0)][:len(best_word)])
             runs = pa.StructArray.from_arrays(
                 [names.take(pa.array(best_word[new])), pa.array(np.diff(np.r_[new, len(best_word)]), pa.int32())],
                 fields=list(run_type))
             edges = pa.array(np.searchsorted(text_of[new], np.arange(part.num_rows + 1)), pa.int32())
             yield pa.record_batch({"row": part["row"], "lang_pred": names.take(pa.array(best)),
-                                   "score": pa.array(np.clip(score, 0, 1)), "runs": pa.ListArray.from_arrays(edges, runs)})
+                                   "score": pa.array(np.clip(score, 0, 1)), "runs": pa.ListArray.from_arrays(edges, runs),
+                                   "confidence": pa.array(np.clip(confidence, 0, 1))})
 
-    names_out = [c for c in carried or docs.columns if c not in ("lang_pred", "score", "runs")]
+    names_out = [c for c in carried or docs.columns if c not in ("lang_pred", "score", "runs", "confidence")]
     columns = docs.select(F.struct(*[F.col(f"`{c}`") for c in names_out]).alias("row"), F.lower("text").alias("text"),
                           F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     schema = StructType([columns.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType()),
-                         StructField("runs", ArrayType(StructType([StructField("lang", StringType()), StructField("words", IntegerType())])))])
-    return columns.mapInArrow(detect, schema).select(*[F.col(f"row.`{c}`").alias(c) for c in names_out], "lang_pred", "score", "runs")
+                         StructField("runs", ArrayType(StructType([StructField("lang", StringType()), StructField("words", IntegerType())]))),
+                         StructField("confidence", DoubleType())])
+    return columns.mapInArrow(detect, schema).select(*[F.col(f"row.`{c}`").alias(c) for c in names_out], "lang_pred", "score", "runs", "confidence")
