@@ -38,9 +38,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words between white space: byte starts, byte ends, and the ``n + 1`` offsets of each text's words."""
-    solid = (data != 32) & ((data < 9) | (data > 13))
+def words(data: np.ndarray, offsets: np.ndarray, solid: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words between white space: byte starts, byte ends, and the ``n + 1`` offsets of each text's words.
+
+    ``solid`` says which bytes belong to words, if not all but white space do.
+    """
+    if solid is None:
+        solid = (data != 32) & ((data < 9) | (data > 13))
     first, last = solid.copy(), solid.copy()
     first[1:] &= ~solid[:-1]
     last[:-1] &= ~solid[1:]
@@ -52,6 +56,20 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, of_text: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """The words of each text that are to ``keep``, joined by one space."""
+    kept = np.flatnonzero(keep)
+    sizes = ends[kept] - starts[kept] + 1
+    out = np.append(data, np.uint8(32))[ranges(starts[kept], sizes)]
+    after = np.cumsum(sizes)
+    out[after - 1] = 32
+    edges = np.r_[0, after][np.searchsorted(kept, of_text)]
+    last = edges[1:][edges[1:] > edges[:-1]] - 1   # no space after the last word of a text
+    edges -= np.searchsorted(last, edges)
+    out = np.delete(out, last)
+    return pa.LargeStringArray.from_buffers(len(of_text) - 1, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(out)).cast(pa.string())
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each 64-bit number."""
     x = x.astype(np.uint64, copy=True)

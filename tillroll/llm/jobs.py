@@ -15,11 +15,13 @@ from tillroll.llm import (
     disclosure,
     exact_copies,
     language,
+    lexical_search,
     line_repeats,
     mixing,
     near_copies,
     piece_codec,
     repeated_bytes,
+    repeated_passages,
     token_counts,
     vector_copies,
 )
@@ -86,3 +88,17 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that stand earlier in the corpus."""
     docs = read_table(spark, folder, "documents")
     return repeated_bytes.removal_digests(repeated_bytes.drop_repeated_bytes(docs, carried=["doc_id"]))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item, to find leaked ones."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 13 or more words that stand in an earlier one.
+
+    Columns: ``doc_id, n_words, n_removed, kept_sha256``.
+    """
+    left = repeated_passages.drop_repeated_passages(read_table(spark, folder, "documents"), carried=["doc_id"])
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
