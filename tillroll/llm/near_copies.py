@@ -18,7 +18,7 @@ from tillroll.plans.workspace import new_folder
 SHINGLE_WORDS = 5
 BANDS, BAND_DARTS = 24, 5   # two texts of similarity 0.8 share no band with probability 7e-5
 COORDINATES = BANDS * BAND_DARTS
-PART_TEXTS = 1024   # texts of a bucket that a task holds at a time
+PART_TEXTS, PART_BYTES = 1024, 2 << 20   # texts of a bucket that a task holds at a time, and their size
 SKETCH_LONGS = -(-COORDINATES // 16)   # four bits of every dart
 
 
@@ -193,7 +193,8 @@ class _Bucket:
 def _links_between_classes(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Links ``a, b`` between different classes (``root``) within the buckets (``band``, ``key``) of ``members``."""
     place = ["band", "key"]
-    sizes = members.groupBy(*place).agg(F.ceil(F.count("*") / PART_TEXTS).alias("n_parts"))
+    sizes = members.join(texts.select("content", "n_bytes"), "content").groupBy(*place).agg(
+        F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("n_bytes") / PART_BYTES)).alias("n_parts"))
     rows = members.join(sizes, place).join(texts.select("content", "text"), "content")
     placed = place_in_parts(rows, place, "content", F.col("n_parts"), F.lit(True))
 
@@ -230,7 +231,7 @@ def _rooted(docs: DataFrame, threshold: float, wordless: Column) -> DataFrame:
     wanted = buckets.groupBy("content").agg(F.first("first").alias("first"), F.sum("members").alias("popularity"))
     rows = docs.select(F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"), F.lower("text").alias("text"))
     (wanted.join(rows, F.col("first.doc_id").eqNullSafe(F.col("row_id")) & (F.col("first.text_hash") == F.col("row_hash")))
-     .dropDuplicates(["content"]).select("content", "text").write.parquet(f"{folder}/texts"))
+     .dropDuplicates(["content"]).select("content", "text", F.octet_length("text").alias("n_bytes")).write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
 
     ranked = buckets.join(wanted.select("content", "popularity"), "content")
@@ -289,13 +290,11 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     first = rooted.groupBy("root").agg(F.min("place").alias("place")).select("place.doc_id", "place.text_hash", F.lit(1).alias("first"))
     # Rows are told apart by doc_id and text only, so repeated ones are thinned out afterwards.
     rows = rooted.select("place.doc_id", "place.text_hash", F.lit(0).alias("first")).union(first)
-    touched = (rows.groupBy(F.col("doc_id").alias("touched_id"), F.col("text_hash").alias("touched_hash"))
+    touched = (rows.groupBy("doc_id", "text_hash")
                .agg(F.max("first").alias("stays"), F.count_if(F.col("first") == 0).alias("times")).where("stays = 0 OR times > 1").checkpoint())
-
-    def is_touched(text_hash: Column) -> Column:
-        return F.col("doc_id").eqNullSafe(F.col("touched_id")) & (text_hash == F.col("touched_hash"))
-
-    single = docs.join(touched, is_touched(F.xxhash64("text")), "left_anti")
-    repeated = docs.join(touched.where("stays = 1"), is_touched(F.xxhash64("text")), "left_semi")
-    key = "_text_hash"
-    return single.union(repeated.withColumn(key, F.xxhash64("text")).dropDuplicates(["doc_id", key]).drop(key))
+    # The columns of docs stay in a struct here, whatever their names.
+    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_hash"))
+    is_touched = F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))
+    single = held.join(touched, is_touched, "left_anti")
+    repeated = held.join(touched.where("stays = 1"), is_touched, "left_semi").dropDuplicates(["own_id", "own_hash"])
+    return single.union(repeated).select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns])

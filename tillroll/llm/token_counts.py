@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.arrow_text import text_slices
 
+SLICE_BYTES = 4 << 20   # larger slices repeat fewer pre-tokens
 # The split pattern of byte-level BPE vocabularies of this kind.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -69,7 +70,7 @@ def token_counts(docs: DataFrame, path: str, limit: int = 512) -> DataFrame:
     and memory is bounded by the slice and the longest text.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, most=SLICE_BYTES):
             n = count_pieces(part["text"].to_pylist(), path)
             sizes = pc.binary_length(part["text"]).fill_null(0).cast(pa.int64())
             yield pa.record_batch({"doc_id": part["doc_id"], "n_bytes": sizes, "n_tokens": pa.array(n),
