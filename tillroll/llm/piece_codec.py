@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import heapq
 import itertools
 import re
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from tillroll.llm.arrow_text import ranges, text_slices
 
 SPACE = "▁"   # how the vocabulary writes a space
 NO_RANK = np.iinfo(np.int32).max
+LONG_WORD = 512   # characters from which on a word is merged rank by rank
 
 
 class PairTable:
@@ -88,6 +90,7 @@ class PieceCodec:
             self.one_by_one[part[self.rank[part] >= self.rank[merged]]] = True
         scores, times = np.unique(self.rank[plain], return_counts=True)
         self.one_by_one[:-1] |= np.isin(self.rank[:-1], scores[times > 1])
+        self.longest = max(len(p) for p in ids)
         self.as_bytes = [p.replace(SPACE, " ").encode() for p in pieces]
         for i in range(size):
             if library.is_byte(i):
@@ -105,7 +108,9 @@ class PieceCodec:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         symbols = self.letters[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
         owner = np.repeat(np.arange(len(words)), lengths)
-        done: list[tuple[np.ndarray, np.ndarray]] = []
+        long = (lengths >= LONG_WORD)[owner]
+        done = [self._merge_by_rank(symbols[long], owner[long])] if long.any() else []
+        symbols, owner = symbols[~long], owner[~long]
         joined = np.full(len(symbols), -1, np.int32)   # what each symbol and the next one merge into
         self._join(symbols, owner, joined, np.arange(len(symbols) - 1))
         while len(symbols):
@@ -133,6 +138,80 @@ class PieceCodec:
         order = np.argsort(owner, kind="stable")
         return self._with_bytes(owner[order], symbols[order], len(words))
 
+    def _merge_by_rank(self, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Merges the pairs of long words in the order of their ranks; returns the owners and symbols left.
+
+        A merged symbol is skipped by links between its neighbours, and only the pairs beside it are looked up anew, so the
+        work does not grow with the square of a word's length. All pairs of the best rank are
+        merged at once, but for those close behind one after which a better merge comes up.
+        That merge and what follows from it stay within one piece, so farther ones can't be touched.
+        """
+        n = len(symbols)
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        alive, joined = np.ones(n, bool), np.full(n, -1, np.int32)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def look_up(at: np.ndarray) -> None:
+            joined[at] = -1
+            at = at[after[at] < n]
+            right = after[at]
+            fit = (owner[at] == owner[right]) & (symbols[at] >= 0) & (symbols[right] >= 0)
+            at, right = at[fit], right[fit]
+            joined[at] = self.pairs.get(symbols[at].astype(np.int64) * self.size + symbols[right])
+            wait(at[joined[at] >= 0])
+
+        def wait(at: np.ndarray) -> None:
+            rank = self.rank[joined[at]]
+            order = np.argsort(rank, kind="stable")
+            for part in np.split(at[order], np.flatnonzero(np.diff(rank[order])) + 1) if len(at) else ():
+                best = int(self.rank[joined[part[0]]])
+                if best not in waiting:
+                    waiting[best] = []
+                    heapq.heappush(ranks, best)
+                waiting[best].append(part)
+
+        def brings_better(at: np.ndarray, rank: int) -> np.ndarray:
+            """Whether a merge at each place may bring up a pair of the same or a better rank."""
+            merged, left, right = joined[at], before[at], after[after[at]]
+            out = np.zeros(len(at), bool)
+            has_left, has_right = np.flatnonzero(left >= 0), np.flatnonzero(right < n)
+            pairs = [(has_left, symbols[left[has_left]], merged[has_left]), (has_right, merged[has_right], symbols[right[has_right]])]
+            # The neighbour may be a pair of this rank too, and be merged just before.
+            far_left = np.where(left >= 0, before[left], -1)
+            twice = np.flatnonzero((far_left >= 0) & (self.rank[joined[far_left]] == rank))
+            pairs.append((twice, joined[far_left[twice]], merged[twice]))
+            for which, a, b in pairs:
+                known = (a >= 0) & (b >= 0)
+                found = self.pairs.get(a[known].astype(np.int64) * self.size + b[known])
+                out[which[known]] |= self.rank[found] <= rank
+            return out
+
+        look_up(np.arange(n))
+        while ranks:
+            rank = heapq.heappop(ranks)
+            at = np.unique(np.concatenate(waiting.pop(rank)))
+            at = at[alive[at] & (self.rank[joined[at]] == rank)]
+            if not len(at):
+                continue
+            new_run = np.r_[True, after[at[:-1]] != at[1:]]
+            run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(at)), 0))
+            second = (np.arange(len(at)) - run_start) % 2 == 1   # overlaps the pair before
+            later, at = at[second], at[~second]
+            opens = np.flatnonzero(self.one_by_one[joined[at]])
+            opens = opens[brings_better(at[opens], rank)]
+            latest = np.r_[-1, opens][np.searchsorted(opens, np.arange(len(at)))]
+            close = (latest >= 0) & (at - at[latest] < 4 * self.longest)
+            later, at = np.r_[later, at[close]], at[~close]
+            right = after[at]
+            symbols[at], alive[right] = joined[at], False
+            after[at] = after[right]
+            linked = after[at] < n
+            before[after[at[linked]]] = at[linked]
+            wait(later[alive[later]])
+            look_up(np.unique(np.r_[at, before[at][before[at] >= 0]]))
+        return owner[alive], symbols[alive]
+
     def _join(self, symbols: np.ndarray, owner: np.ndarray, joined: np.ndarray, at: np.ndarray) -> None:
         """Sets ``joined`` anew at the given places."""
         joined[at] = -1
