@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrow_text import text_slices
+from tillroll.llm.joining import broadcast_if_short
 
 KINDS = ["email", "ip", "card", "phone", "term"]
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -20,8 +22,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
+# Scripts written without spaces between words (Thai to Burmese, Khmer, Japanese and Chinese), where a run of letters is no word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 SPAN_TYPE = "array<struct<kind: string, start: int, end: int>>"
-BROADCAST_ROWS = 500_000
 LEAST_TOGETHER = 0.5   # of the texts with a telling word, how many hold the entity at least
 
 
@@ -67,20 +70,17 @@ def _entities(text: str) -> list[str]:
     return list(found)
 
 
-def _words(text: str) -> dict[str, bool]:
-    """The different words of the text in lower case, and whether each is written like a name somewhere: not with a small letter first."""
-    found: dict[str, bool] = {}
-    for word in WORD.findall(text):
-        found[word.lower()] = found.get(word.lower(), False) or not word[0].islower()
+def _words(text: str, entities: list[str]) -> dict[str, tuple[bool, int]]:
+    """The different words of the text in lower case: whether each is part of an address's name, and a hash of the words beside it."""
+    named = {part for e in entities if e.startswith("email:") for part in WORD.findall(e[6:e.index("@")])}
+    spelled = [w.lower() for w in WORD.findall(text)]
+    found: dict[str, tuple[bool, int]] = {}
+    for before, word, after in zip(["", *spelled], spelled, [*spelled[1:], ""]):
+        if word not in found and not UNSPACED.search(word):
+            found[word] = word in named, zlib.crc32(f"{before} {after}".encode())
     return found
 
 
-def _broadcast_if_short(rows: DataFrame, entries: str = "count(*)") -> DataFrame:
-    """``rows``, stored, and sent to every task if they hold few ``entries``; otherwise joins shuffle both sides."""
-    rows = rows.checkpoint()
-    return F.broadcast(rows) if (rows.select(F.expr(entries)).first()[0] or 0) <= BROADCAST_ROWS else rows
-
-
 def disclosing_terms(docs: DataFrame, share: float = 0.8) -> DataFrame:
     """``text_hash, terms``: the words of each text that give away a protected entity.
 
@@ -90,52 +90,58 @@ def disclosing_terms(docs: DataFrame, share: float = 0.8) -> DataFrame:
     with that entity only. Words that reach ``share`` of it are disclosing, in whichever
     document they stand. As that alone asks less of a word the more documents there are, at
     least ``LEAST_TOGETHER`` of the word's texts must hold the entity too, however large the
-    collection is. Equal texts count once, so copies are no evidence. Words are compared in
-    lower case.
+    collection is. Words are compared in lower case. Runs of letters in scripts without
+    spaces between words are never taken for one.
 
     About half of all words of a large collection occur in one text only, and chance puts
-    some beside every entity. A word that shares a single text with the entity therefore
-    counts only if it is written like a name there.
+    some beside every entity, so one sighting is no evidence. Neither are copies: equal texts
+    count once, and in two texts at least the word must stand between different words. A
+    word that is itself part of the address (``ada`` in ``ada.l@mail.example``) needs no second text.
     """
     columns = docs.select(F.xxhash64("text").alias("text_hash"), "text").where("text IS NOT NULL")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            rows = [(h, found, _words(t)) for t, h in zip(part["text"].to_pylist(), part["text_hash"].to_pylist()) if (found := _entities(t))]
+            rows = [(h, found, _words(t, found)) for t, h in zip(part["text"].to_pylist(), part["text_hash"].to_pylist()) if (found := _entities(t))]
             text_hash, entities, words = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch({"text_hash": pa.array(text_hash, pa.int64()), "entities": pa.array(entities, pa.list_(pa.string())),
                                    "words": pa.array([list(w) for w in words], pa.list_(pa.string())),
-                                   "named": pa.array([list(w.values()) for w in words], pa.list_(pa.bool_()))})
+                                   "named": pa.array([[x for x, _ in w.values()] for w in words], pa.list_(pa.bool_())),
+                                   "beside": pa.array([[x for _, x in w.values()] for w in words], pa.list_(pa.int64()))})
 
-    holding = (columns.mapInArrow(gather, "text_hash long, entities array<string>, words array<string>, named array<boolean>")
+    holding = (columns.mapInArrow(gather, "text_hash long, entities array<string>, words array<string>, named array<boolean>, beside array<long>")
                .dropDuplicates(["text_hash"]).checkpoint())
     texts = columns.groupBy("text_hash").agg(F.count("*").alias("copies")).checkpoint()
     n = texts.count()
     # Counted per word before the join, so that its rows are words and not their places in the corpus.
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{Nl}\p{No}]+"))).alias("term")
-    copied = _broadcast_if_short(texts.where("copies > 1"))
+    between = r"[^\p{L}\p{Nl}\p{No}]+"
+    # A capital I with a dot becomes two characters in lower case, of which the second is no letter, so such texts are split first.
+    split = F.when(F.contains("text", F.lit("\u0130")), F.transform(F.split("text", between), F.lower)).otherwise(F.split(F.lower("text"), between))
+    words = F.explode(F.array_distinct(split)).alias("term")
+    copied = broadcast_if_short(texts.where("copies > 1"))
     spread = (columns.join(copied, "text_hash", "left").select(words, (1 / F.coalesce("copies", F.lit(1))).alias("part"))
               .groupBy("term").agg(F.round(F.sum("part")).alias("term_texts")))
 
-    placed = holding.select("text_hash", F.explode(F.arrays_zip("words", "named")).alias("word")).select(
-        "text_hash", F.col("word.words").alias("term"), F.col("word.named").alias("named"))
+    placed = holding.select("text_hash", F.explode(F.arrays_zip("words", "named", "beside")).alias("word")).select(
+        "text_hash", F.col("word.words").alias("term"), F.col("word.named").alias("named"), F.col("word.beside").alias("beside"))
     # A word shares no more texts with one entity than with all of them, which rules out most words early.
     some = placed.groupBy("term").agg(F.count("*").alias("held"), F.max("named").alias("ever_named")).where("held > 1 OR ever_named")
     likely = some.join(spread, "term").where(F.col("held") >= LEAST_TOGETHER * F.col("term_texts")).select("term", "held", "term_texts")
     found = holding.select("text_hash", F.explode("entities").alias("entity"))
     # Entities in the same texts are told by the same words, so one of them is enough.
     entities = found.groupBy("entity").agg(F.count("*").alias("entity_texts"), F.bit_xor("text_hash").alias("place"))
-    groups = found.join(_broadcast_if_short(entities), "entity").select("text_hash", "entity_texts", "place").distinct()
-    together = (placed.join(_broadcast_if_short(likely), "term").join(groups, "text_hash")
+    groups = found.join(broadcast_if_short(entities), "entity").select("text_hash", "entity_texts", "place").distinct()
+    together = (placed.join(broadcast_if_short(likely), "term").join(groups, "text_hash")
                 .where(F.col("entity_texts") >= LEAST_TOGETHER * F.col("term_texts"))
-                .groupBy("term", "held", "term_texts", "entity_texts", "place").agg(F.count("*").alias("together"), F.max("named").alias("named")))
+                .groupBy("term", "held", "term_texts", "entity_texts", "place").agg(F.count("*").alias("together"), F.max("named").alias("named"),
+                     (F.min("beside") != F.max("beside")).alias("apart")))
     reveals = F.log(F.col("together") * n / (F.col("term_texts") * F.col("entity_texts")))
-    telling = (together.where("together > 1 OR named").where(F.col("together") >= LEAST_TOGETHER * F.col("term_texts"))
+    telling = (together.where("apart OR named").where(F.col("together") >= LEAST_TOGETHER * F.col("term_texts"))
                .where((reveals > 0) & (reveals >= share * F.log(n / F.col("entity_texts"))))
                .select("term", (F.col("held") < F.col("term_texts")).alias("elsewhere")).distinct().checkpoint())
     # Most of these words stand in no other texts than those with entities; only for the rest are all texts read again.
-    inside = placed.join(_broadcast_if_short(telling.where("NOT elsewhere")), "term").select("text_hash", "term")
-    anywhere = columns.select("text_hash", words).join(_broadcast_if_short(telling.where("elsewhere")), "term").select("text_hash", "term")
+    inside = placed.join(broadcast_if_short(telling.where("NOT elsewhere")), "term").select("text_hash", "term")
+    anywhere = columns.select("text_hash", words).join(broadcast_if_short(telling.where("elsewhere")), "term").select("text_hash", "term")
     return inside.union(anywhere).groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
 
 
@@ -153,7 +159,7 @@ def find_personal_data(docs: DataFrame, share: float = 0.8, carried: list[str] |
     names = [c for c in carried or docs.columns if c != "spans"]
     telling = disclosing_terms(docs, share).select(F.col("text_hash").alias("telling_hash"), F.array_sort("terms").alias("telling_terms"))
     rows = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"))
-    telling = _broadcast_if_short(telling, "sum(size(telling_terms))")
+    telling = broadcast_if_short(telling, "sum(size(telling_terms))")
     joined = rows.join(telling, F.xxhash64("text") == F.col("telling_hash"), "left")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
