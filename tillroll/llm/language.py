@@ -148,15 +148,15 @@ def train_tagger(texts: list[str], langs: list[str], rounds: int = 15, rate: flo
 def fit_on_sample(labelled: DataFrame, rows_per_language: int = 200, most_chars: int = 20_000) -> WordTagger:
     """Train on a bounded sample of ``labelled`` (``doc_id, text, lang``).
 
-    Per language the first ``rows_per_language`` rows in the order of a hash of ``doc_id``,
-    among texts of at most ``most_chars`` characters, come to Spark's driver. Rows without
-    language or text are left out.
+    Per language ``rows_per_language`` rows in the order of a hash of ``doc_id`` come to
+    Spark's driver, first those with at most ``most_chars`` characters. Of longer texts, which
+    count only where there are not enough others, the first ``most_chars`` characters are
+    learned from. Rows without language or text are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    order = Window.partitionBy("lang").orderBy(F.length("text") > most_chars, F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
     sample = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-              .where(F.length("text") <= most_chars)
               .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows_per_language)
-              .select("lang", F.lower("text").alias("text"), "doc_id").collect())
+              .select("lang", F.lower(F.left("text", F.lit(most_chars))).alias("text"), "doc_id").collect())
     sample.sort(key=lambda r: (r["lang"], str(r["doc_id"]), r["text"]))
     return train_tagger([r["text"] for r in sample], [r["lang"] for r in sample])
 
