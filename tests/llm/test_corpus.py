@@ -100,6 +100,23 @@ def test_repeated_lines(spark):
     assert got == {1: ("a\nb\n\nc\nd", 0), 2: ("x\ny", 3), 3: ("a\nb", 0), None: ("z", 4), 4: (None, 0), 5: ("q\n", 5)}
 
 
+def test_repeated_lines_against_all_windows(spark):
+    rng = random.Random(13)
+    texts = [(i, "\n".join(rng.choice(["a", " b", "c ", "", "d", "e"]) for _ in range(rng.randint(0, 9)))) for i in range(120)]
+    seen, want = set(), {}
+    for i, text in texts:
+        lines, gone = text.split("\n"), set()
+        solid = [k for k, line in enumerate(lines) if line.strip(" ")]
+        for at in range(len(solid) - 2):
+            window = tuple(lines[k].strip(" ") for k in solid[at:at + 3])
+            if window in seen:
+                gone.update(solid[at:at + 3])
+            seen.add(window)
+        want[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone)
+    out = line_repeats.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in out} == want
+
+
 def test_repeated_lines_keeps_rows_and_columns(odd):
     out = line_repeats.drop_repeated_lines(odd)
     assert out.columns == [*odd.columns, "lines_removed"] and out.count() == len(odd_documents())
@@ -139,6 +156,28 @@ def test_one_of_repeated_rows_stays(spark):
     assert Counter(map(tuple, near_copies.drop_near_copies(docs).collect())) == Counter([(1, text), (None, "b c"), (3, "d e"), (4, None)])
 
 
+def test_dropping_near_copies_takes_any_column_names(odd):
+    docs = odd.select("*", *[F.lit(1).alias(c) for c in ("row", "own_id", "own_hash", "text_hash", "touched_id", "_text_hash")])
+    out = near_copies.drop_near_copies(docs)
+    assert out.columns == docs.columns and out.count() == near_copies.drop_near_copies(odd).count()
+
+
+def test_long_texts_of_a_bucket_come_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "PART_BYTES", 20_000)
+    rng = random.Random(11)
+    base = prose(rng, "aa", 900).split(" ")
+    rows = []
+    for i in range(40):
+        text = list(base)
+        for k in rng.sample(range(900), 12 + i % 9):
+            text[k] = prose(rng, "bb", 1)
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    in_parts = sorted(map(tuple, near_copies.near_copy_classes(docs).collect()))
+    monkeypatch.setattr(near_copies, "PART_BYTES", 1 << 30)
+    assert in_parts == sorted(map(tuple, near_copies.near_copy_classes(docs).collect()))
+
+
 def test_copies_emptied_line_by_line_leave_one_text(spark):
     text = "\n".join(prose(random.Random(k), "aa", 8) for k in range(5))
     docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
@@ -200,6 +239,17 @@ def test_piece_ids_equal_the_library(spark):
     digest = piece_codec.round_trip_digests(docs, path).collect()
     assert {r.doc_id: r.ids_sha256 for r in digest} == {i: hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest() for i, x in want.items()}
     assert {r.doc_id: r.n_tokens for r in digest} == {i: len(x) for i, x in want.items()}
+    assert {r.doc_id: r.decoded_sha256 for r in digest} == {i: hashlib.sha256(library.decode(x).encode()).hexdigest() for i, x in want.items()}
+
+
+def test_long_words_give_the_same_pieces(monkeypatch):
+    path, texts = jobs.tokenizer_file("piece_bpe_32k.model"), [t for t in awkward_texts() if t]
+    library, rng = sentencepiece.SentencePieceProcessor(model_file=path), random.Random(6)
+    texts += ["".join(rng.choices("thenandi(){}=;+0", k=3000)) for _ in range(20)] + ["internationalization" * 500]
+    monkeypatch.setattr(piece_codec, "LONG_WORD", 1)   # every word takes the path of long ones
+    ids, n_ids, _ = piece_codec.codec(path).encode(texts, end=False)
+    edges = np.cumsum(n_ids)[:-1]
+    assert [x.tolist() for x in np.split(ids, edges)] == [library.encode(t) for t in texts]
 
 
 def test_token_counts_equal_the_library(spark):
@@ -233,6 +283,13 @@ def test_documents_in_several_languages_stay(spark):
     assert {r.doc_id for r in unlabelled.collect()} == {*range(60), 100, 103}
 
 
+def test_a_language_known_from_long_texts_only_is_learned(spark):
+    rng = random.Random(14)
+    rows = [(i, prose(rng, "aa", 40), "aa") for i in range(20)] + [(100 + i, prose(rng, "bb", 6000), "bb") for i in range(3)]
+    model = language.fit_on_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "bb"]
+
+
 def test_held_out_languages(spark):
     folder = data_folder("sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
@@ -257,7 +314,7 @@ def test_personal_data_and_telling_words(spark):
 def test_names_beside_rare_addresses(spark):
     # Names and addresses are made up for this test.
     rng = random.Random(7)
-    rows = [(1, f"Brunhilde {prose(rng, 'aa', 30)} b.x@mail.example"), (2, "ask brunhilde"),
+    rows = [(1, f"Brunhilde {prose(rng, 'aa', 30)} brunhilde.x@mail.example"), (2, "ask brunhilde"),
             (3, f"{prose(rng, 'aa', 9)} Waldtraut {prose(rng, 'aa', 9)} w.y@mail.example"), (4, f"w.y@mail.example {prose(rng, 'bb', 30)} waldtraut"),
             (5, "Ortrun o.z@mail.example"), *[(i, f"ortrun {prose(rng, 'bb', 9)}") for i in range(6, 9)]]
     rows += [(i, prose(rng, "aa", 20)) for i in range(10, 90)] + [(i, "ask brunhilde") for i in range(90, 95)]
@@ -266,6 +323,43 @@ def test_names_beside_rare_addresses(spark):
     assert {i: t for i, t in terms.items() if t} == {1: ["Brunhilde"], 3: ["Waldtraut"], 4: ["waldtraut"], **{i: ["brunhilde"] for i in (2, *range(90, 95))}}
 
 
+def test_clean_words_beside_an_address_stay(spark):
+    # The names, the address and the Chinese sentence are made up for this test.
+    rng = random.Random(8)
+    chinese, rare = "今天天气很好，我们去公园散步。", "Xylograph stands at the start of a sentence. Its author"
+    rows = [(1, f"{chinese} m.n@mail.example"), (2, f"{chinese}\n{prose(rng, 'aa', 5)} m.n@mail.example"), (3, f"{rare} r.s@mail.example")]
+    rows += [(i, f"{rare} t.u@mail.example {prose(rng, 'bb', 20)}") for i in (4, 5)]   # a shared passage is no evidence
+    rows += [(i, f"{prose(rng, 'aa', 6)} İbrahim {prose(rng, 'aa', 6)} i.k@mail.example") for i in (6, 7)]
+    rows += [(i, prose(rng, "cc", 20)) for i in range(10, 90)]
+    out = {r.doc_id: r for r in disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    terms = {i: [r.text[s.start:s.end] for s in r.spans if s.kind == "term"] for i, r in out.items()}
+    assert {i: t for i, t in terms.items() if t} == {6: ["İbrahim"], 7: ["İbrahim"]}
+
+
+def test_base_spans_equal_the_patterns():
+    # Random characters that make many near misses of addresses and numbers.
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    ip, card = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), re.compile(r"[0-9]([\x20-]?[0-9])+")
+    phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if k % 2 == 0 else sum(map(int, str(2 * int(d)))) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    def plain(text: str) -> list:
+        digits = lambda m: "".join(c for c in m[0] if c.isdigit())
+        found = [("email", *m.span()) for m in email.finditer(text)]
+        found += [("ip", *m.span()) for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        found += [("card", *m.span()) for m in card.finditer(text) if 12 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        found += [("phone", *m.span()) for m in phone.finditer(text) if 9 <= len(digits(m)) <= 15]
+        return sorted(found, key=lambda s: (s[1], disclosure.KINDS.index(s[0])))
+
+    rng = random.Random(12)
+    for alphabet in ("ab@.1-", "12.", "0123456789 -", "+1 ().-23", "a1@. +-2"):
+        for _ in range(4000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(1, 40)))
+            assert disclosure.personal_spans(text) == plain(text), text
+
+
 def test_a_word_mostly_seen_elsewhere_stays_in_large_collections(spark):
     # The names and the address are made up for this test.
     rng = random.Random(6)
