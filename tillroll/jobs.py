@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import (
     approximate,
@@ -21,6 +22,7 @@ from tillroll.operators import (
     deliveries,
     hierarchy,
     mining,
+    pricing,
     quality,
     returns,
     sales,
@@ -30,6 +32,8 @@ from tillroll.operators.lookups import with_calendar
 from tillroll.plans import loading, nightly
 from tillroll.plans import tables as sinks
 from tillroll.plans.batches import UpsertTarget
+from tillroll.plans.versions import VersionedStore
+from tillroll.plans.withdrawal import changed_groups, store_merged, withdraw_files
 from tillroll.plans.workspace import new_database, new_folder
 from tillroll.schemas import AVERAGE_COSTS, POS_LINE_COLUMNS, PRODUCT_HIERARCHY, TRANSACTIONS
 from tillroll.sources import landing
@@ -553,3 +557,32 @@ def strict_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
             log.warning("run %d stopped: %s", run, fault)
         rows += [(run, *size) for size in nightly.table_sizes(spark, database, f"{database}_stages")]
     return spark.createDataFrame(rows, "run int, table_name string, rows_after bigint")
+
+
+# ---------------------------------------------------------------- prices, refunds and withdrawn files
+
+def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """How each SKU's weekly units react to its price."""
+    return pricing.price_elasticity(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"))
+
+
+def unusual_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds far above what is usual at their site."""
+    return returns.unusual_refunds(_t(spark, folder, "pos_lines"))
+
+
+def withdraw_delivered_files(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
+    """The rollup groups that change when ``files`` are taken back out of the merged transactions.
+
+    By default these are all correction files (``_c.dlm``) and the file with most rows.
+    """
+    lines = _t(spark, folder, "pos_lines")
+    by_file = lines.groupBy("src_file").agg(F.count("*").alias("n"))
+    if files is None:
+        largest = by_file.orderBy(F.desc("n"), "src_file").limit(1)
+        wrong = by_file.where(F.col("src_file").endswith("_c.dlm")).union(largest)
+    else:
+        wrong = by_file.where(F.col("src_file").isin(files))
+    store = VersionedStore(spark, new_folder(spark, "merged"))
+    before = store_merged(store, lines)
+    return changed_groups(store, before, withdraw_files(store, wrong))

@@ -26,7 +26,7 @@ def _sale_keys(lines: DataFrame) -> DataFrame:
 
 
 def _returns_joined(lines: DataFrame, how: str) -> DataFrame:
-    returns = lines.filter(is_return()).withColumn("_ref_line", F.trim("original_line_id"))
+    returns = lines.filter(is_return()).withColumn("_ref_line", trimmed("original_line_id"))
     sales = _sale_keys(lines)
     cond = (returns["original_order_id"] == sales["_s_order"]) & (returns["_ref_line"] == sales["_s_line"])
     return returns.join(sales, cond, how)
@@ -145,3 +145,42 @@ g AS (SELECT s.order_id, s.line_id, s.sku_id, s.n AS sold_units, s.v AS sold_dol
       WHERE s.t = 'sale' AND r.t = 'return' AND trim(r.original_order_id) <> '' GROUP BY ALL)
 SELECT *, COALESCE(returned_units > sold_units, FALSE) OR COALESCE(refunded_dollars > sold_dollars, FALSE) AS over_refunded FROM g
 """
+
+
+UNUSUAL_SCORE = 3.5
+_SPREAD = 1.4826   # makes the median distance comparable to a standard deviation
+
+
+def unusual_refunds(lines: DataFrame) -> DataFrame:
+    """Refunds far above what is usual at their site, with the usual refund there and how far above it they are.
+
+    Works on the current row of every order line, so redelivered rows count once. The
+    logarithms of a site's refunds are compared with their median, in units of their median
+    distance from it, which a few very large refunds can't shift. Sites where that distance
+    is 0 have no unusual refunds. A NULL site is a site of its own.
+
+    Medians are taken over the counts of equal refunds, so a busy site is a list of amounts and not of rows.
+    """
+    refund = (-read_decimal("sales_dollars")).cast("decimal(18,4)")
+    refunds = (transactions_upsert(lines).where(is_return()).select("order_id", "line_id", "pos_site_id", "sku_id", refund.alias("refund"))
+               .where("refund > 0").withColumn("size", F.log(F.col("refund").cast("double"))))
+    amounts = refunds.groupBy("pos_site_id", "size").agg(F.count("*").alias("times"))
+    middles = amounts.groupBy(F.col("pos_site_id").alias("m_site")).agg(F.percentile("size", 0.5, F.col("times")).alias("middle"))
+    away = amounts.join(middles, F.col("pos_site_id").eqNullSafe(F.col("m_site"))).withColumn("away", F.abs(F.col("size") - F.col("middle")))
+    usual = (away.groupBy(F.col("pos_site_id").alias("u_site"), "middle")
+             .agg((_SPREAD * F.percentile("away", 0.5, F.col("times"))).alias("spread")).where("spread > 0"))
+    scored = refunds.join(usual, F.col("pos_site_id").eqNullSafe(F.col("u_site")))
+    return (scored.withColumn("score", (F.col("size") - F.col("middle")) / F.col("spread")).where(F.col("score") > UNUSUAL_SCORE)
+            .select("order_id", "line_id", "pos_site_id", "sku_id", "refund", F.exp("middle").alias("usual_refund"), "score"))
+
+
+UNUSUAL_REFUNDS_SQL = f"""
+WITH r AS (SELECT order_id, line_id, pos_site_id, sku_id, CAST(-({sql_read_decimal("sales_dollars")}) AS DECIMAL(18,4)) AS refund
+           FROM ({TRANSACTIONS_UPSERT_SQL}) WHERE lower(trim(type)) = 'return'),
+p AS (SELECT *, ln(CAST(refund AS DOUBLE)) AS size FROM r WHERE refund > 0),
+m AS (SELECT pos_site_id, median(size) AS middle FROM p GROUP BY 1),
+s AS (SELECT p.*, m.middle FROM p JOIN m ON p.pos_site_id IS NOT DISTINCT FROM m.pos_site_id),
+d AS (SELECT pos_site_id, {_SPREAD} * median(abs(size - middle)) AS spread FROM s GROUP BY 1)
+SELECT order_id, line_id, s.pos_site_id, sku_id, refund, exp(middle) AS usual_refund, (size - middle) / spread AS score
+FROM s JOIN d ON s.pos_site_id IS NOT DISTINCT FROM d.pos_site_id WHERE spread > 0 AND (size - middle) / spread > {UNUSUAL_SCORE}
+"""

@@ -155,10 +155,11 @@ class ResumableLoad:
         self.commit(batch)
         return batch
 
-    def content(self) -> DataFrame:
-        """The loaded table: rows of committed files from the batch that committed them."""
+    def content(self, batches: list[str] | None = None) -> DataFrame:
+        """The loaded table: rows of committed files from the batch that committed them; of some ``batches`` only, if named."""
         schema = raw_schema(self.kind).add("batch", StringType())
-        data = self.spark.read.schema(schema).option("basePath", self.data).parquet(f"{self.data}/batch=*") \
+        folders = [f"{self.data}/batch={b}" for b in (["*"] if batches is None else batches)]
+        data = self.spark.read.schema(schema).option("basePath", self.data).parquet(*folders) \
             if self._has_batches() else self.spark.createDataFrame([], schema)
         return data.join(self.committed(), ["file_name", "batch"], "left_semi").drop("batch")
 

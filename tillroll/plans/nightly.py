@@ -15,6 +15,7 @@ from tillroll.operators.quality import quality_findings, sql_quality_findings
 from tillroll.operators.sales import SALES_ROLLUP_SQL, UNREADABLE_MEASURES_SQL, sales_rollup, unreadable_measures
 from tillroll.plans.loading import ResumableLoad, load_if_empty
 from tillroll.plans.tables import ensure_database, full_refresh, materialize_once
+from tillroll.plans.versions import StoredRollup, VersionedStore
 from tillroll.schemas import AVERAGE_COSTS, FILE_KINDS, PRODUCT_HIERARCHY, STAGED_LEVEL_TABLES, TRANSACTIONS
 from tillroll.sources.landing import LOAD_AVERAGE_COSTS_SQL, LOAD_PRODUCT_HIERARCHY_SQL, LOAD_TRANSACTIONS_SQL
 
@@ -80,24 +81,36 @@ def nightly_warehouse_run(spark: SparkSession, landing: DataFrame, database: str
 
 
 def incremental_warehouse_run(spark: SparkSession, landing: DataFrame, root: str, database: str, staging: str) -> DataFrame:
-    """Load the files of ``landing`` not loaded before, then refresh findings, stages and the rollup.
+    """Load the files of ``landing`` not loaded before, bring findings, stages and the rollup up to date, and return the rollup.
 
-    Returns the stored rollup. ``root`` keeps the raw tables and the log of loaded files, so a file
-    lands once even after a stopped run. The refreshes always run: they repair what a run stopped
-    after its load left stale, and without new files they write the same rows again.
+    ``root`` keeps the raw tables, the log of loaded files and the rollup (a :class:`StoredRollup`
+    in its folder ``rollup``). Only the lines of new loads are summed, and only the months they
+    fall in are written. Each load counts once: one that a stopped run left out of the
+    rollup is added by the next run. Without new files the rollup is not touched.
     """
     ensure_database(spark, database)
-    loaded = {}
-    for kind in FILE_KINDS:
-        load = ResumableLoad(spark, f"{root}/{kind.kind}", kind)
+    loaded = {kind.kind: ResumableLoad(spark, f"{root}/{kind.kind}", kind) for kind in FILE_KINDS}
+    for load in loaded.values():
         if not load.pending_files(landing).isEmpty():
             load.run(landing)
-        loaded[kind.kind] = load.content()
-    trans, hier = loaded[TRANSACTIONS.kind], loaded[PRODUCT_HIERARCHY.kind]
-    _check(trans, loaded[AVERAGE_COSTS.kind], hier, database, fail_on_findings=False)
+    transactions, hier = loaded[TRANSACTIONS.kind], loaded[PRODUCT_HIERARCHY.kind].content()
+    _check(transactions.content(), loaded[AVERAGE_COSTS.kind].content(), hier, database, fail_on_findings=False)
     stage_hierarchy_tables(spark, hier.drop("file_name", "line_no"), staging)
-    full_refresh(sales_rollup(trans), f"{database}.{ROLLUP_TABLE}")
-    return spark.table(f"{database}.{ROLLUP_TABLE}")
+    rollup = StoredRollup(spark, f"{root}/rollup")
+    added = rollup.applied()
+    new = [r.batch for r in transactions.committed().select("batch").distinct().collect() if r.batch not in added]   # one row per load
+    if new:
+        rollup.add(transactions.content(new), dict.fromkeys(new, ""))
+    return rollup.rows()
+
+
+def refresh_as_one_version(store: VersionedStore, lines: DataFrame, product_hier: DataFrame) -> int:
+    """Write the six staged level tables and the sales rollup anew and switch readers to all of them at once.
+
+    Returns the number of the new version. If anything fails, readers keep the old one.
+    """
+    staged = {table: staged_level(product_hier, table) for table in STAGED_LEVEL_TABLES}
+    return store.refresh({**staged, ROLLUP_TABLE: sales_rollup(lines)})
 
 
 def table_sizes(spark: SparkSession, database: str, staging: str) -> list[tuple[str, int | None]]:

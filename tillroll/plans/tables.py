@@ -6,6 +6,8 @@ selects the target's columns in table order first.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -30,16 +32,24 @@ def append(df: DataFrame, table: str) -> None:
     df.select(*cols).write.insertInto(table, overwrite=False)
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"].rstrip("/")
+
+
 def full_refresh(df: DataFrame, table: str) -> None:
-    """Create the table if absent, then replace its whole content with ``df``.
+    """Create the unpartitioned table if absent, then replace its whole content with ``df``.
 
-    Safe to repeat: running twice leaves the same content as running once. The
-    replacement is not atomic; a failed refresh is repaired by running it again.
+    The new rows are written beside the old ones first, and the table is pointed to them when
+    they are complete. Readers see the old content until then, also after a refresh that
+    failed. ``df`` may read the table itself. Replaced files stay on disk and may be expired by age.
     """
     spark = df.sparkSession
     ensure_table(spark, table, df.schema)
-    cols = spark.table(table).columns
-    df.select(*cols).write.insertInto(table, overwrite=True)
+    columns = [F.col(f"`{c.name}`").cast(c.dataType).alias(c.name) for c in spark.table(table).schema]
+    folder = f"{_location(spark, table).rpartition('/')[0]}/{table.rpartition('.')[2]}-{uuid.uuid4().hex}"
+    df.select(*columns).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
 
 
 def materialize_once(df: DataFrame, table: str) -> bool:

@@ -24,15 +24,15 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from tillroll.functions.numbers import read_decimal, sql_read_decimal
-from tillroll.operators.sales import TOTAL_TYPE, sales_rollup
+from tillroll.functions.numbers import is_unreadable_number, read_decimal, sql_read_decimal
+from tillroll.operators.sales import TOTAL_TYPE
 from tillroll.plans.batches import UpsertTarget, ensure_folder, read_batches, write_batch
 from tillroll.plans.loading import QUARANTINE_SCHEMA, raw_schema
+from tillroll.plans.versions import StoredRollup
 from tillroll.schemas import (
     LANDING_SCHEMA,
     POS_LINE_COLUMNS,
     POS_LINES_SCHEMA,
-    ROLLUP_KEYS,
     TRANSACTION_COLUMNS,
     TRANSACTIONS,
 )
@@ -64,28 +64,24 @@ def _each_batch(sink):
 
 # ---------------------------------------------------------------- sales rollup kept current
 
-ROLLUP_SCHEMA = StructType([*[StructField(k, StringType(), True) for k in ROLLUP_KEYS],
-                            *[StructField(c, DecimalType(28, 4), True) for c in
-                              ("total_sales_units", "total_sales_dollars", "total_discount_dollars")]])
-
-
 def start_sales_rollup(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Keep the sales rollup current: each batch writes the sums of its own rows.
+    """Keep the sales rollup in ``output`` current: each batch is added to the months its rows fall in.
 
-    Nothing is kept in memory between batches, and a row for an old fiscal date
-    still counts in its old group.
+    Nothing is kept in memory between batches, and a row for an old fiscal date still
+    counts in its old group. A batch that is repeated after a stop counts once; ``output`` and
+    ``checkpoint`` belong together.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(sales_rollup(batch), output, batch_id)
+        rollup = StoredRollup(batch.sparkSession, output)
+        if int(rollup.applied().get("stream", -1)) < batch_id:
+            rollup.add(batch, {"stream": str(batch_id)})
 
     return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).start()
 
 
 def current_sales_rollup(spark: SparkSession, output: str) -> DataFrame:
-    """The rollup now: the batches' sums added up per group."""
-    return read_batches(spark, output, ROLLUP_SCHEMA).groupBy(*ROLLUP_KEYS).agg(
-        *[F.sum(c).cast(TOTAL_TYPE).alias(c) for c in
-          ("total_sales_units", "total_sales_dollars", "total_discount_dollars")])
+    """The rollup of all batches so far."""
+    return StoredRollup(spark, output).rows()
 
 
 # ---------------------------------------------------------------- daily site sales closed after a lateness
@@ -268,8 +264,7 @@ def start_quality_monitor(lines: DataFrame, product_hier: DataFrame, metrics: st
                        F.count(F.lit(1)).alias("rows"),
                        F.count_if(F.col("sku_id").isNull()).alias("null_sku"),
                        F.count_if(F.col("sku_id").isNotNull() & F.col("_known").isNull()).alias("orphan_sku"),
-                       F.count_if(F.col("sales_dollars").isNotNull() & (F.trim("sales_dollars") != "")
-                                  & read_decimal("sales_dollars").isNull()).alias("bad_dollars")))
+                       F.count_if(is_unreadable_number("sales_dollars")).alias("bad_dollars")))
         fresh = written.groupBy("arrival_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
         out = flagged.join(fresh, "arrival_date", "left").fillna(0, ["distinct_rows"])
         write_batch(out.select(*MONITOR_SCHEMA.names), metrics, batch_id)
