@@ -421,3 +421,20 @@ def test_pipeline_stages_keep_the_columns(spark, odd):
         before, docs = docs, stage(spark, docs, "").checkpoint()
         assert docs.columns[:len(before.columns)] == before.columns and docs.count() > 0, name
     assert docs.columns[-1] == "ids" and os.environ["TOKENIZER_DIR"]
+
+
+def test_a_passage_in_many_documents_is_sent_once_per_slice(spark):
+    rng = random.Random(15)
+    shared = prose(rng, "aa", 60)
+    rows = [(i, f"{prose(rng, 'bb', 20)} {shared} {prose(rng, 'cc', 20)}") for i in range(300)]
+    seen, expected = set(), {}
+    for i, text in rows:
+        data, gone = text.encode(), set()
+        for p in range(len(data) - 99):
+            if data[p:p + 100] in seen:
+                gone.update(range(p, p + 100))
+            seen.add(data[p:p + 100])
+        expected[i] = bytes(b for p, b in enumerate(data) if p not in gone)
+    out = repeated_bytes.drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert {r.doc_id: bytes(r.kept) for r in out.collect()} == expected
+    assert len(expected[0]) > len(expected[299]) + 100

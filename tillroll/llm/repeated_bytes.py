@@ -78,6 +78,23 @@ def repeated_strings(group: np.ndarray, columns: np.ndarray, length: int) -> tup
     return low, high
 
 
+def _copied_in_slice(data: np.ndarray, seed: np.ndarray, at: np.ndarray, first: np.ndarray, sizes: np.ndarray, place: list[np.ndarray]) -> np.ndarray:
+    """Which segments equal one around the same seed in an earlier place among those at hand, byte for byte."""
+    if not len(seed):
+        return np.zeros(0, bool)
+    content = mixed(range_hashes(prefix_hashes(data), first, first + sizes) + mixed(seed.view(np.uint64) + (at - first).astype(np.uint64)))
+    order = np.lexsort((*place[::-1], content))
+    opens = np.r_[True, np.diff(content[order]) != 0]
+    earliest = np.zeros(len(order), np.int64)
+    earliest[order] = order[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))]
+    copied = (sizes == sizes[earliest]) & np.any([x != x[earliest] for x in place], axis=0)
+    some = np.flatnonzero(copied)
+    if len(some):
+        differs = data[ranges(first[some], sizes[some])] != data[ranges(first[earliest[some]], sizes[some])]
+        copied[some[np.add.reduceat(differs, np.cumsum(sizes[some]) - sizes[some]) > 0]] = False
+    return copied
+
+
 def _without_repeats(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Sorted segments without those at the same place of the same document as the one before, which come from repeated rows."""
     now, before = rows.slice(1), rows.slice(0, rows.num_rows - 1)
@@ -110,6 +127,11 @@ def _covered(length: int):
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
+            known = batch.filter(pc.is_null(batch["segment"]))   # covered whole, as found before
+            if known.num_rows:
+                yield pa.record_batch({"doc_id": known["doc_id"], "text_hash": known["text_hash"], "start": known["start"].cast(pa.int64()),
+                                       "end": pc.add(known["start"], known["size"]).cast(pa.int64())})
+                batch = batch.filter(pc.is_valid(batch["segment"]))
             if not batch.num_rows:
                 continue
             seed = batch["seed"].to_numpy()
@@ -165,7 +187,9 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, carried: list[str] |
     Equal strings share an anchor, a short seed chosen by its hash, about every 39 bytes. Only
     seeds that occur more than once go on: their surroundings are gathered by seed, where
     ``repeated_strings`` sorts them column by column, all documents at once. Spark sorts the
-    segments (on disk where needed), so a task reads them one after the other.
+    segments (on disk where needed), so a task reads them one after the other. Of equal segments
+    in a slice of texts only the earliest is sent; the others are covered whole. So a
+    passage that a third of all documents share reaches its seed's task about once per slice.
     """
     names = [c for c in carried or docs.columns if c not in ("removed", "kept")]
     extra = [F.col(f"`{c}`") for c in names if c not in ("doc_id", "text")]
@@ -191,17 +215,21 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, carried: list[str] |
             wanted = np.unique(lists.flatten().to_numpy())
             use = np.flatnonzero(np.isin(seed, wanted))
             text, seed, at, first, last = (x[use] for x in (text, seed, at, first, last))
-            sizes = last - first + length
-            segments = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(use), [
-                None, pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int64)), pa.py_buffer(data[ranges(first, sizes)])])
-            rows = pa.array(text)
+            sizes, rows = last - first + length, pa.array(text)
+            document = pc.rank(part["doc_id"], null_placement="at_end", tiebreaker="dense").to_numpy().astype(np.int64)
+            copied = _copied_in_slice(data, seed, at, first, sizes, [document[text], part["text_hash"].to_numpy()[text], at - offsets[text]])
+            sent = np.flatnonzero(~copied)
+            segments = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sent), [
+                None, pa.py_buffer(np.r_[0, np.cumsum(sizes[sent])].astype(np.int64)), pa.py_buffer(data[ranges(first[sent], sizes[sent])])])
+            segments = segments.take(pa.array(np.cumsum(~copied) - 1, mask=copied))
             yield pa.record_batch({"seed": pa.array(seed, pa.int64()), "doc_id": part["doc_id"].take(rows), "text_hash": part["text_hash"].take(rows),
                                    "at": pa.array(at - offsets[text], pa.int32()), "start": pa.array(first - offsets[text], pa.int32()),
-                                   "segment": segments.cast(pa.binary())})
+                                   "size": pa.array(sizes, pa.int32()), "segment": segments.cast(pa.binary())})
 
     segments = (keyed.join(shared, F.col("doc_key") == F.col("sharing")).select("doc_id", "text_hash", "text", "seeds")
-                .mapInArrow(cut_segments, f"seed long, doc_id {id_type}, text_hash long, at int, start int, segment binary"))
-    in_order = (segments.repartition("seed")
+                .mapInArrow(cut_segments, f"seed long, doc_id {id_type}, text_hash long, at int, start int, size int, segment binary"))
+    spread = F.when(F.isnull("segment"), F.xxhash64("doc_id", "text_hash", "at")).otherwise(F.col("seed"))
+    in_order = (segments.repartition(spread)
                 .sortWithinPartitions("seed", F.isnull("doc_id"), "doc_id", "text_hash", "at"))
     spans = F.sort_array(F.collect_list(F.struct("start", "end", "text_hash")))
     covered = (in_order.mapInArrow(_covered(length), f"doc_id {id_type}, text_hash long, start long, end long")
