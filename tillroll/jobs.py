@@ -23,9 +23,11 @@ from tillroll.operators import (
     hierarchy,
     mining,
     pricing,
+    promotions,
     quality,
     returns,
     sales,
+    share_shifts,
     stockouts,
 )
 from tillroll.operators.lookups import with_calendar
@@ -559,13 +561,23 @@ def strict_warehouse_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "run int, table_name string, rows_after bigint")
 
 
-# ---------------------------------------------------------------- prices, refunds and withdrawn files
+# ---------------------------------------------------------------- prices, promotions, shares, refunds and withdrawn files
 
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """How each SKU's weekly units react to its price."""
     return pricing.price_elasticity(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"))
 
 
+def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that promotions sold beyond what similar sites sold without them."""
+    return promotions.promotion_uplift(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"))
+
+
+def site_share_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lasting changes of each site's share of all sales."""
+    return share_shifts.site_share_shifts(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"))
+
+
 def unusual_refunds(spark: SparkSession, folder: str) -> DataFrame:
     """Refunds far above what is usual at their site."""
     return returns.unusual_refunds(_t(spark, folder, "pos_lines"))
