@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -438,3 +439,17 @@ def test_a_passage_in_many_documents_is_sent_once_per_slice(spark):
     out = repeated_bytes.drop_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
     assert {r.doc_id: bytes(r.kept) for r in out.collect()} == expected
     assert len(expected[0]) > len(expected[299]) + 100
+
+
+def test_seeds_of_several_texts_are_found_however_they_are_dealt():
+    random = np.random.default_rng(1)
+    for _ in range(100):
+        slices = [random.integers(-15, 15, random.integers(0, 9)) * 4 for _ in range(3)]
+        seeds = np.concatenate(slices)
+        marked = np.concatenate([s | repeated_bytes._places_in_slice(s) for s in slices])
+        found = []
+        for task in (marked & 3 == repeated_bytes.FURTHER, marked & 3 != repeated_bytes.FURTHER):
+            rows = np.flatnonzero(task)[np.argsort(marked[task], kind="stable")]
+            batches = (pa.record_batch({"seed": marked[part], "doc_key": part}) for part in np.split(rows, np.sort(random.integers(0, len(rows) + 1, 3))))
+            found += [n for kept in repeated_bytes._shared_seeds(batches) for n in kept["doc_key"].to_pylist()]
+        assert sorted(found) == [n for n, s in enumerate(seeds) if (seeds == s).sum() > 1]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -15,6 +16,7 @@ from tillroll.llm.arrow_text import mixed, prefix_hashes, range_hashes, ranges,
 
 SEED_BYTES = 24   # length of the strings by which repeats are aligned
 CHUNK_ROWS = 100_000
+ONLY_ONE, FIRST, FURTHER = range(3)   # a seed's place in its slice of texts, held in the two lowest bits of its hash
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -22,6 +24,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 
     Each string of ``length`` bytes is anchored at the seed with the smallest hash in it
     (the leftmost of equal ones), so equal strings have equal anchors at the same distance.
+    The two lowest bits of the hashes are 0.
     """
     n, width = len(data), length - SEED_BYTES + 1
     if n < length:
@@ -41,7 +44,34 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])][:len(anchor)])
     last = np.r_[first[1:], len(anchor)][:len(first)] - 1
     at = anchor[first]
-    return text[first], range_hashes(hashes, at, at + SEED_BYTES).view(np.int64), at, inside[first], inside[last]
+    return text[first], range_hashes(hashes, at, at + SEED_BYTES).view(np.int64) & -4, at, inside[first], inside[last]
+
+
+def _places_in_slice(seed: np.ndarray) -> np.ndarray:
+    """For each seed whether it is the only one of its kind, the first of several or a further one."""
+    _, first, kind, times = np.unique(seed, return_index=True, return_inverse=True, return_counts=True)
+    place = np.where(times[kind] > 1, FURTHER, ONLY_ONE)
+    place[first[times > 1]] = FIRST
+    return place
+
+
+def _shared_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted seeds without those that occur only once in all texts."""
+    last, before = None, 1   # the row held back until the next one is known, and the hash before it; no hash is odd
+    for batch in itertools.chain(batches, [None]):
+        known = [b for b in (last, batch) if b is not None and b.num_rows]
+        if not known:
+            continue
+        rows = pa.Table.from_batches(known)
+        marked = rows["seed"].to_numpy()
+        around = np.r_[before, marked & -4, 1]
+        same = around[1:] == around[:-1]
+        keep = same[1:] | same[:-1] | (marked & 3 != ONLY_ONE)
+        if batch is not None:
+            keep[-1], before = False, around[-3]
+            last = rows.slice(len(marked) - 1).combine_chunks().to_batches()[0]
+        kept = np.flatnonzero(keep)
+        yield pa.record_batch({"seed": pa.array(marked[kept] & -4), "doc_key": pa.array(rows["doc_key"].to_numpy()[kept])})
 
 
 def repeated_strings(group: np.ndarray, columns: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -190,6 +220,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, carried: list[str] |
     segments (on disk where needed), so a task reads them one after the other. Of equal segments
     in a slice of texts only the earliest is sent; the others are covered whole. So a
     passage that a third of all documents share reaches its seed's task about once per slice.
+    The same holds for counting seeds.
     """
     names = [c for c in carried or docs.columns if c not in ("removed", "kept")]
     extra = [F.col(f"`{c}`") for c in names if c not in ("doc_id", "text")]
@@ -200,10 +231,13 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, carried: list[str] |
     def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             text, seed, *_ = _anchors(*text_bytes(part["text"]), length)
-            yield pa.record_batch({"seed": pa.array(seed, pa.int64()), "doc_key": part["doc_key"].take(pa.array(text))})
+            yield pa.record_batch({"seed": pa.array(seed | _places_in_slice(seed), pa.int64()), "doc_key": part["doc_key"].take(pa.array(text))})
 
     seeds = keyed.select("text", "doc_key").mapInArrow(list_seeds, "seed long, doc_key long")
-    shared = (seeds.withColumn("times", F.count("*").over(Window.partitionBy("seed"))).where("times > 1")
+    # A further seed of a slice is known to be shared: it needn't meet the others, and goes with its document.
+    further = F.col("seed").bitwiseAND(3) == FURTHER
+    met = seeds.repartition(F.when(further, F.col("doc_key")).otherwise(F.col("seed").bitwiseAND(-4))).sortWithinPartitions("seed")
+    shared = (met.mapInArrow(_shared_seeds, "seed long, doc_key long")
               .groupBy(F.col("doc_key").alias("sharing")).agg(F.collect_set("seed").alias("seeds")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
