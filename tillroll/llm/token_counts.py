@@ -11,9 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.arrow_text import text_slices
+from tillroll.plans.workspace import new_folder
 
 SLICE_BYTES = 4 << 20   # larger slices repeat fewer pre-tokens
 # The split pattern of byte-level BPE vocabularies of this kind.
@@ -39,23 +41,52 @@ def pre_tokens(text: str, special: regex.Pattern | None) -> list[str]:
     return out + PRE_TOKEN.findall(text[end:])
 
 
-def count_pieces(texts: list[str | None], path: str) -> np.ndarray:
-    """Number of tokens of each text under the byte-level BPE tokenizer file at ``path``.
-
-    The pieces of every distinct pre-token are counted once; each text's count is the
-    sum over its pre-token frequencies.
-    """
-    tokenizer, special = _tokenizer(path)
-    split = [pre_tokens(t, special) if t else [] for t in texts]
-    coded = pa.array(itertools.chain.from_iterable(split), pa.string()).dictionary_encode()
-    pieces = np.array([len(e) for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(),
-                                                                   add_special_tokens=False)], dtype=np.int64)
-    text_of = np.repeat(np.arange(len(texts)), [len(s) for s in split])
-    codes = coded.indices.to_numpy().astype(np.int64)
-    # Frequencies of (text, pre-token), joined to the pieces of the pre-token.
-    pairs, times = np.unique(text_of * max(1, len(pieces)) + codes, return_counts=True)
-    owner, code = np.divmod(pairs, max(1, len(pieces)))
-    return np.bincount(owner, weights=times * pieces[code], minlength=len(texts)).astype(np.int64)
+def _frequencies(path: str):
+    """Each slice of texts as one row that names its documents, and one for every distinct pre-token with the texts that hold it."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, special = _tokenizer(path)
+        for part in text_slices(batches, most=SLICE_BYTES):
+            split = [pre_tokens(t, special) if t else [] for t in part["text"].to_pylist()]
+            coded = pa.array(itertools.chain.from_iterable(split), pa.string()).dictionary_encode()
+            text_of = np.repeat(np.arange(len(split)), [len(s) for s in split])
+            pairs, times = np.unique(coded.indices.to_numpy().astype(np.int64) * len(split) + text_of, return_counts=True)
+            code, text = np.divmod(pairs, len(split))
+            n = len(coded.dictionary)
+            # The first row has no pre-token but all documents of the slice, with their sizes in place of the frequencies.
+            edges = pa.array(np.r_[0, len(split) + np.searchsorted(code, np.arange(n + 1))], pa.int32())
+            sizes = pc.binary_length(part["text"]).fill_null(0).to_numpy()
+            names = pa.array(np.r_[0, np.full(n + 1, len(split))], pa.int32())
+            yield pa.record_batch({
+                "slice": pa.array(np.full(n + 1, part["row"][0].as_py())),
+                "pre_token": pa.concat_arrays([pa.nulls(1, pa.string()), coded.dictionary]),
+                "texts": pa.ListArray.from_arrays(edges, pa.array(np.r_[np.arange(len(split)), text], pa.int32())),
+                "times": pa.ListArray.from_arrays(edges, pa.array(np.r_[sizes, times], pa.int32())),
+                "doc_ids": pa.ListArray.from_arrays(names, part["doc_id"])})
+    return count
+
+
+def _pieces(path: str):
+    """The number of pieces of every pre-token."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, _ = _tokenizer(path)
+        for part in text_slices(batches, "known"):
+            found = tokenizer.encode_batch_fast(part["known"].to_pylist(), add_special_tokens=False)
+            yield pa.record_batch({"known": part["known"], "pieces": pa.array([len(e) for e in found], pa.int32())})
+    return count
+
+
+def _sums(limit: int):
+    """The documents of one slice, each with its pre-tokens' pieces times their frequencies."""
+    def add(rows: pa.Table) -> pa.Table:
+        head = rows.filter(pc.is_null(rows["pieces"]))
+        rows = rows.filter(pc.is_valid(rows["pieces"]))
+        pieces = np.repeat(rows["pieces"].to_numpy(), pc.list_value_length(rows["texts"]).to_numpy())
+        doc_ids = pc.list_flatten(head["doc_ids"])
+        texts, times = (pc.list_flatten(rows[c]).to_numpy() for c in ("texts", "times"))
+        n = np.bincount(texts, weights=pieces.astype(np.float64) * times, minlength=len(doc_ids)).astype(np.int64)
+        return pa.table({"doc_id": doc_ids, "n_bytes": pc.list_flatten(head["times"]).cast(pa.int64()),
+                         "n_tokens": pa.array(n), "over_limit": pa.array(n > limit)})
+    return add
 
 
 def token_counts(docs: DataFrame, path: str, limit: int = 512) -> DataFrame:
@@ -66,16 +97,21 @@ def token_counts(docs: DataFrame, path: str, limit: int = 512) -> DataFrame:
     strings inside a text count as their one token. NULL and empty texts have none.
     Every row gives one row, repeated ones too; an empty table gives none.
 
-    Tasks work through their own documents in slices of a few MB, so nothing is shuffled
-    and memory is bounded by the slice and the longest text.
+    The pieces of every distinct pre-token of the collection are counted once and joined to
+    the pre-token frequencies of the documents. These are kept per slice of a few MB of text,
+    as one row per pre-token, so a word that all documents use has a row per slice and not per
+    document. Sums need one slice at a time in memory, or one longer text.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, most=SLICE_BYTES):
-            n = count_pieces(part["text"].to_pylist(), path)
-            sizes = pc.binary_length(part["text"]).fill_null(0).cast(pa.int64())
-            yield pa.record_batch({"doc_id": part["doc_id"], "n_bytes": sizes, "n_tokens": pa.array(n),
-                                   "over_limit": pa.array(n > limit)})
-
-    columns = docs.select("doc_id", "text")
-    return columns.mapInArrow(count, f"doc_id {columns.schema['doc_id'].dataType.simpleString()}, "
-                                     "n_bytes long, n_tokens long, over_limit boolean")
+    spark = docs.sparkSession
+    folder = new_folder(spark, "token-counts")
+    columns = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    id_type = columns.schema["doc_id"].dataType.simpleString()
+    (columns.mapInArrow(_frequencies(path), f"slice long, pre_token string, texts array<int>, times array<int>, doc_ids array<{id_type}>")
+     .write.parquet(folder))
+    frequencies = spark.read.parquet(folder)
+    known = frequencies.where("pre_token IS NOT NULL").select(F.col("pre_token").alias("known")).distinct()
+    pieces = known.mapInArrow(_pieces(path), "known string, pieces int")
+    counted = frequencies.join(pieces, F.col("pre_token") == F.col("known")).select("slice", "texts", "times", "doc_ids", "pieces")
+    heads = frequencies.where("pre_token IS NULL").select("slice", "texts", "times", "doc_ids", F.lit(None).cast("int").alias("pieces"))
+    return counted.union(heads).groupBy("slice").applyInArrow(
+        _sums(limit), f"doc_id {id_type}, n_bytes long, n_tokens long, over_limit boolean")
