@@ -34,18 +34,20 @@ def _by_length(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _cells(pivots: dict[int, np.ndarray], reach: float):
     """Deals each vector to the cell of its nearest pivot, and to every other cell where a partner may live.
 
-    If y lies in the cell of pivot q and x within ``reach`` of y, then
-    d(x, q) <= reach + d(y, q) <= reach + d(y, p) <= 2 * reach + d(x, p) for any pivot p,
-    so x is needed only in cells whose pivot is at most ``2 * reach`` farther than its own.
+    Let x be nearest to pivot p, and y to pivot q. They lie on different sides of the plane halfway between
+    p and q, from which x is (d(x, q)^2 - d(x, p)^2) / (2 * d(p, q)) away, so if that is more than
+    ``reach``, x has no partner in the cell of q. As d(p, q) <= d(x, p) + d(x, q), this rules out all
+    that the triangle inequality does on the distances alone, and more.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _by_length(batch) if batch.num_rows else ():
                 units = _unit(part["embedding"])
                 own = pivots.get(units.shape[1], units[:1])
-                away = np.sqrt(np.maximum(0, 2 - 2 * units @ own.T))
+                away = 2 - 2 * units @ own.T   # squared distances
                 home = away.argmin(1)
-                needed = away - away.min(1, keepdims=True) <= 2 * reach + 1e-9
+                apart = np.sqrt(np.maximum(0, 2 - 2 * own @ own.T))
+                needed = away - away.min(1, keepdims=True) <= 2 * reach * apart[home] + 1e-9
                 row, cell = np.nonzero(needed)
                 taken = part.take(pa.array(row))
                 yield pa.record_batch({"length": pa.array(np.full(len(row), units.shape[1], np.int32)),
