@@ -262,6 +262,15 @@ def test_token_counts_equal_the_library(spark):
         i: (n, len((texts[i] or "").encode()), n > 20) for i, n in want.items()}
 
 
+def test_token_counts_join_slices_and_parts_of_the_vocabulary(spark, monkeypatch):
+    for name, value in (("SLICE_BYTES", 3000), ("PART_BYTES", 2000), ("COMMON_TEXTS", 3)):
+        monkeypatch.setattr(token_counts, name, value)
+    path, texts = jobs.tokenizer_file("byte_bpe_50k.json"), awkward_texts()
+    library = Tokenizer.from_file(path)
+    out = token_counts.token_counts(spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string"), path)
+    assert Counter((r.doc_id, r.n_tokens) for r in out.collect()) == {(i, len(library.encode(t or "", add_special_tokens=False))): 2 for i, t in enumerate(texts)}
+
+
 def test_language_of_words_and_documents(spark, odd):
     rng = random.Random(9)
     model = language.fit_on_sample(odd)

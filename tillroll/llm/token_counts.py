@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrow_text import text_slices
-from tillroll.plans.workspace import new_folder
+from tillroll.llm.arrow_text import mixed, prefix_hashes, range_hashes, ranges, text_bytes, text_slices
 
 SLICE_BYTES = 4 << 20   # larger slices repeat fewer pre-tokens
+PART_BYTES = 32 << 20
+COMMON_TEXTS = 64
 # The split pattern of byte-level BPE vocabularies of this kind.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -41,51 +42,88 @@ def pre_tokens(text: str, special: regex.Pattern | None) -> list[str]:
     return out + PRE_TOKEN.findall(text[end:])
 
 
-def _frequencies(path: str):
-    """Each slice of texts as one row that names its documents, and one for every distinct pre-token with the texts that hold it."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, each in as few bytes as the largest needs, after one byte with that width."""
+    small = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    return bytes([small.itemsize]) + small.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int64)
+
+
+def _frequencies(path: str, parts: int):
+    """Per slice of texts a row that names its documents, and one for each part of the vocabulary with the frequencies of its pre-tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, special = _tokenizer(path)
-        for part in text_slices(batches, most=SLICE_BYTES):
-            split = [pre_tokens(t, special) if t else [] for t in part["text"].to_pylist()]
+        for piece in text_slices(batches, most=SLICE_BYTES):
+            split = [pre_tokens(t, special) if t else [] for t in piece["text"].to_pylist()]
             coded = pa.array(itertools.chain.from_iterable(split), pa.string()).dictionary_encode()
-            text_of = np.repeat(np.arange(len(split)), [len(s) for s in split])
-            pairs, times = np.unique(coded.indices.to_numpy().astype(np.int64) * len(split) + text_of, return_counts=True)
-            code, text = np.divmod(pairs, len(split))
-            n = len(coded.dictionary)
-            # The first row has no pre-token but all documents of the slice, with their sizes in place of the frequencies.
-            edges = pa.array(np.r_[0, len(split) + np.searchsorted(code, np.arange(n + 1))], pa.int32())
-            sizes = pc.binary_length(part["text"]).fill_null(0).to_numpy()
-            names = pa.array(np.r_[0, np.full(n + 1, len(split))], pa.int32())
-            yield pa.record_batch({
-                "slice": pa.array(np.full(n + 1, part["row"][0].as_py())),
-                "pre_token": pa.concat_arrays([pa.nulls(1, pa.string()), coded.dictionary]),
-                "texts": pa.ListArray.from_arrays(edges, pa.array(np.r_[np.arange(len(split)), text], pa.int32())),
-                "times": pa.ListArray.from_arrays(edges, pa.array(np.r_[sizes, times], pa.int32())),
-                "doc_ids": pa.ListArray.from_arrays(names, part["doc_id"])})
+            number, n_texts = piece["row"][0].as_py(), len(split)
+            text_of = np.repeat(np.arange(n_texts), [len(s) for s in split])
+            pairs, times = np.unique(coded.indices.to_numpy().astype(np.int64) * n_texts + text_of, return_counts=True)
+            word, text = np.divmod(pairs, n_texts)
+            data, offsets = text_bytes(coded.dictionary)
+            spread = np.bincount(word, minlength=len(offsets) - 1)
+            key = range_hashes(prefix_hashes(data), offsets[:-1], offsets[1:])
+            key = np.where(spread > COMMON_TEXTS, mixed(key + np.uint64(number)), key)
+            part = (key % np.uint64(parts)).astype(np.int64)
+            by_part, pairs_by_part = np.argsort(part, kind="stable"), np.argsort(part[word], kind="stable")
+            used = np.unique(part)
+            rows = []
+            for words, own in zip(np.split(by_part, np.searchsorted(part[by_part], used[1:])),
+                                  np.split(pairs_by_part, np.searchsorted(part[word][pairs_by_part], used[1:]))):
+                lengths = offsets[words + 1] - offsets[words]
+                if len(words):
+                    rows.append((data[ranges(offsets[words], lengths)].tobytes(), *map(_packed, (lengths, spread[words], text[own], times[own]))))
+            sizes = _packed(pc.binary_length(piece["text"]).fill_null(0).to_numpy())
+            names = pa.array(np.r_[0, np.full(len(rows) + 1, n_texts)], pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(rows) + 1, number)), pa.array([number % parts, *used.tolist()], pa.int64()),
+                 *(pa.array(c, pa.binary()) for c in zip((None, None, None, None, sizes), *rows)),
+                 pa.ListArray.from_arrays(names, piece["doc_id"])], ["slice", "part", "letters", "lengths", "spread", "texts", "times", "doc_ids"])
     return count
 
 
 def _pieces(path: str):
-    """The number of pieces of every pre-token."""
+    """For each part of a slice's vocabulary the pieces that it gives every text, counting those of a pre-token once per part."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, _ = _tokenizer(path)
-        for part in text_slices(batches, "known"):
-            found = tokenizer.encode_batch_fast(part["known"].to_pylist(), add_special_tokens=False)
-            yield pa.record_batch({"known": part["known"], "pieces": pa.array([len(e) for e in found], pa.int32())})
+        known: dict[str, int] = {}
+        here = None
+        for batch in batches:
+            texts, pieces = [], []
+            for part, letters, *numbers in zip(*(batch[c].to_pylist() for c in ("part", "letters", "lengths", "spread", "texts", "times"))):
+                if letters is None:
+                    texts.append(None)
+                    pieces.append(numbers[-1])
+                    continue
+                if part != here:
+                    here, known = part, {}
+                lengths, spread, text, times = map(_unpacked, numbers)
+                ends = pa.py_buffer(np.r_[0, np.cumsum(lengths)].astype(np.int32))
+                words = pa.StringArray.from_buffers(len(lengths), ends, pa.py_buffer(letters)).to_pylist()
+                new = [w for w in words if w not in known]
+                known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+                n = np.bincount(text, weights=np.repeat([known[w] for w in words], spread) * times)
+                some = np.flatnonzero(n)
+                texts.append(_packed(some))
+                pieces.append(_packed(n[some]))
+            yield pa.record_batch({"slice": batch["slice"], "texts": pa.array(texts, pa.binary()), "pieces": pa.array(pieces, pa.binary()),
+                                   "doc_ids": batch["doc_ids"]})
     return count
 
 
 def _sums(limit: int):
-    """The documents of one slice, each with its pre-tokens' pieces times their frequencies."""
+    """The documents of one slice with the sums of their pieces."""
     def add(rows: pa.Table) -> pa.Table:
-        head = rows.filter(pc.is_null(rows["pieces"]))
-        rows = rows.filter(pc.is_valid(rows["pieces"]))
-        pieces = np.repeat(rows["pieces"].to_numpy(), pc.list_value_length(rows["texts"]).to_numpy())
-        doc_ids = pc.list_flatten(head["doc_ids"])
-        texts, times = (pc.list_flatten(rows[c]).to_numpy() for c in ("texts", "times"))
-        n = np.bincount(texts, weights=pieces.astype(np.float64) * times, minlength=len(doc_ids)).astype(np.int64)
-        return pa.table({"doc_id": doc_ids, "n_bytes": pc.list_flatten(head["times"]).cast(pa.int64()),
-                         "n_tokens": pa.array(n), "over_limit": pa.array(n > limit)})
+        head = rows.filter(pc.is_null(rows["texts"]))
+        sizes = _unpacked(head["pieces"][0].as_py())
+        n = np.zeros(len(sizes), np.int64)
+        for texts, pieces in zip(rows["texts"].to_pylist(), rows["pieces"].to_pylist()):
+            if texts is not None:
+                n[_unpacked(texts)] += _unpacked(pieces)
+        return pa.table({"doc_id": pc.list_flatten(head["doc_ids"]), "n_bytes": pa.array(sizes), "n_tokens": pa.array(n), "over_limit": pa.array(n > limit)})
     return add
 
 
@@ -95,23 +133,20 @@ def token_counts(docs: DataFrame, path: str, limit: int = 512) -> DataFrame:
     ``path`` names a byte-level BPE file of the tokenizers library, readable on every
     executor. Counts equal the library's, without begin, end or added tokens; special
     strings inside a text count as their one token. NULL and empty texts have none.
-    Every row gives one row, repeated ones too; an empty table gives none.
-
-    The pieces of every distinct pre-token of the collection are counted once and joined to
-    the pre-token frequencies of the documents. These are kept per slice of a few MB of text,
-    as one row per pre-token, so a word that all documents use has a row per slice and not per
-    document. Sums need one slice at a time in memory, or one longer text.
+    Every row gives one row, repeated ones too; an empty table gives none. ``docs`` must give
+    the same rows in the same order when it is read again, as a stored table does.
+
+    The vocabulary of the whole collection is dealt to parts by hash, one for every
+    ``PART_BYTES`` of text. There the pieces of each distinct pre-token are counted once and joined
+    to its frequencies in the documents, which arrive as one row per part and slice of
+    ``SLICE_BYTES`` of text. Pre-tokens in more than ``COMMON_TEXTS`` texts of a slice would pile up in
+    their part, so these few are spread over all parts, and counted once in each.
     """
-    spark = docs.sparkSession
-    folder = new_folder(spark, "token-counts")
     columns = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     id_type = columns.schema["doc_id"].dataType.simpleString()
-    (columns.mapInArrow(_frequencies(path), f"slice long, pre_token string, texts array<int>, times array<int>, doc_ids array<{id_type}>")
-     .write.parquet(folder))
-    frequencies = spark.read.parquet(folder)
-    known = frequencies.where("pre_token IS NOT NULL").select(F.col("pre_token").alias("known")).distinct()
-    pieces = known.mapInArrow(_pieces(path), "known string, pieces int")
-    counted = frequencies.join(pieces, F.col("pre_token") == F.col("known")).select("slice", "texts", "times", "doc_ids", "pieces")
-    heads = frequencies.where("pre_token IS NULL").select("slice", "texts", "times", "doc_ids", F.lit(None).cast("int").alias("pieces"))
-    return counted.union(heads).groupBy("slice").applyInArrow(
-        _sums(limit), f"doc_id {id_type}, n_bytes long, n_tokens long, over_limit boolean")
+    parts = 1 + (docs.select(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    frequencies = columns.mapInArrow(_frequencies(path, parts), "slice long, part long, letters binary, lengths binary, spread binary, "
+                                                                f"texts binary, times binary, doc_ids array<{id_type}>")
+    pieces = frequencies.repartition("part").sortWithinPartitions("part").mapInArrow(
+        _pieces(path), f"slice long, texts binary, pieces binary, doc_ids array<{id_type}>")
+    return pieces.groupBy("slice").applyInArrow(_sums(limit), f"doc_id {id_type}, n_bytes long, n_tokens long, over_limit boolean")
