@@ -223,6 +223,17 @@ def test_shard_quotas_add_up():
         assert sorted(i for first, n in quotas for i in range(first[s], first[s] + n[s])) == list(range(blocks[s]))
 
 
+def test_shard_quotas_are_distributed_like_dealt_blocks():
+    blocks, rng = np.array([6, 3, 11]), np.random.default_rng(3)
+    source = np.repeat(np.arange(3), blocks)
+    drawn = np.array([[mixing.shard_quotas(k, 4, blocks, seed)[1] for k in range(4)] for seed in range(3000)])
+    dealt = np.array([[np.bincount(hand, minlength=3) for hand in rng.permutation(source).reshape(4, 5)] for _ in range(3000)])
+    assert (drawn.sum(2) == 5).all()
+    for k in range(4):
+        assert np.allclose(drawn[:, k].mean(0), dealt[:, k].mean(0), atol=0.12)
+        assert np.allclose(np.cov(drawn[:, k].T), np.cov(dealt[:, k].T), atol=0.12)
+
+
 def awkward_texts() -> list[str | None]:
     rng = random.Random(1)
     parts = ["a", "th", "ing", "the ", " ", "  ", "\n", "\t", "é", "ﬁ", "中", "▁", "\x00", "😀", "off", "standing", "12", "--", "'s", "<|endoftext|>"]
