@@ -152,7 +152,7 @@ def test_forecast_equals_exponential_smoothing_recursion(spark):
     assert out[0].week_start_id == weeks[15]
 
 
-def test_forecast_beats_zero_on_held_out_weeks(spark):
+def test_forecast_beats_zero_and_recent_means_on_held_out_weeks(spark):
     path = data_folder("sf0.01")
     lines = read_table(spark, path, "pos_lines")
     cal = read_table(spark, path, "fiscal_days")
@@ -161,8 +161,11 @@ def test_forecast_beats_zero_on_held_out_weeks(spark):
     train = lines.join(cal.filter(F.col("week_start_id") < cut).select("fscldt_id"), "fscldt_id", "left_semi")
     fc = mining.weekly_demand_forecast(train, cal, horizon=4)
     actual = hist.filter(F.col("week_start_id") >= cut)
-    scored = fc.join(actual, ["sku_id", "pos_site_id", "week_start_id"], "left").fillna(0.0, ["units"])
+    recent = (hist.where("week_start_id BETWEEN '20240804' AND '20240831'").groupBy("sku_id", "pos_site_id")
+              .agg((F.sum("units") / 4).alias("recent")))
+    scored = fc.join(recent, ["sku_id", "pos_site_id"], "left").fillna(0.0, ["recent"]).join(actual, ["sku_id", "pos_site_id", "week_start_id"], "left").fillna(0.0, ["units"])
     # Demand per SKU and site is intermittent, so score squared error, which the mean forecast targets.
     err = scored.agg(F.avg(F.pow(F.col("forecast_units") - F.col("units"), 2)).alias("m"),
-                     F.avg(F.pow(F.col("units"), 2)).alias("z")).first()
-    assert err.m < err.z
+                     F.avg(F.pow(F.col("units"), 2)).alias("z"),
+                     F.avg(F.pow(F.col("recent") - F.col("units"), 2)).alias("recent")).first()
+    assert err.m < min(err.z, err.recent)

@@ -25,8 +25,8 @@ def test_null_sku_resolves_null_safely_and_repeats_are_not_conflicts(spark):
                          ("B", "b", "B-1", "S2", "SC9", "C2", "D2"),      # conflicting parent
                          (None, "n", "N-1", "S3", "SC3", "C3", "D3")])
     lines = _lines(spark, ["A", "B", None, "A ", "Z"])
-    staged = {r.order_id: r for r in hierarchy.staged_fact(lines, hier).collect()}
-    orphans = {r.order_id: r.reason for r in hierarchy.staged_fact_orphans(lines, hier).collect()}
+    staged = {r.order_id: r for r in hierarchy.staged_fact(lines, hierarchy.sku_resolution(hier)).collect()}
+    orphans = {r.order_id: r.reason for r in hierarchy.staged_fact_orphans(lines, hierarchy.sku_resolution(hier)).collect()}
     assert sorted(staged) == ["o0", "o2"]
     assert staged["o0"].dept_id == "D1" and staged["o2"].subcat_id == "SC3"
     assert orphans == {"o1": "conflicting_sku", "o3": "unknown_sku", "o4": "unknown_sku"}

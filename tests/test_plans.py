@@ -135,6 +135,20 @@ def test_nightly_run_twice_changes_no_table(spark):
     assert ("transactions", "duplicate_key", "order_id,line_id") in findings
 
 
+def test_strict_measures_stop_before_the_rollup(spark):
+    # The lines are made up for this test; the second one's sales are no number.
+    lines = ["|".join(TRANSACTIONS.columns), "100|1|Sale|2024-01-01 10:00:00|ST1|sku|20240101|FP|1|9.99|0.00||",
+             "101|1|Sale|2024-01-01 10:00:00|ST1|sku|20240101|FP|2|nine|0.00||"]
+    landing = spark.createDataFrame([("transactions_x.dlm", n, text) for n, text in enumerate(lines, 1)], LANDING_SCHEMA)
+    db = new_database(spark, "strict")
+    with pytest.raises(nightly.UnreadableMeasuresError, match="sales_dollars"):
+        nightly.nightly_warehouse_run(spark, landing, db, f"{db}_stages", strict_measures=True)
+    assert not spark.catalog.tableExists(f"{db}.{nightly.ROLLUP_TABLE}") and spark.table(f"{db}.transactions").count() == 2
+    assert nightly.nightly_warehouse_run(spark, landing, db, f"{db}_stages").count() == 1
+    # A stored rollup is not written again, so there is nothing to refuse.
+    assert nightly.nightly_warehouse_run(spark, landing, db, f"{db}_stages", strict_measures=True).count() == 1
+
+
 def test_load_delivered_files_equals_load_of_landing_lines(spark, scratch):
     landing = read_table(spark, data_folder("odd"), "landing_lines")
     base = os.path.join(scratch, "delivered_load")

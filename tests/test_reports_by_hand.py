@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import data_folder
 from tests.test_prices_and_history import _lines
 from tillroll.operators import arrivals, returns, sales, stockouts
+from tillroll.schemas import HIERARCHY_COLUMNS, HIERARCHY_SCHEMA, LANDING_SCHEMA, PRODUCT_HIERARCHY
 from tillroll.sources import read_table
 
 
@@ -60,3 +61,17 @@ def test_the_rest_of_the_subcategory_makes_up_for_a_stockout(spark, days):
     hierarchy = spark.createDataFrame([("gone", "C"), ("other", "C"), ("elsewhere", "D")], "sku_id string, subcat_id string")
     (row,) = stockouts.sku_substitution_after_stockout(_lines(spark, rows), hierarchy, days).collect()
     assert tuple(row) == ("s", "gone", "20240331", "C", 2.0, 9.0, 3.0, 6.0)
+
+
+def test_delivered_hierarchies_are_compared_by_sku(spark):
+    # SKUs and labels are made up for this test.
+    def row(sku, **other):
+        return {c: "0" if c in ("issvc", "isasmbly", "isnfs") else f"{c} of {sku}" for c in HIERARCHY_COLUMNS} | {"sku_id": sku} | other
+
+    loaded = [row("same"), row("moved"), row("twice"), row("blank", cat_label=""), row("gone")]
+    hier = spark.createDataFrame([tuple(int(v) if c.startswith("is") else v for c, v in r.items()) for r in loaded], HIERARCHY_SCHEMA)
+    delivered = [row("same"), row("moved", dept_id="d2", dept_label="other"), row("twice"), row("twice", styl_id="x"), row("blank", cat_label=""), row("added")]
+    lines = [PRODUCT_HIERARCHY.expected_header, *("|".join(r.values()) for r in delivered), "too|short"]
+    landing = spark.createDataFrame([("product_hierarchy_x.dlm", n, text) for n, text in enumerate(lines, 1)], LANDING_SCHEMA)
+    found = {r.sku_id: (r.status, r.changed_columns) for r in arrivals.hierarchy_delivery_changes(landing, hier).collect()}
+    assert found == {"moved": ("changed", ["dept_id", "dept_label"]), "twice": ("conflicting", None), "added": ("new", None)}

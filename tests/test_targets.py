@@ -35,7 +35,7 @@ def test_a_second_run_replaces_the_target(spark):
     assert rows_of(spark.table(f"{db}.quality_findings")) == rows_of(report)
     assert report.count() == report.select("table_name", "check_name", "columns").distinct().count()
     assert fact.count() + spark.table(f"{db}.fact_orphans").count() == lines.count()
-    assert rows_of(spark.table(f"{db}.fact_orphans")) == rows_of(hierarchy.staged_fact_orphans(lines, hier))
+    assert rows_of(spark.table(f"{db}.fact_orphans")) == rows_of(hierarchy.staged_fact_orphans(lines, hierarchy.sku_resolution(hier)))
     assert spark.table(f"{db}.style").count() == hier.count()
 
 

@@ -21,6 +21,7 @@ from tillroll.operators import (
     costs,
     deliveries,
     hierarchy,
+    labels,
     mining,
     pricing,
     promotions,
@@ -294,14 +295,19 @@ def hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def staged_fact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write typed transaction lines with every hierarchy level key to ``fact``, unresolved ones to ``fact_orphans``."""
     database = _database(spark, "stages", target)
-    lines, hier = _t(spark, folder, "pos_lines"), _t(spark, folder, "product_hier")
-    sinks.full_refresh(hierarchy.staged_fact_orphans(lines, hier), f"{database}.fact_orphans")
-    return _stored(hierarchy.staged_fact(lines, hier), f"{database}.fact")
+    lines, skus = _t(spark, folder, "pos_lines"), hierarchy.sku_resolution(_t(spark, folder, "product_hier")).checkpoint()
+    sinks.full_refresh(hierarchy.staged_fact_orphans(lines, skus), f"{database}.fact_orphans")
+    return _stored(hierarchy.staged_fact(lines, skus), f"{database}.fact")
 
 
 def staged_fact_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction lines whose SKU is unknown or ambiguous in the hierarchy."""
-    return hierarchy.staged_fact_orphans(_t(spark, folder, "pos_lines"), _t(spark, folder, "product_hier"))
+    return hierarchy.staged_fact_orphans(_t(spark, folder, "pos_lines"), hierarchy.sku_resolution(_t(spark, folder, "product_hier")))
+
+
+def similar_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of hierarchy labels that are nearly the same."""
+    return labels.similar_labels(_t(spark, folder, "product_hier"))
 
 
 def hierarchy_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,6 +386,13 @@ def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_distinct_orders(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days"))
 
 
+def orders_of_last_weeks(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Estimated distinct orders per site in the last 4, 13 and 52 weeks, from weekly sketches kept in the folder ``target``."""
+    target = target or new_folder(spark, "order-sketches")
+    approximate.order_sketches(_t(spark, folder, "pos_lines"), _t(spark, folder, "fiscal_days")).write.mode("append").parquet(target)
+    return approximate.orders_of_last_weeks(spark.read.parquet(target), [4, 13, 52])
+
+
 def approx_basket_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated basket value percentiles per site."""
     return approximate.approx_basket_value_quantiles(_t(spark, folder, "pos_lines"))

@@ -38,6 +38,38 @@ FROM pos_lines l JOIN fiscal_days c ON l.fscldt_id = c.fscldt_id GROUP BY 1, 2
 """
 
 
+def order_sketches(lines: DataFrame, fiscal_days: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """``pos_site_id, week_start_id, orders``: a sketch of each site's orders of each fiscal week, to be stored.
+
+    Sketches of later deliveries are simply appended: an order in several of them counts once.
+    """
+    sketch = F.hll_sketch_agg(F.concat(F.lit("o"), "order_id"), lg_k)   # the sketch skips empty text
+    return with_calendar(lines, fiscal_days, "week_start_id").groupBy("pos_site_id", "week_start_id").agg(sketch.alias("orders"))
+
+
+def orders_of_last_weeks(sketches: DataFrame, spans: list[int]) -> DataFrame:
+    """Estimated distinct orders per site in the last ``weeks`` weeks, for each number of weeks in ``spans``.
+
+    Reads stored ``order_sketches`` only, never the lines. Weeks count back from the latest one
+    of all sites. Orders cannot be added up over weeks, as returns and late lines carry an order into others.
+    """
+    week = F.to_date("week_start_id", "yyyyMMdd")
+    latest = sketches.agg(F.max(week)).first()[0]
+    back = F.datediff(F.lit(latest).cast("date"), week)
+    covering = F.filter(F.array(*map(F.lit, spans)), lambda n: back < n * 7)
+    return (sketches.select("pos_site_id", "orders", F.explode(covering).alias("weeks")).groupBy("pos_site_id", "weeks")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("orders")).cast("double").alias("orders_estimate")))
+
+
+# Exact counts for the last 4, 13 and 52 weeks, which the estimates are checked against.
+EXACT_ORDERS_OF_LAST_WEEKS_SQL = """
+WITH x AS (SELECT l.pos_site_id, l.order_id, strptime(c.week_start_id, '%Y%m%d') AS week
+           FROM pos_lines l JOIN fiscal_days c ON l.fscldt_id = c.fscldt_id)
+SELECT pos_site_id, weeks, COUNT(DISTINCT order_id) AS orders FROM x, (SELECT unnest([4, 13, 52]) AS weeks)
+WHERE date_diff('day', week, (SELECT MAX(week) FROM x)) < weeks * 7 GROUP BY 1, 2
+"""
+
+
 def sale_baskets(lines: DataFrame) -> DataFrame:
     """One row per sale basket (non-NULL order_id): its site and summed sales value."""
     sales = lines.filter(is_sale() & F.col("order_id").isNotNull())

@@ -90,14 +90,14 @@ STAGED_FACT_COLUMNS = ["order_id", "line_id", "type", "dt", "fscldt_id", "pos_si
                        "sku_id", *LEVEL_KEYS, "sales_units", "sales_dollars", "discount_dollars"]
 
 
-def _resolve(lines: DataFrame, product_hier: DataFrame) -> DataFrame:
-    res = sku_resolution(product_hier).withColumnRenamed("sku_id", "_sku")
+def _resolve(lines: DataFrame, skus: DataFrame) -> DataFrame:
+    res = skus.withColumnRenamed("sku_id", "_sku")
     return lines.join(res, lines["sku_id"].eqNullSafe(res["_sku"]), "left")
 
 
-def staged_fact(lines: DataFrame, product_hier: DataFrame) -> DataFrame:
-    """Typed transaction lines whose SKU resolves to one hierarchy row, with every level key."""
-    x = _resolve(lines, product_hier).filter(F.col("_variants") == 1)
+def staged_fact(lines: DataFrame, skus: DataFrame) -> DataFrame:
+    """Typed transaction lines whose SKU has one hierarchy row by ``skus`` (from ``sku_resolution``), with every level key."""
+    x = _resolve(lines, skus).filter(F.col("_variants") == 1)
     cols = []
     for c in STAGED_FACT_COLUMNS:
         if c in LEVEL_KEYS:
@@ -111,9 +111,9 @@ def staged_fact(lines: DataFrame, product_hier: DataFrame) -> DataFrame:
     return x.select(*cols)
 
 
-def staged_fact_orphans(lines: DataFrame, product_hier: DataFrame) -> DataFrame:
-    """Transaction lines that cannot be staged: 'unknown_sku' or 'conflicting_sku'."""
-    x = _resolve(lines, product_hier).filter(F.col("_variants").isNull() | (F.col("_variants") > 1))
+def staged_fact_orphans(lines: DataFrame, skus: DataFrame) -> DataFrame:
+    """Transaction lines that cannot be staged by ``skus`` (from ``sku_resolution``): 'unknown_sku' or 'conflicting_sku'."""
+    x = _resolve(lines, skus).filter(F.col("_variants").isNull() | (F.col("_variants") > 1))
     reason = F.when(F.col("_variants").isNull(), F.lit("unknown_sku")).otherwise(F.lit("conflicting_sku"))
     return x.select(*[F.col(c) for c in POS_LINE_COLUMNS], reason.alias("reason"))
 

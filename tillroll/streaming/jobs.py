@@ -236,8 +236,8 @@ def start_quality_monitor(lines: DataFrame, product_hier: DataFrame, metrics: st
     Each batch writes per-date counts of rows, NULL SKUs, SKUs unknown to the
     hierarchy, unreadable sales_dollars and rows not seen before. Identical rows
     always share their arrival date, so a batch compares only with earlier rows
-    of its own arrival dates: digests of the rows seen are stored sorted by arrival
-    date, and the batch's date range prunes their Parquet row groups.
+    of its own arrival dates: digests of the rows seen lie in one folder per arrival
+    date, and those of other dates are not opened.
     """
     spark = lines.sparkSession
     seen_schema = StructType([StructField("arrival_date", DateType()), StructField("digest", StringType())])
@@ -256,7 +256,7 @@ def start_quality_monitor(lines: DataFrame, product_hier: DataFrame, metrics: st
                    .drop("batch_id"))
         d = b.select("arrival_date", digest.alias("digest")).distinct()
         new_rows = d.join(earlier, "digest", "left_anti")
-        write_batch(new_rows.sortWithinPartitions("arrival_date"), seen, batch_id)
+        write_batch(new_rows.hint("rebalance", "arrival_date"), seen, batch_id, ["arrival_date"])
         # Count the new rows from what was just written rather than joining again.
         written = read_batches(batch.sparkSession, seen, seen_schema).filter(F.col("batch_id") == batch_id)
         flagged = (b.join(skus, b["sku_id"] == skus["_known"], "left")
