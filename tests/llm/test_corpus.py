@@ -411,6 +411,15 @@ def test_vector_links_against_all_pairs(spark):
         assert all(r.kept == (r.vec_id == r.component_id) for r in out)
 
 
+def test_vectors_are_dealt_a_bounded_number_at_a_time():
+    # Vectors made up so close together that each has to visit the cell of every pivot.
+    vectors = 1 + np.random.default_rng(3).normal(size=(2000, 64)) * 0.01
+    rows = pa.record_batch({"node": [str(i) for i in range(2000)], "copies": pa.array([1] * 2000, pa.int64()), "embedding": vectors.tolist()})
+    pivots = {64: vectors[:500] / np.linalg.norm(vectors[:500], axis=1, keepdims=True)}
+    dealt = [b.num_rows for b in vector_copies._cells(pivots, 0.3)(iter([rows]))]
+    assert sum(dealt) == 2000 * 500 and max(dealt) * 64 <= vector_copies.DEALT_VALUES
+
+
 def test_repeated_bytes_against_all_strings(spark):
     rows = [(r[0], r[1]) for r in odd_documents() if r[0] not in (46, 47)] + [(50, "é" * 120 + "ab" * 90), (51, "z" * 99), (52, "ab" * 60 + "y")]
     rows += [(None, "only without a name " * 3 + prose(random.Random(2), "aa", 60))] * 2

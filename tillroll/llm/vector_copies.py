@@ -14,8 +14,9 @@ from tillroll.llm.cells import place_in_parts, walk_parts
 from tillroll.llm.components import components
 from tillroll.plans.workspace import new_folder
 
-CELL_ROWS = 4096
+LEAST_CELL_ROWS, MOST_CELL_ROWS = 4096, 32_768
 MOST_PIVOTS = 1024
+DEALT_VALUES = 1 << 21   # numbers in the vectors that are dealt at once
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -31,17 +32,32 @@ def _by_length(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield part.filter(pa.array(lengths == n))
 
 
+def _cell_rows(vectors: int) -> int:
+    """Vectors in a cell: more of them when there are many, as every vector may have to visit every cell."""
+    return min(MOST_CELL_ROWS, max(LEAST_CELL_ROWS, int(16 * vectors ** 0.5)))
+
+
+def _slices(batch: pa.RecordBatch, pivots: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Vectors of one length, so few at a time that ``DEALT_VALUES`` hold them even if each goes to every cell."""
+    for part in _by_length(batch) if batch.num_rows else ():
+        length = len(part["embedding"][0])
+        rows = max(1, DEALT_VALUES // (length * len(pivots.get(length, [0]))))
+        for at in range(0, part.num_rows, rows):
+            yield part.slice(at, rows)
+
+
 def _cells(pivots: dict[int, np.ndarray], reach: float):
     """Deals each vector to the cell of its nearest pivot, and to every other cell where a partner may live.
 
     Let x be nearest to pivot p, and y to pivot q. They lie on different sides of the plane halfway between
     p and q, from which x is (d(x, q)^2 - d(x, p)^2) / (2 * d(p, q)) away, so if that is more than
     ``reach``, x has no partner in the cell of q. As d(p, q) <= d(x, p) + d(x, q), this rules out all
-    that the triangle inequality does on the distances alone, and more.
+    that the triangle inequality does on the distances alone, and more. Vectors whose length no pivot has
+    share one cell.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _by_length(batch) if batch.num_rows else ():
+            for part in _slices(batch, pivots):
                 units = _unit(part["embedding"])
                 own = pivots.get(units.shape[1], units[:1])
                 away = 2 - 2 * units @ own.T   # squared distances
@@ -90,7 +106,7 @@ class _Cell:
             "links": pa.array([*counts[linked].tolist(), *[0] * len(pairs)], pa.int64())})
 
 
-def vector_copies(vectors: DataFrame, least: float = 0.95, cell_rows: int = CELL_ROWS) -> DataFrame:
+def vector_copies(vectors: DataFrame, least: float = 0.95, cell_rows: int | None = None) -> DataFrame:
     """Per vector ``vec_id, n_links, component_id, kept``: its links to others with cosine ``least`` or more.
 
     Reads ``vec_id`` and ``embedding``. ``component_id`` is the smallest ``vec_id`` reachable
@@ -100,15 +116,16 @@ def vector_copies(vectors: DataFrame, least: float = 0.95, cell_rows: int = CELL
     and an empty table gives none. Cosines are computed in double precision.
 
     Equal vectors are compared once and counted by their number. Up to ``MOST_PIVOTS`` vectors,
-    one per ``cell_rows`` vectors, serve as pivots. A cell with more home vectors than ``cell_rows``
+    one per ``cell_rows`` vectors (by default more for larger tables), serve as pivots. A cell with more home vectors than ``cell_rows``
     is split into parts, each of which sees all vectors that its cell needs; these stream past the
     part, so memory is bounded. Results name a vector's number of links and a few connecting links, never all pairs.
     """
     spark = vectors.sparkSession
     folder = new_folder(spark, "vector-copies")
     x = F.col("embedding")
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     sound = (F.size(x) > 0) & F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists(x, lambda v: v != 0)
-    keyed = vectors.select("vec_id", x.cast("array<double>").alias("embedding")).withColumn("sound", F.coalesce(sound, F.lit(False)))
+    keyed = vectors.select("vec_id", x.cast(kind).alias("embedding")).withColumn("sound", F.coalesce(sound, F.lit(False)))
     keyed = keyed.withColumn("node", F.when(F.col("sound"), F.concat(F.hex(F.xxhash64("embedding")), F.lit("-"),
                                                               F.hex(F.xxhash64(F.lit(1), "embedding")))))
     (keyed.where("sound").groupBy("node").agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
@@ -116,11 +133,12 @@ def vector_copies(vectors: DataFrame, least: float = 0.95, cell_rows: int = CELL
     distinct = spark.read.parquet(f"{folder}/distinct")
 
     n = distinct.count()
+    cell_rows = cell_rows or _cell_rows(n)
     wanted = min(MOST_PIVOTS, max(1, -(-n // cell_rows)))
     chosen = [r["embedding"] for r in distinct.orderBy(F.xxhash64("node"), "node").limit(wanted).select("embedding").collect()]
     pivots = {k: _unit(pa.array([c for c in chosen if len(c) == k])) for k in {len(c) for c in chosen}}
     dealt = distinct.mapInArrow(_cells(pivots, (2 - 2 * least) ** 0.5),
-                                "length int, cell int, at_home boolean, node string, copies long, embedding array<double>")
+                                f"length int, cell int, at_home boolean, node string, copies long, embedding {kind}")
     homes = dealt.where("at_home").groupBy("length", "cell").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("parts"))
     sent = dealt.join(homes, ["length", "cell"])
     place = ["length", "cell"]
