@@ -108,6 +108,17 @@ def test_dedup_restart(spark):
     assert rows_of(stream.deduplicated_rows(spark, out)) == rows_of(deliveries.dedup_transactions(lines))
 
 
+def test_dedup_keeps_its_state_on_disk(spark):
+    src, out, cp = (new_folder(spark, n) for n in ("src", "out", "cp"))
+    read_table(spark, FOLDER, "pos_lines").limit(10).write.parquet(src)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    _run(stream.start_dedup(stream.pos_line_stream(spark, src), out, cp))
+    assert spark.conf.get(provider, None) == before
+    kinds = {os.path.splitext(f)[1] for _, _, files in os.walk(os.path.join(cp.replace("file:", ""), "state")) for f in files}
+    assert ".changelog" in kinds and ".delta" not in kinds
+
+
 def test_upsert_restart(spark):
     lines, first, second = _halves(spark)
     src, target, cp = (new_folder(spark, n) for n in ("src", "target", "cp"))
