@@ -95,3 +95,11 @@ def test_a_load_that_a_stopped_run_left_out_is_added_once(spark, monkeypatch):
     version = StoredRollup(spark, f"{root}/rollup").store.snapshot().version
     nightly.incremental_warehouse_run(spark, landing, root, db, f"{db}_s")
     assert StoredRollup(spark, f"{root}/rollup").store.snapshot().version == version
+
+
+def test_a_table_can_be_made_from_those_stored_before_it(spark):
+    store = VersionedStore(spark, new_folder(spark, "chained"))
+    drawn = spark.range(50).select(F.rand().alias("x"))   # other numbers each time it is computed
+    store.refresh({"drawn": drawn, "total": lambda now: now["drawn"].agg(F.sum("x").alias("x"))})
+    now = store.snapshot()
+    assert abs(now.table("total").first()[0] - now.table("drawn").agg(F.sum("x")).first()[0]) < 1e-9
