@@ -47,3 +47,8 @@ def test_dedup_keeps_first_arrival_and_smallest_file(spark):
     out = deliveries.dedup_transactions(spark.createDataFrame(rows, POS_LINES_SCHEMA))
     got = sorted((r.order_id, r.sales_dollars, r.src_file) for r in out.collect())
     assert got == [("o1", "1.00", "f2"), ("o1", "1.50", "f3"), ("o2", "1.00", "a")]
+
+
+def test_upsert_shuffles_rows_once(spark):
+    plan = deliveries.transactions_upsert(read_table(spark, data_folder("sf0.001"), "pos_lines"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
