@@ -60,3 +60,8 @@ def test_rollup_scan_reads_only_needed_columns(spark):
 def test_type_filters_reach_the_scan(spark):
     plan = plan_of(jobs.sku_sales_lifecycle(spark, data_folder("sf0.001")))
     assert re.search(r"PushedFilters: \[.*IsNotNull\(sku_id\)", plan)
+
+
+def test_refunds_are_reconciled_in_one_pass_over_the_lines(spark):
+    plan = jobs.refund_reconciliation(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

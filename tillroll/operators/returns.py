@@ -120,20 +120,21 @@ FROM g
 def refund_reconciliation(lines: DataFrame) -> DataFrame:
     """Every returned sale line beside the sum of its returns, marked when more came back than was sold.
 
-    Works on the current row of each order line, so redeliveries count once. Returns are summed
-    per referenced line before they meet the sales.
+    Works on the current row of each order line, so redeliveries count once. Sales are grouped under
+    their own order line and returns under the one they refer to, so all rows are read and merged once.
     """
-    current = transactions_upsert(lines)
-    back = (current.where(is_return() & (trimmed("original_order_id") != "") & (trimmed("original_line_id") != ""))
-            .groupBy(F.col("original_order_id").alias("order_id"), trimmed("original_line_id").alias("line"))
-            .agg(F.count("*").alias("returns"),
-                 *[F.coalesce(F.sum(-read_decimal(c)), F.lit(0)).cast(TOTAL_TYPE).alias(name)
-                   for c, name in (("sales_units", "returned_units"), ("sales_dollars", "refunded_dollars"))]))
-    sold = current.where(is_sale()).select("order_id", "line_id", F.col("line_id").cast("string").alias("line"), "sku_id",
-                                           read_decimal("sales_units").alias("sold_units"), read_decimal("sales_dollars").alias("sold_dollars"))
+    returned = is_return() & (trimmed("original_order_id") != "") & (trimmed("original_line_id") != "")
+    units, dollars = read_decimal("sales_units"), read_decimal("sales_dollars")
+    sale = F.struct("line_id", "sku_id", units.alias("sold_units"), dollars.alias("sold_dollars"))
+    grouped = (transactions_upsert(lines).where(is_sale() | returned)
+               .groupBy(F.when(is_sale(), F.col("order_id")).otherwise(F.col("original_order_id")).alias("order_id"),
+                        F.when(is_sale(), F.col("line_id").cast("string")).otherwise(trimmed("original_line_id")).alias("line"))
+               .agg(F.max(F.when(is_sale(), sale)).alias("sale"), F.count_if(is_return()).alias("returns"),
+                    *[F.coalesce(F.sum(F.when(is_return(), -x)), F.lit(0)).cast(TOTAL_TYPE).alias(name)
+                      for x, name in ((units, "returned_units"), (dollars, "refunded_dollars"))])
+               .where("sale IS NOT NULL AND returns > 0").select("order_id", "sale.*", "returns", "returned_units", "refunded_dollars"))
     more = [F.coalesce(F.col(a) > F.col(b), F.lit(False)) for a, b in (("returned_units", "sold_units"), ("refunded_dollars", "sold_dollars"))]
-    return sold.join(back, ["order_id", "line"]).select("order_id", "line_id", "sku_id", "sold_units", "sold_dollars", "returns",
-                                                        "returned_units", "refunded_dollars", (more[0] | more[1]).alias("over_refunded"))
+    return grouped.withColumn("over_refunded", more[0] | more[1])
 
 
 REFUND_RECONCILIATION_SQL = f"""
