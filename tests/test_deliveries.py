@@ -49,6 +49,18 @@ def test_dedup_keeps_first_arrival_and_smallest_file(spark):
     assert got == [("o1", "1.00", "f2"), ("o1", "1.50", "f3"), ("o2", "1.00", "a")]
 
 
+def test_dedup_takes_zero_and_minus_zero_as_one_discount(spark):
+    # Deliveries made up for the test.
+    rows = [_row("o1", 1, "1.00", f"f{i}", 1 + i, -0.0 if i % 2 else 0.0) for i in range(8)]
+    out = deliveries.dedup_transactions(spark.createDataFrame(rows, POS_LINES_SCHEMA).repartition(8, "src_file"))
+    assert [r.src_file for r in out.collect()] == ["f0"]
+
+
+def test_dedup_sorts_nothing_before_the_shuffle(spark):
+    plan = deliveries.dedup_transactions(read_table(spark, data_folder("sf0.001"), "pos_lines"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_upsert_shuffles_rows_once(spark):
     plan = deliveries.transactions_upsert(read_table(spark, data_folder("sf0.001"), "pos_lines"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
