@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.conftest import data_folder
 from tillroll.llm import (
+    arrow_text,
     disclosure,
     exact_copies,
     jobs,
@@ -215,6 +216,17 @@ def test_mix_reaches_its_targets(odd):
     assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(r.taken for r in shares)
 
 
+def test_mix_plans_without_python_rows(odd):
+    plan = mixing.Mix(odd).sources._jdf.queryExecution().toString()
+    assert "LocalRelation" in plan and "ExistingRDD" not in plan   # the latter runs in Python workers of its own
+
+
+def test_many_short_texts_are_split_over_slices():
+    batch = pa.record_batch({"text": pa.array(["a"] * 90 + [None] * 10)})
+    assert [part.num_rows for part in arrow_text.text_slices([batch], most=1000, least=100)] == [9, *[10] * 9, 1]
+    assert [part.num_rows for part in arrow_text.text_slices([batch], most=1000)] == [100]
+
+
 def test_shard_quotas_add_up():
     blocks = np.array([100, 0, 7, 3000])
     quotas = [mixing.shard_quotas(k, 13, blocks, 1) for k in range(13)]

@@ -11,12 +11,15 @@ import pyarrow.compute as pc
 BATCH_BYTES = 1 << 20   # several workers share an executor's memory
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of about ``most`` bytes of text; one longer text is a slice of its own."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = BATCH_BYTES, least: int = 0) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``most`` bytes of text; one longer text is a slice of its own.
+
+    Every text counts as ``least`` bytes at least, for work that needs memory for each text however short it is.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = np.array(pc.binary_length(batch[column]).fill_null(0), dtype=np.int64)
+        sizes = np.maximum(np.array(pc.binary_length(batch[column]).fill_null(0), dtype=np.int64), least)
         piece = np.cumsum(sizes) // most
         edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
         for low, high in zip(edges, edges[1:]):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,10 +97,12 @@ class Mix:
         order = sorted(sizes, key=lambda s: (s is None, s or ""))
         rows_of = {r["source"]: r["n"] for r in totals}
         passes = [min(most_repeats, int(targets[s] // sizes[s])) if sizes[s] else 0 for s in order]
-        listed = [(s, i, sizes[s], targets[s], -(-rows_of[s] // BLOCK_ROWS), passes[i],
-                   round(targets[s]) - passes[i] * sizes[s]) for i, s in enumerate(order)]
-        sources = spark.createDataFrame(
-            listed, "source string, source_no int, source_size long, target double, blocks long, passes int, rest long")
+        listed = pa.table({
+            "source": pa.array(order, pa.string()), "source_no": pa.array(range(len(order)), pa.int32()),
+            "source_size": pa.array([sizes[s] for s in order], pa.int64()), "target": pa.array([targets[s] for s in order], pa.float64()),
+            "blocks": pa.array([-(-rows_of[s] // BLOCK_ROWS) for s in order], pa.int64()), "passes": pa.array(passes, pa.int32()),
+            "rest": pa.array([round(targets[s]) - n * sizes[s] for s, n in zip(order, passes)], pa.int64())})
+        sources = spark.createDataFrame(listed)   # from Arrow: a list would start further Python workers that stay in memory
         self.sources = F.broadcast(sources) if len(listed) <= BROADCAST_SOURCES else sources
         self.sized = self._sized_documents()
         self.draws = self._draws(max(1, -(-sum(sizes.values()) // shard_words)), len(listed))
@@ -135,14 +137,15 @@ class Mix:
                    drawn.groupBy("source_no").agg((F.max("draw") + 1).alias("n")).collect()}
         blocks, seed = np.array([counted.get(i, 0) for i in range(n_sources)], dtype=np.int64), self.seed
 
-        def quotas(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def quotas(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in parts:
-                for shard in part["id"]:
-                    first, n = shard_quotas(int(shard), n_shards, blocks, seed)
-                    yield pd.DataFrame({"source_no": np.arange(len(blocks), dtype=np.int32), "shard": shard,
-                                        "first": first, "n": n})[n > 0]
+                for shard in part["id"].to_pylist():
+                    first, n = shard_quotas(shard, n_shards, blocks, seed)
+                    given = np.flatnonzero(n > 0)
+                    yield pa.record_batch({"source_no": pa.array(given, pa.int32()), "shard": pa.array(np.full(len(given), shard), pa.int64()),
+                                           "first": pa.array(first[given], pa.int64()), "n": pa.array(n[given], pa.int64())})
 
-        dealt = self.docs.sparkSession.range(n_shards).mapInPandas(
+        dealt = self.docs.sparkSession.range(n_shards).mapInArrow(
             quotas, "source_no int, shard long, first long, n long")
         places = dealt.select("source_no", "shard",
                               F.explode(F.sequence("first", F.col("first") + F.col("n") - 1)).alias("draw"))

@@ -20,6 +20,7 @@ BANDS, BAND_DARTS = 24, 5   # two texts of similarity 0.8 share no band with pro
 COORDINATES = BANDS * BAND_DARTS
 PART_TEXTS, PART_BYTES = 1024, 2 << 20   # texts of a bucket that a task holds at a time, and their size
 SKETCH_LONGS = -(-COORDINATES // 16)   # four bits of every dart
+SIGNED_BYTES, DART_BYTES = 1 << 19, 1 << 11   # text signed at a time; what each text counts for, as even a short one gets about 900 darts
 
 
 def _number(x: np.ndarray, salt: int) -> np.ndarray:
@@ -89,7 +90,7 @@ def dart_signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, n
 def _signatures(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, content, bands, sketch``; ``content`` is equal for equal weighted sets, NULL without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, most=SIGNED_BYTES, least=DART_BYTES):
             text, shingle, times = weighted_shingles(*text_bytes(part["text"]))
             darts = dart_signatures(text, shingle, times.astype(np.float64), part.num_rows)
             bands = np.zeros((part.num_rows, BANDS), np.uint64)
