@@ -10,12 +10,14 @@ import datetime
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_matches_sql, data_folder, rows_of
 from tillroll.functions import read_decimal
 from tillroll.operators import deliveries
 from tillroll.operators.sales import sales_rollup
+from tillroll.plans import batches
 from tillroll.plans.batches import UpsertTarget
 from tillroll.plans.workspace import new_folder
 from tillroll.schemas import POS_LINES_SCHEMA, TRANSACTIONS
@@ -153,3 +155,26 @@ def test_file_ingest_restart_and_redelivered_file(spark):
     _run(stream.start_file_ingest(stream.landing_stream(spark, src), target, quarantine, committed, cp))
     expected = well_formed(parse_delivered(landing, TRANSACTIONS), TRANSACTIONS)
     assert rows_of(stream.ingested_rows(spark, target, committed)) == rows_of(expected)
+
+
+@pytest.mark.parametrize("name", ["monitor", "daily", "upsert"])
+def test_no_batch_is_held_in_memory(spark, monkeypatch, name):
+    lines = read_table(spark, FOLDER, "pos_lines")
+    src, out, seen, cp = (new_folder(spark, n) for n in ("src", "out", "seen", "cp"))
+    _write_in_order(lines, src, 1, ["arrived_at"])
+    source, held = stream.pos_line_stream(spark, src), []
+
+    def cached():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def write(*args):
+        batches_write(*args)
+        held.append(cached())
+
+    batches_write, before = batches.write_batch, cached()
+    monkeypatch.setattr(batches, "write_batch", write)
+    monkeypatch.setattr(stream, "write_batch", write)
+    _run({"monitor": lambda: stream.start_quality_monitor(source, read_table(spark, FOLDER, "product_hier"), out, seen, cp),
+          "daily": lambda: stream.start_daily_site_sales(source, read_table(spark, FOLDER, "fiscal_days"), out, cp),
+          "upsert": lambda: stream.start_transactions_upsert(source, out, cp)}[name]())
+    assert held and max(held) <= before
