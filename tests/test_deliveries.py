@@ -6,6 +6,8 @@ import datetime
 
 from tests.conftest import data_folder, rows_of
 from tillroll.operators import deliveries
+from tillroll.operators.returns import unusual_refunds
+from tillroll.plans.workspace import new_folder
 from tillroll.schemas import POS_LINES_SCHEMA
 from tillroll.sources.tables import read_table
 
@@ -64,3 +66,23 @@ def test_dedup_sorts_nothing_before_the_shuffle(spark):
 def test_upsert_shuffles_rows_once(spark):
     plan = deliveries.transactions_upsert(read_table(spark, data_folder("sf0.001"), "pos_lines"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def _spread(spark):
+    """The smallest table, stored in so many files that one split each makes more parts than a session's default."""
+    folder, files = new_folder(spark, "spread"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    read_table(spark, data_folder("sf0.001"), "pos_lines").repartition(files).write.mode("append").parquet(folder)
+    lines = spark.read.parquet(folder)
+    return lines, 4 * lines.rdd.getNumPartitions()
+
+
+def _by_order_line(out) -> str:
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    return next(line for line in plan.splitlines() if "hashpartitioning(order_id" in line)
+
+
+def test_unusual_refunds_deal_a_large_table_to_more_parts(spark):
+    lines, parts = _spread(spark)
+    out = unusual_refunds(lines)
+    assert f", {parts})" in _by_order_line(out)
+    assert rows_of(out) == rows_of(unusual_refunds(lines.coalesce(1)))

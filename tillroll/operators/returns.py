@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import read_decimal, sql_read_decimal, trimmed
-from tillroll.operators.deliveries import TRANSACTIONS_UPSERT_SQL, transactions_upsert
+from tillroll.operators.deliveries import TRANSACTIONS_UPSERT_SQL, parts_for, transactions_upsert
 from tillroll.operators.lookups import sku_attributes, with_calendar
 from tillroll.operators.sales import TOTAL_TYPE, is_return, is_sale
 
@@ -126,7 +126,7 @@ def refund_reconciliation(lines: DataFrame) -> DataFrame:
     returned = is_return() & (trimmed("original_order_id") != "") & (trimmed("original_line_id") != "")
     units, dollars = read_decimal("sales_units"), read_decimal("sales_dollars")
     sale = F.struct("line_id", "sku_id", units.alias("sold_units"), dollars.alias("sold_dollars"))
-    grouped = (transactions_upsert(lines).where(is_sale() | returned)
+    grouped = (transactions_upsert(lines, parts_for(lines)).where(is_sale() | returned)
                .groupBy(F.when(is_sale(), F.col("order_id")).otherwise(F.col("original_order_id")).alias("order_id"),
                         F.when(is_sale(), F.col("line_id").cast("string")).otherwise(trimmed("original_line_id")).alias("line"))
                .agg(F.max(F.when(is_sale(), sale)).alias("sale"), F.count_if(is_return()).alias("returns"),
@@ -163,7 +163,7 @@ def unusual_refunds(lines: DataFrame) -> DataFrame:
     Medians are taken over the counts of equal refunds, so a busy site is a list of amounts and not of rows.
     """
     refund = (-read_decimal("sales_dollars")).cast("decimal(18,4)")
-    refunds = (transactions_upsert(lines).where(is_return()).select("order_id", "line_id", "pos_site_id", "sku_id", refund.alias("refund"))
+    refunds = (transactions_upsert(lines, parts_for(lines)).where(is_return()).select("order_id", "line_id", "pos_site_id", "sku_id", refund.alias("refund"))
                .where("refund > 0").withColumn("size", F.log(F.col("refund").cast("double"))))
     amounts = refunds.groupBy("pos_site_id", "size").agg(F.count("*").alias("times"))
     middles = amounts.groupBy(F.col("pos_site_id").alias("m_site")).agg(F.percentile("size", 0.5, F.col("times")).alias("middle"))
