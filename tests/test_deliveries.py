@@ -6,6 +6,7 @@ import datetime
 
 from tests.conftest import data_folder, rows_of
 from tillroll.operators import deliveries
+from tillroll.operators.arrivals import restated_weekly_sales
 from tillroll.operators.returns import unusual_refunds
 from tillroll.plans.workspace import new_folder
 from tillroll.schemas import POS_LINES_SCHEMA
@@ -86,3 +87,11 @@ def test_unusual_refunds_deal_a_large_table_to_more_parts(spark):
     out = unusual_refunds(lines)
     assert f", {parts})" in _by_order_line(out)
     assert rows_of(out) == rows_of(unusual_refunds(lines.coalesce(1)))
+
+
+def test_restated_sales_deal_a_large_table_to_more_parts(spark):
+    lines, parts = _spread(spark)
+    days = read_table(spark, data_folder("sf0.001"), "fiscal_days")
+    out = restated_weekly_sales(lines, days)
+    assert f", {parts})" in _by_order_line(out)
+    assert rows_of(out) == rows_of(restated_weekly_sales(lines.coalesce(1), days))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import read_decimal, sql_read_decimal
-from tillroll.operators.deliveries import TRANSACTIONS_UPSERT_SQL, UPSERT_KEYS, delivered_versions
+from tillroll.operators.deliveries import TRANSACTIONS_UPSERT_SQL, UPSERT_KEYS, delivered_versions, parts_for
 from tillroll.operators.lookups import with_calendar
 from tillroll.operators.quality import BLANK_TO_NULL_SQL, blank_to_null
 from tillroll.operators.sales import TOTAL_TYPE
@@ -25,7 +25,7 @@ def restated_weekly_sales(lines: DataFrame, fiscal_days: DataFrame) -> DataFrame
     for nothing while they hold.
     """
     following = Window.partitionBy(*UPSERT_KEYS).orderBy("arrived_at", "src_file")
-    versions = (delivered_versions(lines).withColumn("next_at", F.lead("arrived_at").over(following))
+    versions = (delivered_versions(lines, parts_for(lines)).withColumn("next_at", F.lead("arrived_at").over(following))
                 .where("lo <=> hi").select("arrived_at", "next_at", "lo.pos_site_id", "lo.fscldt_id", "lo.sales_dollars"))
     publication = F.date_add(F.to_date("week_start_id", "yyyyMMdd"), PUBLISHED_AFTER_DAYS).cast("timestamp_ntz")
     dated = (with_calendar(versions, fiscal_days, "week_start_id").withColumn("publication", publication)
