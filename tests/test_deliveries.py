@@ -8,6 +8,7 @@ from tests.conftest import data_folder, rows_of
 from tillroll.operators import deliveries
 from tillroll.operators.arrivals import restated_weekly_sales
 from tillroll.operators.returns import unusual_refunds
+from tillroll.plans.batches import UpsertTarget
 from tillroll.plans.workspace import new_folder
 from tillroll.schemas import POS_LINES_SCHEMA
 from tillroll.sources.tables import read_table
@@ -95,3 +96,12 @@ def test_restated_sales_deal_a_large_table_to_more_parts(spark):
     out = restated_weekly_sales(lines, days)
     assert f", {parts})" in _by_order_line(out)
     assert rows_of(out) == rows_of(restated_weekly_sales(lines.coalesce(1), days))
+
+
+def test_merged_batches_are_dealt_to_more_parts(spark):
+    lines, parts = _spread(spark)
+    table = UpsertTarget(spark, new_folder(spark, "target"))
+    table.merge(lines)
+    table.merge(lines)
+    assert len(spark.read.parquet(f"{table.runs}/batch_id=0").inputFiles()) > parts // 2
+    assert rows_of(table.rows()) == rows_of(deliveries.transactions_upsert(lines))
